@@ -8,7 +8,8 @@ transition:
    cell (state > 0 or sumr > 0), with zeros;
 2. gives every edge from a burning source (state 1 to 4) its kernel value
    ``w`` (null counts 0);
-3. per target sums the sources' states into ``nburn`` and, when the target is
+3. per target sums the sources' states into ``nburn`` (inactive sources have
+   state 0 and add nothing) and, when the target is
    unreached, adds ``m * sum(w) / M`` to ``sumr``, where ``M`` is the largest
    ``w`` of the whole transition (nothing when ``M`` is 0);
 4. advances the state machine.
@@ -81,7 +82,7 @@ def transition(
         F.lit(False).alias("member"),
         F.lit(None).cast("int").alias("state"),
         F.lit(None).cast("double").alias("sumr"),
-        F.when(burning, F.col("src_state")).otherwise(F.lit(0)).cast("long").alias("in_state"),
+        F.col("src_state").cast("long").alias("in_state"),
         F.when(burning, F.coalesce(kernel, F.lit(0.0))).otherwise(F.lit(0.0)).alias("w"),
     )
     members = state.select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexflow.plans.inputs import Inputs
+from hexflow.plans.inputs import CLEAN_CELLS_CTE, CLEAN_EDGES_CTE, CLEAN_WIND_CTE, VALID_DETECTIONS_CTE, Inputs
 from hexflow.session import new_work_dir
 from hexflow.sources.cells import CLEAN_CELL_COLUMNS, clean_cells, distinct_rows, write_clean_cells
 from hexflow.sources.detections import DetectionStore
@@ -103,3 +103,42 @@ def edge_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce("missing_target", F.lit(0)).cast("long").alias("missing_target"),
         )
     )
+
+
+# Reference SQL (DuckDB over the raw tables) of the ingestion jobs.
+
+CLEAN_CELLS_SQL = f"WITH {CLEAN_CELLS_CTE} SELECT dggid, wkt, i, j, dem, luse FROM clean_cells"
+
+CLEAN_EDGES_SQL = f"WITH {CLEAN_EDGES_CTE} SELECT id, cid, nb, direction, hour, wind FROM clean_edges"
+
+COMMON_ORDER_TEST_EDGES_SQL = "SELECT cid, nb, direction, hour, wind FROM test_edges"
+
+CLEAN_DETECTIONS_SQL = f"""WITH {VALID_DETECTIONS_CTE}
+SELECT latitude, longitude, acq_ts, satellite, acq_date, brightness, confidence, frp,
+       version, daynight, type, ingested_at
+FROM clean_detections"""
+
+CLEAN_WIND_SQL = f"WITH {CLEAN_WIND_CTE} SELECT * FROM clean_wind"
+
+DISTINCT_CELL_ROWS_SQL = "SELECT DISTINCT * FROM grid_cells"
+
+PARSED_WIND_SQL = r"""
+SELECT id, wind AS wind_text,
+       CASE WHEN regexp_full_match(trim(wind), '[+-]?[0-9]+(\.[0-9]+)?')
+            THEN CAST(trim(wind) AS DOUBLE) END AS wind_value
+FROM cell_edges"""
+
+EDGE_AUDIT_SQL = f"""WITH {CLEAN_CELLS_CTE}, {CLEAN_EDGES_CTE},
+raw_counts AS (SELECT hour, count(*) AS raw_rows FROM cell_edges GROUP BY hour),
+distinct_counts AS (SELECT hour, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM cell_edges) GROUP BY hour),
+clean_counts AS (
+    SELECT hour,
+           count(*) FILTER (WHERE wind IS NULL) AS bad_wind,
+           count(*) FILTER (WHERE cid NOT IN (SELECT dggid FROM clean_cells)) AS missing_source,
+           count(*) FILTER (WHERE nb NOT IN (SELECT dggid FROM clean_cells)) AS missing_target
+    FROM clean_edges GROUP BY hour
+)
+SELECT r.hour, r.raw_rows, r.raw_rows - d.distinct_rows AS repeated_rows,
+       coalesce(c.bad_wind, 0) AS bad_wind, coalesce(c.missing_source, 0) AS missing_source,
+       coalesce(c.missing_target, 0) AS missing_target
+FROM raw_counts r JOIN distinct_counts d USING (hour) LEFT JOIN clean_counts c USING (hour)"""

@@ -101,3 +101,75 @@ class Inputs:
         if types is not None:
             located = located.where(F.col("type").isin(types))
         return located.select("dggid").distinct()
+
+
+# Reference SQL (DuckDB) of the clean tables, as common table expressions over
+# the raw tables.  Query SQL elsewhere builds on these names.
+
+CLEAN_CELLS_CTE = """
+cell_rows AS (SELECT DISTINCT * FROM grid_cells),
+single_ids AS (SELECT dggid FROM cell_rows GROUP BY dggid HAVING count(*) = 1),
+clean_cells AS (
+    SELECT r.dggid, r.wkt, r.i, r.j,
+           CASE WHEN r.dem >= -1000 THEN r.dem END AS dem,
+           CASE WHEN r.luse IN (1, 2, 3, 4, 5, 6, 8, 10, 14, 17, 18) THEN r.luse END AS luse
+    FROM cell_rows r JOIN single_ids USING (dggid)
+)"""
+
+CLEAN_EDGES_CTE = r"""
+edge_rows AS (SELECT DISTINCT * FROM cell_edges),
+first_edges AS (
+    SELECT *, row_number() OVER (PARTITION BY cid, nb, hour ORDER BY id) AS rn FROM edge_rows
+),
+clean_edges AS (
+    SELECT id, cid, nb, direction, hour,
+           CASE WHEN regexp_full_match(trim(wind), '[+-]?[0-9]+(\.[0-9]+)?')
+                THEN CAST(trim(wind) AS DOUBLE) END AS wind
+    FROM first_edges WHERE rn = 1
+)"""
+
+CLEAN_WIND_CTE = """
+wind_rows AS (SELECT DISTINCT * FROM wind_hourly),
+latest_issue AS (
+    SELECT *, max(issued_at) OVER (PARTITION BY dggid, hour) AS latest FROM wind_rows
+),
+latest_rows AS (SELECT DISTINCT dggid, hour, valid_time, speed, toward_deg, issued_at
+                FROM latest_issue WHERE issued_at = latest),
+single_pairs AS (SELECT dggid, hour FROM latest_rows GROUP BY dggid, hour HAVING count(*) = 1),
+clean_wind AS (
+    SELECT dggid, hour, valid_time,
+           CASE WHEN speed >= 0 THEN speed END AS speed,
+           toward_deg - 360 * floor(toward_deg / 360) AS toward_deg,
+           issued_at
+    FROM latest_rows JOIN single_pairs USING (dggid, hour)
+)"""
+
+VALID_DETECTIONS_CTE = """
+valid_rows AS (
+    SELECT *, lpad(acq_time, 4, '0') AS hhmm FROM fire_detections
+    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+      AND NOT (latitude = 0 AND longitude = 0)
+      AND regexp_full_match(acq_time, '[0-9]{1,4}')
+      AND CAST(substr(lpad(acq_time, 4, '0'), 1, 2) AS INTEGER) <= 23
+      AND CAST(substr(lpad(acq_time, 4, '0'), 3, 2) AS INTEGER) <= 59
+),
+valid_detections AS (
+    SELECT *, CAST(acq_date AS TIMESTAMP)
+              + to_hours(CAST(substr(hhmm, 1, 2) AS INTEGER))
+              + to_minutes(CAST(substr(hhmm, 3, 2) AS INTEGER)) AS acq_ts
+    FROM valid_rows
+),
+ranked_detections AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY latitude, longitude, acq_ts, satellite
+                              ORDER BY CASE WHEN version = '6.1' THEN 0 ELSE 1 END,
+                                       ingested_at DESC, source_file, frp IS NULL, confidence IS NULL,
+                                       acq_date, brightness, confidence, frp, version, daynight, type) AS rn,
+           min(ingested_at) OVER (PARTITION BY latitude, longitude, acq_ts, satellite) AS first_ingested_at
+    FROM valid_detections
+),
+clean_detections AS (
+    SELECT latitude, longitude, acq_ts, satellite, acq_date, brightness, confidence, frp,
+           version, daynight, type, ingested_at, first_ingested_at
+    FROM ranked_detections WHERE rn = 1
+)"""

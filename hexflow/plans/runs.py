@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hexflow.functions.kernels import land_cover_kernel, preset_kernel
 from hexflow.operators.neighbours import STATE_COLUMNS
 from hexflow.operators.spatial import cell_vertices
-from hexflow.plans.inputs import Inputs
+from hexflow.plans.inputs import CLEAN_CELLS_CTE, CLEAN_EDGES_CTE, Inputs
 from hexflow.plans.spread import RUN_COLUMNS, SpreadResult, make_runs, run_spread
 from hexflow.session import new_work_dir
 from hexflow.sources.text import write_pipe_text
@@ -388,3 +388,61 @@ def reach_probability_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_reached",
         (F.col("n_reached") / members).alias("reach_probability"),
     )
+
+
+# Reference SQL (DuckDB over the raw tables) of the three-transition run, one
+# group of common table expressions per transition.
+
+def _transition_sql(prev: str, cur: str, threshold: float) -> str:
+    """SQL of one transition from working set ``prev`` to ``cur`` over ``spread_edges``."""
+    return f"""
+{cur}_grown AS (
+    SELECT dggid, state, sumr FROM {prev}
+    UNION ALL
+    SELECT DISTINCT e.nb, 0, 0.0 FROM {prev} p JOIN spread_edges e ON e.cid = p.dggid
+    WHERE (p.state > 0 OR p.sumr > 0) AND e.nb NOT IN (SELECT dggid FROM {prev})
+),
+{cur}_in AS (
+    SELECT e.nb AS dggid, sum(s.state) AS nburn,
+           sum(CASE WHEN s.state BETWEEN 1 AND 4 THEN coalesce(e.w, 0.0) ELSE 0.0 END) AS wsum,
+           max(CASE WHEN s.state BETWEEN 1 AND 4 THEN coalesce(e.w, 0.0) ELSE 0.0 END) AS wmax
+    FROM spread_edges e JOIN {cur}_grown s ON s.dggid = e.cid JOIN {cur}_grown t ON t.dggid = e.nb
+    GROUP BY e.nb
+),
+{cur}_sum AS (
+    SELECT g.dggid, g.state, coalesce(i.nburn, 0) AS nburn,
+           CASE WHEN g.state = 0 AND m.m > 0 THEN g.sumr + coalesce(i.wsum, 0.0) / m.m ELSE g.sumr END AS sumr
+    FROM {cur}_grown g LEFT JOIN {cur}_in i USING (dggid)
+    CROSS JOIN (SELECT coalesce(max(wmax), 0.0) AS m FROM {cur}_in) m
+),
+{cur} AS (
+    SELECT dggid,
+           CASE WHEN state = 0 THEN CASE WHEN nburn > 0 AND round(sumr, 9) >= {threshold} THEN 1 ELSE 0 END
+                ELSE least(state + 1, 4) END AS state,
+           sumr, nburn
+    FROM {cur}_sum
+)"""
+
+
+TERRAIN_EDGES_CTE = """
+spread_edges AS (
+    SELECT e.cid, e.nb, exp(atan(d.dem - s.dem)) * CASE WHEN s.luse = 17 THEN 0.0 ELSE 1.0 END AS w
+    FROM clean_edges e JOIN clean_cells s ON s.dggid = e.cid JOIN clean_cells d ON d.dggid = e.nb
+    WHERE e.hour = 1
+)"""
+
+THREE_TRANSITION_TERRAIN_RUN_SQL = (
+    "WITH "
+    + ",".join(
+        [CLEAN_CELLS_CTE, CLEAN_EDGES_CTE, TERRAIN_EDGES_CTE]
+        + [
+            """
+w0 AS (
+    SELECT DISTINCT dggid, 1 AS state, 0.0 AS sumr, 0 AS nburn FROM run_ignitions
+    WHERE dggid IN (SELECT dggid FROM clean_cells)
+)"""
+        ]
+        + [_transition_sql(f"w{t - 1}", f"w{t}", PROPAGATE_THRESHOLD) for t in range(1, PROPAGATE_STEPS + 1)]
+    )
+    + f"\nSELECT dggid, state, sumr, nburn FROM w{PROPAGATE_STEPS}"
+)

@@ -9,7 +9,7 @@ from hexflow.functions.weights import fuel_weight, slope_weight as slope_weight_
 from hexflow.operators import neighbours as nbr
 from hexflow.operators.spatial import cell_vertices as cell_vertices_op
 from hexflow.plans import runs
-from hexflow.plans.inputs import Inputs
+from hexflow.plans.inputs import CLEAN_CELLS_CTE, CLEAN_EDGES_CTE, Inputs
 from hexflow.sources.detections import DETECTION_KEY
 from hexflow.sources.edges import edges_at_hour as edges_at_hour_op, edges_of_cell as edges_of_cell_op
 
@@ -142,3 +142,51 @@ def cell_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 def locate_points_in_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detection's key with the cell containing it (null outside every cell)."""
     return Inputs(spark, data_dir).located.select(*DETECTION_KEY, "dggid")
+
+
+# Reference SQL (DuckDB over the raw tables) of the single-operator jobs.
+
+HOUR_TWO_EDGES_SQL = f"WITH {CLEAN_EDGES_CTE} SELECT cid, nb, direction, wind FROM clean_edges WHERE hour = 2"
+
+EDGES_OF_LISTED_CELL_SQL = f"""WITH {CLEAN_EDGES_CTE}
+SELECT nb, direction, wind FROM clean_edges
+WHERE hour = 1 AND cid = (SELECT min(dggid) FROM run_ignitions WHERE run_id = {LOOKUP_RUN})"""
+
+FUEL_WEIGHTS_SQL = f"""WITH {CLEAN_CELLS_CTE}
+SELECT dggid, luse,
+       CASE WHEN luse = 17 THEN 0.0 ELSE 1.0 END AS r0_terrain,
+       CASE WHEN luse IN (17, 18) THEN 0.0 WHEN luse IN (3, 4, 5, 6) THEN 0.75
+            WHEN luse IN (1, 10, 14) THEN 0.5 ELSE 1.0 END AS r0_wind,
+       CASE WHEN luse IN (5, 6) THEN 0.2 ELSE 1.0 END AS r0_land_cover
+FROM clean_cells"""
+
+DIRECTIONAL_WIND_SQL = """
+SELECT cid, nb, direction, hour,
+       CASE WHEN direction = 1 THEN 0.2 WHEN direction = 4 THEN 5.0 ELSE 0.0 END AS wind
+FROM test_edges"""
+
+LISTED_SEEDS_SQL = f"""WITH {CLEAN_CELLS_CTE}
+SELECT dggid,
+       CASE WHEN dggid IN (SELECT dggid FROM run_ignitions WHERE run_id = {LISTED_RUN}) THEN 1 ELSE 0 END AS state,
+       0.0 AS sumr, 0 AS nburn
+FROM clean_cells"""
+
+IGNITION_NEIGHBOURS_SQL = f"""WITH {CLEAN_EDGES_CTE}
+SELECT r.dggid, e.nb FROM run_ignitions r JOIN clean_edges e ON e.cid = r.dggid AND e.hour = 1"""
+
+NEIGHBOUR_CELLS_SQL = f"""WITH {CLEAN_CELLS_CTE}, {CLEAN_EDGES_CTE}
+SELECT dggid, wkt, dem, luse FROM clean_cells
+WHERE dggid IN (SELECT e.nb FROM run_ignitions r JOIN clean_edges e ON e.cid = r.dggid AND e.hour = 1)"""
+
+ONE_RING_SQL = f"""WITH {CLEAN_EDGES_CTE},
+ids AS (SELECT DISTINCT dggid FROM run_ignitions WHERE run_id = {LISTED_RUN})
+SELECT dggid FROM ids
+UNION
+SELECT e.nb FROM ids JOIN clean_edges e ON e.cid = ids.dggid AND e.hour = 1"""
+
+WIND_WEIGHT_SQL = f"WITH {CLEAN_EDGES_CTE} SELECT cid, nb, exp(0.3 * wind) AS weight FROM clean_edges WHERE hour = 1"
+
+SLOPE_WEIGHT_SQL = f"""WITH {CLEAN_CELLS_CTE}, {CLEAN_EDGES_CTE}
+SELECT e.cid, e.nb, exp(atan(d.dem - s.dem)) AS elev
+FROM clean_edges e JOIN clean_cells s ON s.dggid = e.cid JOIN clean_cells d ON d.dggid = e.nb
+WHERE e.hour = 1"""

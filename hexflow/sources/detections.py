@@ -73,11 +73,23 @@ def split_detections(raw: DataFrame) -> SplitDetections:
 
 
 def _winner_order() -> Column:
-    """Struct whose minimum is the winning row: standard first, latest, smallest file."""
+    """Struct whose minimum is the winning row.
+
+    Standard rows first, then the latest arrival, then the smallest source
+    file; rows still tied prefer a known ``frp`` and ``confidence`` and then
+    the smallest remaining values, so the choice never depends on order.
+    """
     rank = F.when(F.col("version") == F.lit(STANDARD_VERSION), 0).otherwise(1)
     newest_first = -F.unix_micros(F.col("ingested_at"))
     rest = [c for c in DETECTION_COLUMNS if c not in DETECTION_KEY]
-    return F.struct(rank.alias("rank"), newest_first.alias("newest_first"), F.col("source_file"), *[F.col(c) for c in rest])
+    return F.struct(
+        rank.alias("rank"),
+        newest_first.alias("newest_first"),
+        F.col("source_file"),
+        F.col("frp").isNull().alias("frp_unknown"),
+        F.col("confidence").isNull().alias("confidence_unknown"),
+        *[F.col(c) for c in rest],
+    )
 
 
 def summarize_detections(rows: DataFrame) -> DataFrame:
