@@ -101,10 +101,13 @@ def summarize_detections(rows: DataFrame) -> DataFrame:
     if "first_ingested_at" not in rows.columns:
         rows = rows.withColumn("first_ingested_at", F.col("ingested_at")).withColumn("n_rows", F.lit(1).cast("long"))
     rest = [c for c in DETECTION_COLUMNS if c not in DETECTION_KEY]
+    # A cell id placed from the key's coordinates rides along when present.
+    placed = ["dggid"] if "dggid" in rows.columns else []
     merged = rows.groupBy(*DETECTION_KEY).agg(
         F.min(_winner_order()).alias("w"),
         F.min("first_ingested_at").alias("first_ingested_at"),
         F.sum("n_rows").alias("n_rows"),
+        *[F.min(c).alias(c) for c in placed],
     )
     return merged.select(
         *DETECTION_KEY,
@@ -112,7 +115,8 @@ def summarize_detections(rows: DataFrame) -> DataFrame:
         F.col("w.source_file").alias("source_file"),
         "first_ingested_at",
         "n_rows",
-    ).select(*SUMMARY_COLUMNS)
+        *placed,
+    ).select(*SUMMARY_COLUMNS, *placed)
 
 
 def detection_table(summary: DataFrame) -> DataFrame:
@@ -132,9 +136,10 @@ class DetectionStore:
     order.  ``compact`` folds the log into a single base snapshot.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, cells: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.cells = cells
 
     @property
     def log_path(self) -> str:
@@ -145,25 +150,38 @@ class DetectionStore:
         return f"{self.path}/quarantine"
 
     def upsert(self, raw_batch: DataFrame, batch_id: int) -> None:
+        """Write one batch; with ``cells`` given, each detection is placed in its cell."""
         split = split_detections(raw_batch)
         (
             split.quarantine.write.mode("overwrite")
             .parquet(f"{self.quarantine_path}/batch_id={batch_id}")
         )
+        summaries = summarize_detections(split.valid)
+        if self.cells is not None:
+            from hexflow.operators.spatial import locate_points
+
+            summaries = summaries.join(locate_points(summaries, self.cells, DETECTION_KEY), DETECTION_KEY)
         (
-            summarize_detections(split.valid)
+            summaries
             .withColumn("acq_month", F.trunc("acq_date", "month"))
             .write.mode("overwrite")
             .partitionBy("acq_month")
             .parquet(f"{self.log_path}/batch_id={batch_id}")
         )
 
-    def summaries(self) -> DataFrame:
+    def logged(self) -> DataFrame:
+        """Every batch's summary rows, with ``batch_id`` and ``acq_month`` partition columns."""
         from hexflow.session import path_exists
 
         if not path_exists(self.spark, self.log_path):
             raise FileNotFoundError(f"no detections stored under {self.path}")
-        logged = self.spark.read.option("basePath", self.log_path).parquet(self.log_path)
+        return self.spark.read.option("basePath", self.log_path).parquet(self.log_path)
+
+    def summaries(self, months: list | None = None) -> DataFrame:
+        """Merged summaries, optionally of some acquisition months only (partition-pruned)."""
+        logged = self.logged()
+        if months is not None:
+            logged = logged.where(F.col("acq_month").isin(months))
         return summarize_detections(logged.drop("batch_id", "acq_month"))
 
     def table(self) -> DataFrame:
