@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexflow.functions.parse import wkt_vertices
+from hexflow.session import new_work_dir
 
 # Coarsest level of the bucket hierarchy: 2**40 buckets wide covers any
 # extent measured in degrees.
@@ -45,15 +46,12 @@ def contains_point(vertices: Column, x: Column, y: Column) -> Column:
     return (F.size(F.filter(crossings, lambda c: c)) % 2) == 1
 
 
-def polygon_index(cells: DataFrame) -> DataFrame:
-    """Cells with their ring, bounding box, bucket size and index level.
-
-    Columns: ``dggid, vertices, minx, maxx, miny, maxy, bw, bh, level``.
-    """
+def polygon_boxes(cells: DataFrame) -> DataFrame:
+    """``dggid, vertices, minx, maxx, miny, maxy`` of every cell with a parsable ring."""
     rings = cell_vertices(cells).where(F.col("vertices").isNotNull())
     xs = F.transform("vertices", lambda p: p.x)
     ys = F.transform("vertices", lambda p: p.y)
-    boxed = rings.select(
+    return rings.select(
         "dggid",
         "vertices",
         F.array_min(xs).alias("minx"),
@@ -61,54 +59,78 @@ def polygon_index(cells: DataFrame) -> DataFrame:
         F.array_min(ys).alias("miny"),
         F.array_max(ys).alias("maxy"),
     )
-    def median_extent(extent: Column) -> Column:
-        # Scalar subquery; 1.0 when the table is empty or degenerate.
-        median = boxed.select(F.percentile_approx(extent, 0.5)).scalar()
-        return F.when(median > 0, median).otherwise(F.lit(1.0))
 
-    with_size = boxed.withColumn("bw", median_extent(F.col("maxx") - F.col("minx"))).withColumn(
-        "bh", median_extent(F.col("maxy") - F.col("miny"))
-    )
-    span = F.greatest((F.col("maxx") - F.col("minx")) / F.col("bw"), (F.col("maxy") - F.col("miny")) / F.col("bh"))
+
+def bucket_size(boxes: DataFrame) -> tuple[float, float]:
+    """Bucket width and height: the median cell extent (1.0 when empty or degenerate).
+
+    One aggregation pass; only the two numbers reach the driver.
+    """
+    row = boxes.agg(
+        F.percentile_approx(F.col("maxx") - F.col("minx"), 0.5).alias("w"),
+        F.percentile_approx(F.col("maxy") - F.col("miny"), 0.5).alias("h"),
+    ).first()
+    w = row["w"] if row is not None and row["w"] else 0.0
+    h = row["h"] if row is not None and row["h"] else 0.0
+    return (w if w > 0 else 1.0), (h if h > 0 else 1.0)
+
+
+def polygon_index(boxes: DataFrame, bw: float, bh: float) -> DataFrame:
+    """Boxes with their index level: the coarsest level at which a cell spans at most two buckets per axis.
+
+    Columns: ``dggid, vertices, minx, maxx, miny, maxy, level``.
+    """
+    span = F.greatest((F.col("maxx") - F.col("minx")) / F.lit(bw), (F.col("maxy") - F.col("miny")) / F.lit(bh))
     level = F.least(F.greatest(F.ceil(F.log2(span)), F.lit(0)), F.lit(MAX_LEVEL)).cast("int")
-    return with_size.withColumn("level", F.coalesce(level, F.lit(0)))
+    return boxes.withColumn("level", F.coalesce(level, F.lit(0)))
 
 
 def _bucket(value: Column, size: Column, level: Column) -> Column:
     return F.floor(value / (size * F.pow(F.lit(2.0), level))).cast("long")
 
 
-def locate_points(points: DataFrame, cells: DataFrame, key: list[str], x: str = "longitude",
-                  y: str = "latitude") -> DataFrame:
-    """Each point's key columns with ``dggid``, the cell containing it (null if none).
+def place_points(points: DataFrame, cells: DataFrame, key: list[str], x: str = "longitude",
+                 y: str = "latitude") -> DataFrame:
+    """``points`` with ``dggid`` added: the cell containing each point, null if none.
 
     ``key`` must identify a point.  Points join the bucket index on
-    ``(level, bx, by)``; the join is a left outer equi-join whose point side
-    adaptive execution can split when one bucket holds a hot spot.  If
-    rounding puts a point on two cells' shared border, the smaller id wins.
+    ``(level, bx, by)`` in a left outer equi-join, carrying their columns
+    along, so the result needs no join back to ``points``.  Adaptive
+    execution can split the point side of a bucket that holds a hot spot,
+    since the cell side of one bucket is a handful of polygons.  A point that
+    rounding puts on two cells' shared border goes to the smaller id; that is
+    the one aggregation by ``key``, which hashes uniformly whatever the
+    spatial skew.
     """
-    index = polygon_index(cells)
-    bw = index.select(F.max("bw")).scalar()
-    bh = index.select(F.max("bh")).scalar()
-    levels = [r[0] for r in index.select("level").distinct().collect()]
-    if not levels:
-        levels = [0]
+    spark = points.sparkSession
+    # The boxes are written once: the bucket size, the levels and the join
+    # all read the stored table instead of re-deriving the cells.
+    path = f"{new_work_dir(spark, 'polygons')}/boxes"
+    polygon_boxes(cells).write.mode("overwrite").parquet(path)
+    boxes = spark.read.parquet(path)
+    bw, bh = bucket_size(boxes)
+    index = polygon_index(boxes, bw, bh)
+    levels = sorted(r[0] for r in index.select("level").distinct().collect()) or [0]
+    width, height = F.lit(bw), F.lit(bh)
     cell_rows = index.select(
         "dggid", "vertices", "minx", "maxx", "miny", "maxy", "level",
-        F.explode(F.sequence(_bucket(F.col("minx"), F.col("bw"), F.col("level")),
-                             _bucket(F.col("maxx"), F.col("bw"), F.col("level")))).alias("bx"),
-        F.sequence(_bucket(F.col("miny"), F.col("bh"), F.col("level")),
-                   _bucket(F.col("maxy"), F.col("bh"), F.col("level"))).alias("bys"),
+        F.explode(F.sequence(_bucket(F.col("minx"), width, F.col("level")),
+                             _bucket(F.col("maxx"), width, F.col("level")))).alias("bx"),
+        F.sequence(_bucket(F.col("miny"), height, F.col("level")),
+                   _bucket(F.col("maxy"), height, F.col("level"))).alias("bys"),
     ).select("*", F.explode("bys").alias("by")).drop("bys")
 
+    columns = points.columns
     px, py = F.col(x), F.col(y)
-    pts = points.select(*key, px.alias("_px"), py.alias("_py"), bw.alias("bw"), bh.alias("bh"))
+    pts = points.select(
+        F.struct(*[F.col(c) for c in columns]).alias("_pt"), px.alias("_px"), py.alias("_py"),
+    )
     pts = pts.select(
-        "*", F.explode(F.array(*[F.lit(lv) for lv in sorted(levels)])).alias("level")
+        "*", F.explode(F.array(*[F.lit(lv) for lv in levels])).alias("level")
     ).select(
-        *key, "_px", "_py", "level",
-        _bucket(F.col("_px"), F.col("bw"), F.col("level")).alias("bx"),
-        _bucket(F.col("_py"), F.col("bh"), F.col("level")).alias("by"),
+        "_pt", "_px", "_py", "level",
+        _bucket(F.col("_px"), width, F.col("level")).alias("bx"),
+        _bucket(F.col("_py"), height, F.col("level")).alias("by"),
     )
     c = cell_rows.alias("c")
     p = pts.alias("p")
@@ -120,5 +142,15 @@ def locate_points(points: DataFrame, cells: DataFrame, key: list[str], x: str =
         & F.col("p._py").between(F.col("c.miny"), F.col("c.maxy"))
         & contains_point(F.col("c.vertices"), F.col("p._px"), F.col("p._py"))
     )
-    matched = p.join(c, cond, "left").select(*[F.col(f"p.{k}").alias(k) for k in key], F.col("c.dggid").alias("dggid"))
-    return matched.groupBy(*key).agg(F.min("dggid").alias("dggid"))
+    matched = p.join(c, cond, "left").select(F.col("p._pt").alias("_pt"), F.col("c.dggid").alias("dggid"))
+    placed = matched.groupBy(*[F.col(f"_pt.{k}").alias(k) for k in key]).agg(
+        F.any_value("_pt").alias("_pt"), F.min("dggid").alias("dggid")
+    )
+    return placed.select(*[F.col(f"_pt.{c}").alias(c) for c in columns], "dggid")
+
+
+def locate_points(points: DataFrame, cells: DataFrame, key: list[str], x: str = "longitude",
+                  y: str = "latitude") -> DataFrame:
+    """Each point's key columns with ``dggid``, the cell containing it (null if none)."""
+    columns = list(dict.fromkeys([*key, x, y]))
+    return place_points(points.select(*columns), cells, key, x, y).select(*key, "dggid")

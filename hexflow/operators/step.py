@@ -44,27 +44,18 @@ def per_run(values: dict, key: str = "run_id") -> Column:
     return expr if expr is not None else F.lit(None)
 
 
-def transition(
+def target_totals(
     state: DataFrame,
     edges: DataFrame,
     kernel: Column,
-    threshold: Column | float,
     *,
-    m: float = 1.0,
     grow: bool = True,
     run_params: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Apply one transition to ``state`` and return the new working set.
-
-    Without ``run_params``, ``state`` holds one working set and ``edges`` one
-    time slice.  With ``run_params`` -- columns ``hour`` and any parameters
-    the kernel reads (such as ``preset`` and ``wind_coef``), each an
-    expression of ``run_id`` -- ``state`` holds several runs, edges carry
-    ``hour``, each run reads the edges of its own hour, and ``M`` is taken
-    per run.  ``threshold`` may then be an expression of ``run_id``.
+    """Per working-set cell and new target: old state and sums of one transition.
 
-    With ``grow=False`` the working set is not extended: contributions to
-    targets outside it are dropped and do not count towards ``M``.
+    Columns: the run key (with ``run_params``), ``dggid, member, state,
+    sumr, nburn, wsum, wmax``.  See :func:`transition` for the arguments.
     """
     keys = ["run_id"] if run_params is not None else []
     active = state.where((F.col("state") > 0) | (F.col("sumr") > 0))
@@ -104,20 +95,24 @@ def transition(
     )
     if not grow:
         per_cell = per_cell.where(F.col("member"))
+    return per_cell
 
-    if run_params is not None:
-        largest = per_cell.groupBy("run_id").agg(F.max("wmax").alias("M"))
-        joined = per_cell.join(F.broadcast(largest), "run_id", "left")
-    else:
-        joined = per_cell.withColumn("M", per_cell.select(F.max("wmax")).scalar())
 
+def apply_totals(per_cell: DataFrame, largest: Column, threshold: Column | float, *, m: float = 1.0,
+                 keyed: bool = False) -> DataFrame:
+    """The new working set from :func:`target_totals` and the largest weight ``M``.
+
+    ``largest`` is a column (a literal, a per-run expression or a joined
+    column); a missing or zero ``M`` adds no exposure.
+    """
+    keys = ["run_id"] if keyed else []
     old_state = F.coalesce(F.col("state"), F.lit(0))
     old_sumr = F.coalesce(F.col("sumr"), F.lit(0.0))
-    big_m = F.coalesce(F.col("M"), F.lit(0.0))
+    big_m = F.coalesce(largest, F.lit(0.0))
     exposure = F.when((old_state == 0) & (big_m > 0), F.coalesce(F.col("wsum"), F.lit(0.0)) / big_m)
     new_sumr = accumulate_exposure(old_sumr, exposure, m)
     nburn = F.coalesce(F.col("nburn"), F.lit(0)).cast("long")
-    return joined.select(
+    return per_cell.select(
         *keys,
         "dggid",
         old_state.alias("old_state"),
@@ -130,3 +125,43 @@ def transition(
         "sumr",
         "nburn",
     )
+
+
+def largest_by_run(per_cell: DataFrame) -> dict:
+    """``run_id -> M`` of a batch of runs: one aggregated row per run reaches the driver."""
+    return {r["run_id"]: r["M"] for r in per_cell.groupBy("run_id").agg(F.max("wmax").alias("M")).collect()}
+
+
+def transition(
+    state: DataFrame,
+    edges: DataFrame,
+    kernel: Column,
+    threshold: Column | float,
+    *,
+    m: float = 1.0,
+    grow: bool = True,
+    run_params: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Apply one transition to ``state`` and return the new working set.
+
+    Without ``run_params``, ``state`` holds one working set and ``edges`` one
+    time slice.  With ``run_params`` -- columns ``hour`` and any parameters
+    the kernel reads (such as ``preset`` and ``wind_coef``), each an
+    expression of ``run_id`` -- ``state`` holds several runs, edges carry
+    ``hour``, each run reads the edges of its own hour, and ``M`` is taken
+    per run.  ``threshold`` may then be an expression of ``run_id``.
+
+    With ``grow=False`` the working set is not extended: contributions to
+    targets outside it are dropped and do not count towards ``M``.
+
+    The result is lazy, and ``M`` is a subquery (or a broadcast per-run
+    table) over the same totals.  Iterative callers should rather persist
+    :func:`target_totals`, take ``M`` with :func:`largest_by_run` and finish
+    with :func:`apply_totals`, which reads the edges once.
+    """
+    per_cell = target_totals(state, edges, kernel, grow=grow, run_params=run_params)
+    if run_params is not None:
+        largest = per_cell.groupBy("run_id").agg(F.max("wmax").alias("M"))
+        joined = per_cell.join(F.broadcast(largest), "run_id", "left")
+        return apply_totals(joined, F.col("M"), threshold, m=m, keyed=True)
+    return apply_totals(per_cell, per_cell.select(F.max("wmax")).scalar(), threshold, m=m)

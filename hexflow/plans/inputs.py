@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexflow.operators.spatial import locate_points
+from hexflow.operators.spatial import place_points
 from hexflow.sources.cells import clean_cells
 from hexflow.sources.detections import DETECTION_KEY, detection_table, split_detections, summarize_detections
 from hexflow.sources.edges import clean_edges, compact_to_common
@@ -69,8 +69,7 @@ class Inputs:
     @cached_property
     def located(self) -> DataFrame:
         """Detections with the ``dggid`` of the cell containing them (null if none)."""
-        cells = locate_points(self.detections, self.cells, DETECTION_KEY)
-        return self.detections.join(cells, DETECTION_KEY)
+        return place_points(self.detections, self.cells, DETECTION_KEY)
 
     @cached_property
     def wind(self) -> DataFrame:

@@ -101,7 +101,7 @@ def ignition_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "risk")
     fire_history(inputs.located).write.mode("overwrite").parquet(f"{work}/history")
     history = spark.read.parquet(f"{work}/history")
-    last_year = history.select(F.max("year")).scalar()
+    last_year = history.agg(F.max("year")).first()[0]
     if last_year is None:
         raise ValueError("no vegetation-fire detections to learn from")
     static = _static_features(inputs)

@@ -22,11 +22,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexflow.functions.kernels import preset_kernel
-from hexflow.operators.step import per_run, transition
+from hexflow.operators.step import apply_totals, largest_by_run, per_run, target_totals
 from hexflow.operators.triplets import edge_attributes
 from hexflow.session import list_dir, new_work_dir, path_exists
 
@@ -177,8 +178,18 @@ def run_spread(
     for t in range(last + 1, target + 1):
         live = [rid for rid, p in params.items() if p["steps"] >= t]
         current = result.after(t - 1).where(F.col("run_id").isin(live))
-        nxt = transition(current, spread_edges, kernel(t == 1), threshold, m=m, run_params=run_columns)
-        nxt.write.mode("overwrite").parquet(f"{state_root}/t={t}")
+        # The totals are cached so that the per-run maximum and the new
+        # state read the edges once; a lost cached block is recomputed from
+        # the stored previous state.
+        totals = target_totals(current, spread_edges, kernel(t == 1), run_params=run_columns).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        try:
+            largest = per_run(largest_by_run(totals))
+            nxt = apply_totals(totals, largest, threshold, m=m, keyed=True)
+            nxt.write.mode("overwrite").parquet(f"{state_root}/t={t}")
+        finally:
+            totals.unpersist()
     return result
 
 

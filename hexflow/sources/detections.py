@@ -158,9 +158,9 @@ class DetectionStore:
         )
         summaries = summarize_detections(split.valid)
         if self.cells is not None:
-            from hexflow.operators.spatial import locate_points
+            from hexflow.operators.spatial import place_points
 
-            summaries = summaries.join(locate_points(summaries, self.cells, DETECTION_KEY), DETECTION_KEY)
+            summaries = place_points(summaries, self.cells, DETECTION_KEY)
         (
             summaries
             .withColumn("acq_month", F.trunc("acq_date", "month"))
