@@ -431,7 +431,8 @@ spread_edges AS (
     WHERE e.hour = 1
 )"""
 
-THREE_TRANSITION_TERRAIN_RUN_SQL = (
+# Common table expressions of the three-transition run; ``w3`` is its result.
+THREE_TRANSITION_CTES = (
     "WITH "
     + ",".join(
         [CLEAN_CELLS_CTE, CLEAN_EDGES_CTE, TERRAIN_EDGES_CTE]
@@ -444,5 +445,6 @@ w0 AS (
         ]
         + [_transition_sql(f"w{t - 1}", f"w{t}", PROPAGATE_THRESHOLD) for t in range(1, PROPAGATE_STEPS + 1)]
     )
-    + f"\nSELECT dggid, state, sumr, nburn FROM w{PROPAGATE_STEPS}"
 )
+
+THREE_TRANSITION_TERRAIN_RUN_SQL = THREE_TRANSITION_CTES + f"\nSELECT dggid, state, sumr, nburn FROM w{PROPAGATE_STEPS}"

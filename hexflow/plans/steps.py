@@ -190,3 +190,39 @@ SLOPE_WEIGHT_SQL = f"""WITH {CLEAN_CELLS_CTE}, {CLEAN_EDGES_CTE}
 SELECT e.cid, e.nb, exp(atan(d.dem - s.dem)) AS elev
 FROM clean_edges e JOIN clean_cells s ON s.dggid = e.cid JOIN clean_cells d ON d.dggid = e.nb
 WHERE e.hour = 1"""
+
+ACTIVE_CELLS_SQL = runs.THREE_TRANSITION_CTES + f"""
+SELECT dggid FROM w{runs.PROPAGATE_STEPS} WHERE state > 0 OR sumr > 0"""
+
+UNSEEN_NEIGHBOURS_SQL = runs.THREE_TRANSITION_CTES + f"""
+SELECT DISTINCT e.nb AS dggid
+FROM w{runs.PROPAGATE_STEPS} w JOIN clean_edges e ON e.cid = w.dggid AND e.hour = 1
+WHERE (w.state > 0 OR w.sumr > 0)
+  AND e.nb IN (SELECT dggid FROM clean_cells)
+  AND e.nb NOT IN (SELECT dggid FROM w{runs.PROPAGATE_STEPS})"""
+
+GROWN_WORKING_SET_SQL = runs.THREE_TRANSITION_CTES + f"""
+SELECT dggid, state, sumr, nburn FROM w{runs.PROPAGATE_STEPS}
+UNION ALL
+SELECT DISTINCT e.nb, 0, 0.0, 0
+FROM w{runs.PROPAGATE_STEPS} w JOIN clean_edges e ON e.cid = w.dggid AND e.hour = 1
+WHERE (w.state > 0 OR w.sumr > 0)
+  AND e.nb IN (SELECT dggid FROM clean_cells)
+  AND e.nb NOT IN (SELECT dggid FROM w{runs.PROPAGATE_STEPS})"""
+
+STATE_WITH_GEOMETRY_SQL = runs.THREE_TRANSITION_CTES + f"""
+SELECT w.dggid, w.state, c.i, c.j, c.wkt
+FROM w{runs.PROPAGATE_STEPS} w LEFT JOIN clean_cells c USING (dggid)"""
+
+CELL_RINGS_SQL = f"""WITH {CLEAN_CELLS_CTE},
+rings AS (
+    SELECT dggid, regexp_extract(wkt, '^\\s*POLYGON\\s*\\(\\(([^()]*)\\)\\)\\s*$', 1) AS body FROM clean_cells
+),
+parsed AS (
+    SELECT dggid,
+           CASE WHEN body <> '' THEN list_transform(string_split(body, ','), lambda p: {{
+               'x': CAST(string_split(trim(p), ' ')[1] AS DOUBLE),
+               'y': CAST(string_split(trim(p), ' ')[2] AS DOUBLE)}}) END AS vertices
+    FROM rings
+)
+SELECT dggid, vertices, CAST(len(vertices) AS INTEGER) AS n_vertices FROM parsed"""

@@ -36,6 +36,8 @@ def _norm(value, digits: int):
         return value
     if hasattr(value, "as_integer_ratio") and not isinstance(value, int):
         return round(float(value), digits) + 0.0
+    if isinstance(value, dict):
+        return tuple(_norm(v, digits) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v, digits) for v in value)
     return value

@@ -26,6 +26,11 @@ CASES = [
     (steps.closed_neighbourhood, steps.ONE_RING_SQL),
     (steps.wind_weight, steps.WIND_WEIGHT_SQL),
     (steps.slope_weight, steps.SLOPE_WEIGHT_SQL),
+    (steps.active_cells, steps.ACTIVE_CELLS_SQL),
+    (steps.unseen_cells, steps.UNSEEN_NEIGHBOURS_SQL),
+    (steps.grow_working_set, steps.GROWN_WORKING_SET_SQL),
+    (steps.attach_geometry, steps.STATE_WITH_GEOMETRY_SQL),
+    (steps.cell_vertices, steps.CELL_RINGS_SQL),
     (runs.propagate, runs.THREE_TRANSITION_TERRAIN_RUN_SQL),
     (graph.k_ring_neighbourhood, graph.K_RING_SQL),
     (graph.edge_reciprocity_check, graph.MISSING_REVERSE_SQL),
