@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexflow.functions.kernels import preset_kernel
-from hexflow.operators.step import apply_totals, largest_by_run, per_run, target_totals
+from hexflow.operators.step import active_bounds, apply_totals, per_run, run_summaries, target_totals
 from hexflow.operators.triplets import edge_attributes
 from hexflow.session import list_dir, new_work_dir, path_exists
 
@@ -148,6 +148,8 @@ def run_spread(
         used = edges.where(F.col("hour").isin(sorted({p["hour"] for p in params.values()})))
         (
             edge_attributes(cells, used, ("cid", "nb", "hour", "wind"))
+            .repartitionByRange("hour", "cid")
+            .sortWithinPartitions("hour", "cid")
             .write.mode("overwrite")
             .partitionBy("hour")
             .parquet(edges_path)
@@ -175,21 +177,34 @@ def run_spread(
 
     last = max(done)
     target = max_steps if stop_after is None else min(max_steps, stop_after)
+    bounds = None
     for t in range(last + 1, target + 1):
         live = [rid for rid, p in params.items() if p["steps"] >= t]
         current = result.after(t - 1).where(F.col("run_id").isin(live))
-        # The totals are cached so that the per-run maximum and the new
+        if bounds is None:
+            bounds = active_bounds(current)
+        # Only edges from sources in the active id range are read: edges are
+        # stored sorted by source, so the pushed-down range skips the row
+        # groups of every other part of the grid.
+        lo, hi = bounds
+        step_edges = spread_edges.where(F.col("cid").between(lo, hi) if lo is not None else F.lit(False))
+        # The totals are cached so that the per-run summary and the new
         # state read the edges once; a lost cached block is recomputed from
         # the stored previous state.
-        totals = target_totals(current, spread_edges, kernel(t == 1), run_params=run_columns).persist(
+        totals = target_totals(current, step_edges, kernel(t == 1), run_params=run_columns).persist(
             StorageLevel.MEMORY_AND_DISK
         )
         try:
-            largest = per_run(largest_by_run(totals))
+            summaries = run_summaries(totals)
+            largest = per_run({rid: s[0] for rid, s in summaries.items()})
             nxt = apply_totals(totals, largest, threshold, m=m, keyed=True)
             nxt.write.mode("overwrite").parquet(f"{state_root}/t={t}")
         finally:
             totals.unpersist()
+        following = [rid for rid in summaries if params[rid]["steps"] >= t + 1]
+        los = [summaries[rid][1] for rid in following if summaries[rid][1] is not None]
+        his = [summaries[rid][2] for rid in following if summaries[rid][2] is not None]
+        bounds = (min(los), max(his)) if los else (None, None)
     return result
 
 
