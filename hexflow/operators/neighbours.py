@@ -83,3 +83,30 @@ def seed_by_points(cells: DataFrame, located_points: DataFrame) -> DataFrame:
         F.when(F.col("n_points") > 0, 1).otherwise(0).cast("int").alias("state"),
         F.coalesce(F.col("n_points"), F.lit(0)).cast("long").alias("n_points"),
     )
+
+
+def project_cells(cells: DataFrame, columns: dict[str, str] | list[str]) -> DataFrame:
+    """Select cell columns, renaming with a ``{new: old}`` mapping (``{"dggid": "nb"}``)."""
+    if isinstance(columns, dict):
+        return cells.select(*[F.col(old).alias(new) for new, old in columns.items()])
+    return cells.select(*columns)
+
+
+def attach_geometry(state: DataFrame, cells: DataFrame, columns=("i", "j", "wkt")) -> DataFrame:
+    """Every state row with the lattice position and polygon of its cell (null if unknown).
+
+    Geometry is joined last, after all aggregation, so the wide text column
+    never travels through a shuffle of the spread process.
+    """
+    return state.join(cells.select("dggid", *columns), "dggid", "left")
+
+
+def append_snapshot(history: DataFrame | None, state: DataFrame, step: int) -> DataFrame:
+    """Label a working set with ``step`` and stack it under ``history`` (matched by name)."""
+    labelled = state.select(F.lit(step).cast("int").alias("step"), *state.columns)
+    return labelled if history is None else history.unionByName(labelled)
+
+
+def rescale_step(history: DataFrame, every: int = 10) -> DataFrame:
+    """History with ``ordinal = step / every``, the snapshot number used for plotting."""
+    return history.withColumn("ordinal", (F.col("step") / F.lit(every)).cast("int"))

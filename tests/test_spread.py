@@ -101,3 +101,17 @@ def test_uniform_kernel_reaches_hexagonal_rings(spark, steps):
     seeds = cells.where((F.col("i") == 0) & (F.col("j") == 0)).select("dggid")
     final = propagate(cells, edges, seeds, kernel=lambda first: F.lit(1.0), threshold=0.5, steps=steps)
     assert final.where(F.col("state") > 0).count() == 3 * steps * (steps + 1) + 1
+
+
+def test_small_operators_on_made_up_rows(spark):
+    from hexflow.operators.neighbours import append_snapshot, attach_geometry, project_cells, rescale_step
+
+    # Made-up state and cell rows; cell 3 is missing from the cell table.
+    state = spark.createDataFrame([(1, 1, 0.0, 0), (3, 0, 0.5, 2)], "dggid BIGINT, state INT, sumr DOUBLE, nburn BIGINT")
+    cells = spark.createDataFrame([(1, 4, 5, "POLYGON ((0 0, 1 0, 0 1, 0 0))")], "dggid BIGINT, i BIGINT, j BIGINT, wkt STRING")
+    geo = {r["dggid"]: (r["i"], r["wkt"]) for r in attach_geometry(state, cells).collect()}
+    assert geo[1][0] == 4 and geo[3] == (None, None)
+    history = append_snapshot(append_snapshot(None, state, 0), state, 10)
+    assert sorted(r["step"] for r in history.collect()) == [0, 0, 10, 10]
+    assert sorted(r["ordinal"] for r in rescale_step(history).collect()) == [0, 0, 1, 1]
+    assert project_cells(cells, {"nb": "dggid", "row": "j"}).columns == ["nb", "row"]
