@@ -61,21 +61,20 @@ class DetectionSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.store.upsert(batch, batch_id)
         written = self.store.logged().where(F.col("batch_id") == batch_id)
-        months = [r[0] for r in written.select("acq_month").distinct().collect()]
-        blocks = [
-            r[0]
-            for r in written.where(F.col("dggid").isNotNull())
-            .select(F.floor(F.col("dggid") / CELL_BLOCK))
-            .distinct()
-            .collect()
-        ]
-        if months:
+        # The months and cell blocks the batch touched stay distributed: they
+        # select what to recompute through semi joins, never via the driver.
+        months = written.select("acq_month").distinct()
+        blocks = written.where(F.col("dggid").isNotNull()).select(
+            F.floor(F.col("dggid") / CELL_BLOCK).alias("block")
+        ).distinct()
+        if not months.isEmpty():
             self._refresh_daily(months)
-        if blocks:
+        if not blocks.isEmpty():
             self._refresh_first(blocks)
 
-    def _refresh_daily(self, months: list) -> None:
-        placed = self.store.summaries(months).where(F.col("dggid").isNotNull())
+    def _refresh_daily(self, months: DataFrame) -> None:
+        logged = self.store.logged().join(months, "acq_month", "left_semi")
+        placed = summarize_detections(logged.drop("batch_id", "acq_month")).where(F.col("dggid").isNotNull())
         daily = placed.groupBy("dggid", "acq_date").agg(
             F.count(F.lit(1)).alias("n_detections"), F.max("frp").alias("max_frp")
         )
@@ -87,9 +86,12 @@ class DetectionSink:
             .parquet(self.daily_path)
         )
 
-    def _refresh_first(self, blocks: list) -> None:
+    def _refresh_first(self, blocks: DataFrame) -> None:
         block = F.floor(F.col("dggid") / CELL_BLOCK)
-        logged = self.store.logged().where(block.isin(blocks)).drop("batch_id", "acq_month")
+        logged = (
+            self.store.logged().withColumn("block", block).join(blocks, "block", "left_semi")
+            .drop("batch_id", "acq_month", "block")
+        )
         fires = summarize_detections(logged).where(F.col("type") == 0)
         first = fires.groupBy("dggid").agg(
             F.min("acq_ts").alias("first_acq_ts"),
