@@ -393,29 +393,35 @@ def reach_probability_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB over the raw tables) of the three-transition run, one
 # group of common table expressions per transition.
 
-def _transition_sql(prev: str, cur: str, threshold: float) -> str:
-    """SQL of one transition from working set ``prev`` to ``cur`` over ``spread_edges``."""
+def _transition_sql(prev: str, cur: str, threshold, edges: str = "spread_edges", materialized: bool = False) -> str:
+    """SQL of one transition from working set ``prev`` to ``cur`` over ``edges`` (``cid, nb, w``).
+
+    ``threshold`` is a number or a scalar SQL expression.  Long chains are
+    materialised step by step, since each step reads the previous one
+    several times.
+    """
+    m = "MATERIALIZED " if materialized else ""
     return f"""
-{cur}_grown AS (
+{cur}_grown AS {m}(
     SELECT dggid, state, sumr FROM {prev}
     UNION ALL
-    SELECT DISTINCT e.nb, 0, 0.0 FROM {prev} p JOIN spread_edges e ON e.cid = p.dggid
+    SELECT DISTINCT e.nb, 0, 0.0 FROM {prev} p JOIN {edges} e ON e.cid = p.dggid
     WHERE (p.state > 0 OR p.sumr > 0) AND e.nb NOT IN (SELECT dggid FROM {prev})
 ),
-{cur}_in AS (
+{cur}_in AS {m}(
     SELECT e.nb AS dggid, sum(s.state) AS nburn,
            sum(CASE WHEN s.state BETWEEN 1 AND 4 THEN coalesce(e.w, 0.0) ELSE 0.0 END) AS wsum,
            max(CASE WHEN s.state BETWEEN 1 AND 4 THEN coalesce(e.w, 0.0) ELSE 0.0 END) AS wmax
-    FROM spread_edges e JOIN {cur}_grown s ON s.dggid = e.cid JOIN {cur}_grown t ON t.dggid = e.nb
+    FROM {edges} e JOIN {cur}_grown s ON s.dggid = e.cid JOIN {cur}_grown t ON t.dggid = e.nb
     GROUP BY e.nb
 ),
-{cur}_sum AS (
+{cur}_sum AS {m}(
     SELECT g.dggid, g.state, coalesce(i.nburn, 0) AS nburn,
            CASE WHEN g.state = 0 AND m.m > 0 THEN g.sumr + coalesce(i.wsum, 0.0) / m.m ELSE g.sumr END AS sumr
     FROM {cur}_grown g LEFT JOIN {cur}_in i USING (dggid)
     CROSS JOIN (SELECT coalesce(max(wmax), 0.0) AS m FROM {cur}_in) m
 ),
-{cur} AS (
+{cur} AS {m}(
     SELECT dggid,
            CASE WHEN state = 0 THEN CASE WHEN nburn > 0 AND round(sumr, 9) >= {threshold} THEN 1 ELSE 0 END
                 ELSE least(state + 1, 4) END AS state,
@@ -424,6 +430,32 @@ def _transition_sql(prev: str, cur: str, threshold: float) -> str:
 )"""
 
 
+def _study_sql(edge_ctes: str, runs: list[tuple[int, int, str, str]], every: int = 10) -> str:
+    """Unrolled SQL of several runs with snapshots, one chain of steps per run.
+
+    ``runs`` holds ``(run_id, steps, first_edges, later_edges)``; thresholds
+    are read from ``scenario_runs``.  Labels: 0 after one transition, then
+    every positive multiple of ``every`` up to ``steps - 1``.
+    """
+    ctes = [CLEAN_CELLS_CTE, edge_ctes]
+    selects = []
+    for run_id, steps, first_edges, later_edges in runs:
+        p = f"r{run_id}_w"
+        threshold = f"(SELECT threshold FROM scenario_runs WHERE run_id = {run_id})"
+        ctes.append(f"""
+{p}0 AS MATERIALIZED (
+    SELECT DISTINCT dggid, 1 AS state, 0.0 AS sumr, 0 AS nburn FROM run_ignitions
+    WHERE run_id = {run_id} AND dggid IN (SELECT dggid FROM clean_cells)
+)""")
+        for t in range(1, steps + 1):
+            edges = first_edges if t == 1 else later_edges
+            ctes.append(_transition_sql(f"{p}{t - 1}", f"{p}{t}", threshold, edges=edges, materialized=True))
+        for label in [0] + list(range(every, steps, every)):
+            source = 1 if label == 0 else label
+            selects.append(f"SELECT {run_id} AS run_id, {label} AS step, dggid, state, sumr, nburn FROM {p}{source}")
+    return "WITH " + ",".join(ctes) + "\n" + "\nUNION ALL\n".join(selects)
+
+
 TERRAIN_EDGES_CTE = """
 spread_edges AS (
     SELECT e.cid, e.nb, exp(atan(d.dem - s.dem)) * CASE WHEN s.luse = 17 THEN 0.0 ELSE 1.0 END AS w
@@ -448,3 +480,30 @@ w0 AS (
 )
 
 THREE_TRANSITION_TERRAIN_RUN_SQL = THREE_TRANSITION_CTES + f"\nSELECT dggid, state, sumr, nburn FROM w{PROPAGATE_STEPS}"
+
+# Test edges of hour 1 between clean cells, with the directional test wind and
+# each wind run's weight, and with target and source fuel for the land-cover runs.
+TEST_EDGE_WEIGHTS_CTE = """
+test_links AS (
+    SELECT e.cid, e.nb, CASE WHEN e.direction = 1 THEN 0.2 WHEN e.direction = 4 THEN 5.0 ELSE 0.0 END AS wind,
+           CASE WHEN s.luse IN (5, 6) THEN 0.2 ELSE 1.0 END AS src_r0,
+           CASE WHEN d.luse IN (5, 6) THEN 0.2 ELSE 1.0 END AS dst_r0
+    FROM test_edges e JOIN clean_cells s ON s.dggid = e.cid JOIN clean_cells d ON d.dggid = e.nb
+    WHERE e.hour = 1
+),
+wind2_edges AS (SELECT cid, nb, exp((SELECT wind_coef FROM scenario_runs WHERE run_id = 2) * wind) AS w FROM test_links),
+wind3_edges AS (SELECT cid, nb, exp((SELECT wind_coef FROM scenario_runs WHERE run_id = 3) * wind) AS w FROM test_links),
+wind4_edges AS (SELECT cid, nb, exp((SELECT wind_coef FROM scenario_runs WHERE run_id = 4) * wind) AS w FROM test_links),
+fuel_target_edges AS (SELECT cid, nb, dst_r0 AS w FROM test_links),
+fuel_source_edges AS (SELECT cid, nb, src_r0 AS w FROM test_links)"""
+
+WIND_STUDY_SQL = _study_sql(TEST_EDGE_WEIGHTS_CTE, [
+    (2, 51, "wind2_edges", "wind2_edges"),
+    (3, 51, "wind3_edges", "wind3_edges"),
+    (4, 51, "wind4_edges", "wind4_edges"),
+])
+
+LAND_COVER_STUDY_SQL = _study_sql(TEST_EDGE_WEIGHTS_CTE, [
+    (5, 51, "fuel_target_edges", "fuel_source_edges"),
+    (6, 71, "fuel_target_edges", "fuel_source_edges"),
+])

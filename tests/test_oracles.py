@@ -32,6 +32,8 @@ CASES = [
     (steps.attach_geometry, steps.STATE_WITH_GEOMETRY_SQL),
     (steps.cell_vertices, steps.CELL_RINGS_SQL),
     (runs.propagate, runs.THREE_TRANSITION_TERRAIN_RUN_SQL),
+    (runs.wind_sensitivity_runs, runs.WIND_STUDY_SQL),
+    (runs.land_cover_runs, runs.LAND_COVER_STUDY_SQL),
     (graph.k_ring_neighbourhood, graph.K_RING_SQL),
     (graph.edge_reciprocity_check, graph.MISSING_REVERSE_SQL),
     (graph.cell_degree_profile, graph.DEGREE_PROFILE_SQL),
