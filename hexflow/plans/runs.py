@@ -507,3 +507,24 @@ LAND_COVER_STUDY_SQL = _study_sql(TEST_EDGE_WEIGHTS_CTE, [
     (5, 51, "fuel_target_edges", "fuel_source_edges"),
     (6, 71, "fuel_target_edges", "fuel_source_edges"),
 ])
+
+RESCALED_HISTORY_SQL = f"""WITH history AS ({WIND_STUDY_SQL})
+SELECT run_id, dggid, state, CAST(step / 10 AS INTEGER) AS ordinal FROM history"""
+
+FIRST_SEEN_SQL = f"""WITH {CLEAN_CELLS_CTE}, history AS ({WIND_STUDY_SQL})
+SELECT h.dggid, CAST(min(h.step) AS INTEGER) AS first_label,
+       CAST(min(h.step) FILTER (WHERE h.state > 0) AS INTEGER) AS reached_label, any_value(c.wkt) AS wkt
+FROM history h LEFT JOIN clean_cells c USING (dggid)
+WHERE h.run_id = 2
+GROUP BY h.dggid"""
+
+RUN_COMPARISON_SQL = f"""WITH history AS ({WIND_STUDY_SQL}),
+wind AS (SELECT dggid FROM history WHERE run_id = 2 AND step = 50 AND state > 0),
+calm AS (SELECT dggid FROM history WHERE run_id = 4 AND step = 50 AND state > 0)
+SELECT coalesce(w.dggid, c.dggid) AS dggid, w.dggid IS NOT NULL AS in_wind, c.dggid IS NOT NULL AS in_calm
+FROM wind w FULL OUTER JOIN calm c USING (dggid)
+WHERE w.dggid IS NULL OR c.dggid IS NULL"""
+
+SNAPSHOT_TEXT_SQL = f"""WITH {CLEAN_CELLS_CTE}, history AS ({WIND_STUDY_SQL})
+SELECT h.run_id, h.step, h.dggid, c.i, c.j, c.wkt, h.state
+FROM history h LEFT JOIN clean_cells c USING (dggid)"""

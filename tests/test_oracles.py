@@ -34,6 +34,10 @@ CASES = [
     (runs.propagate, runs.THREE_TRANSITION_TERRAIN_RUN_SQL),
     (runs.wind_sensitivity_runs, runs.WIND_STUDY_SQL),
     (runs.land_cover_runs, runs.LAND_COVER_STUDY_SQL),
+    (runs.rescale_step, runs.RESCALED_HISTORY_SQL),
+    (runs.first_seen_layer, runs.FIRST_SEEN_SQL),
+    (runs.run_comparison, runs.RUN_COMPARISON_SQL),
+    (runs.write_snapshots, runs.SNAPSHOT_TEXT_SQL),
     (graph.k_ring_neighbourhood, graph.K_RING_SQL),
     (graph.edge_reciprocity_check, graph.MISSING_REVERSE_SQL),
     (graph.cell_degree_profile, graph.DEGREE_PROFILE_SQL),
