@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hexflow.plans.inputs import VALID_DETECTIONS_CTE, Inputs
+from hexflow.plans.inputs import CLEAN_CELLS_CTE, LOCATED_DETECTIONS_CTE, VALID_DETECTIONS_CTE, Inputs
 
 # Size of the hot-spot list.
 TOP_CELLS = 20
@@ -86,3 +86,16 @@ SELECT date_trunc('month', acq_date)::DATE AS month, count(*) AS n_detections,
        count(*) FILTER (WHERE epoch_us(first_ingested_at) - epoch_us(acq_ts) > 86400000000) AS n_late,
        count(*) FILTER (WHERE epoch_us(first_ingested_at) - epoch_us(acq_ts) > 86400000000) / count(*) AS late_share
 FROM clean_detections GROUP BY 1"""
+
+TOP_CELLS_SQL = f"""WITH {CLEAN_CELLS_CTE}, {VALID_DETECTIONS_CTE}, {LOCATED_DETECTIONS_CTE},
+counts AS (SELECT dggid, count(*) AS n_detections FROM located WHERE dggid IS NOT NULL GROUP BY dggid),
+ranked AS (
+    SELECT CAST(row_number() OVER (ORDER BY n_detections DESC, dggid) AS INTEGER) AS rank, dggid, n_detections
+    FROM counts
+)
+SELECT rank, dggid, n_detections FROM ranked WHERE rank <= {TOP_CELLS}"""
+
+STATIC_SOURCES_SQL = f"""WITH {CLEAN_CELLS_CTE}, {VALID_DETECTIONS_CTE}, {LOCATED_DETECTIONS_CTE}
+SELECT dggid, count(DISTINCT acq_date) AS n_days, count(*) AS n_detections FROM located
+WHERE dggid IS NOT NULL AND type = 2
+GROUP BY dggid HAVING count(DISTINCT acq_date) >= {STATIC_MIN_DAYS}"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexflow.operators.graph import connected_components, hop_distances
-from hexflow.plans.inputs import CLEAN_CELLS_CTE, CLEAN_EDGES_CTE, Inputs
+from hexflow.plans.inputs import CLEAN_CELLS_CTE, CLEAN_EDGES_CTE, LOCATED_DETECTIONS_CTE, VALID_DETECTIONS_CTE, Inputs
 from hexflow.plans.steps import LISTED_RUN, PEAK_DAY
 
 # Neighbourhood radius, in edge hops, of the k-ring job.
@@ -133,3 +133,40 @@ SELECT e.cid AS dggid, count(*) AS n_nb, avg(d.dem) AS mean_nb_dem, max(d.dem -
 FROM clean_edges e JOIN clean_cells s ON s.dggid = e.cid JOIN clean_cells d ON d.dggid = e.nb
 WHERE e.hour = 1
 GROUP BY e.cid"""
+
+# Breadth-first search keyed by cell: each round adds the unvisited targets of
+# the last round's cells, so every cell enters once, at its least distance.
+HOPS_FROM_DETECTIONS_SQL = f"""WITH RECURSIVE {CLEAN_CELLS_CTE}, {CLEAN_EDGES_CTE}, {VALID_DETECTIONS_CTE},
+{LOCATED_DETECTIONS_CTE},
+links AS (
+    SELECT cid, nb FROM clean_edges
+    WHERE hour = 1 AND cid IN (SELECT dggid FROM clean_cells) AND nb IN (SELECT dggid FROM clean_cells)
+),
+walk(dggid, hops) USING KEY (dggid) AS (
+    SELECT DISTINCT dggid, 0 FROM located WHERE dggid IS NOT NULL AND acq_date = DATE '{PEAK_DAY}'
+    UNION
+    SELECT l.nb, any_value(w.hops) + 1 FROM walk w JOIN links l ON l.cid = w.dggid
+    WHERE l.nb NOT IN (SELECT dggid FROM recurring.walk)
+    GROUP BY l.nb
+)
+SELECT dggid, CAST(hops AS INTEGER) AS hops FROM walk"""
+
+# Components by transitive closure over the undirected links between fire cells.
+FIRE_EVENTS_SQL = f"""WITH RECURSIVE {CLEAN_CELLS_CTE}, {CLEAN_EDGES_CTE}, {VALID_DETECTIONS_CTE},
+{LOCATED_DETECTIONS_CTE},
+fire_cells AS (
+    SELECT DISTINCT dggid FROM located
+    WHERE dggid IS NOT NULL AND type = 0 AND year(acq_date) = {EVENT_YEAR}
+),
+directed AS (
+    SELECT cid AS a, nb AS b FROM clean_edges
+    WHERE hour = 1 AND cid IN (SELECT dggid FROM fire_cells) AND nb IN (SELECT dggid FROM fire_cells)
+),
+links AS (SELECT a, b FROM directed UNION SELECT b, a FROM directed),
+reach(a, b) AS (
+    SELECT dggid, dggid FROM fire_cells
+    UNION
+    SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b
+),
+components AS (SELECT a AS dggid, min(b) AS event_id FROM reach GROUP BY a)
+SELECT dggid, event_id, count(*) OVER (PARTITION BY event_id) AS event_cells FROM components"""

@@ -172,3 +172,50 @@ clean_detections AS (
            version, daynight, type, ingested_at, first_ingested_at
     FROM ranked_detections WHERE rn = 1
 )"""
+
+# Clean detections placed in clean cells: the outer ring of each cell's WKT as
+# a list of [x, y], a bounding-box range join, then the crossing-number test
+# (a horizontal ray from the point crosses the ring an odd number of times);
+# a point on a shared border goes to the smaller id.  Needs the clean cell and
+# clean detection expressions.
+LOCATED_DETECTIONS_CTE = r"""
+cell_rings AS (
+    SELECT dggid,
+           list_transform(
+               string_split(regexp_extract(wkt, '^\s*POLYGON\s*\(\(([^()]*)\)\)\s*$', 1), ','),
+               lambda p: [CAST(string_split(trim(p), ' ')[1] AS DOUBLE), CAST(string_split(trim(p), ' ')[2] AS DOUBLE)]
+           ) AS pts
+    FROM clean_cells
+    WHERE regexp_extract(wkt, '^\s*POLYGON\s*\(\(([^()]*)\)\)\s*$', 1) <> ''
+),
+cell_boxes AS (
+    SELECT dggid, pts,
+           list_min(list_transform(pts, lambda p: p[1])) AS minx, list_max(list_transform(pts, lambda p: p[1])) AS maxx,
+           list_min(list_transform(pts, lambda p: p[2])) AS miny, list_max(list_transform(pts, lambda p: p[2])) AS maxy
+    FROM cell_rings
+),
+located AS (
+    SELECT d.*, (
+        SELECT min(b.dggid) FROM cell_boxes b
+        WHERE d.longitude BETWEEN b.minx AND b.maxx AND d.latitude BETWEEN b.miny AND b.maxy
+          AND len(list_filter(range(1, len(b.pts)), lambda k:
+                ((b.pts[k][2] > d.latitude) <> (b.pts[k + 1][2] > d.latitude))
+                AND d.longitude < (b.pts[k + 1][1] - b.pts[k][1]) * (d.latitude - b.pts[k][2])
+                                  / (b.pts[k + 1][2] - b.pts[k][2]) + b.pts[k][1])) % 2 = 1
+    ) AS dggid
+    FROM clean_detections d
+)"""
+
+# Outer ring of each clean cell's WKT as a list of {x, y} structs (null when the
+# text is not a single-ring polygon).
+CELL_VERTICES_CTE = r"""
+ring_text AS (
+    SELECT dggid, regexp_extract(wkt, '^\s*POLYGON\s*\(\(([^()]*)\)\)\s*$', 1) AS body FROM clean_cells
+),
+cell_vertices AS (
+    SELECT dggid,
+           CASE WHEN body <> '' THEN list_transform(string_split(body, ','), lambda p: {
+               'x': CAST(string_split(trim(p), ' ')[1] AS DOUBLE),
+               'y': CAST(string_split(trim(p), ' ')[2] AS DOUBLE)}) END AS vertices
+    FROM ring_text
+)"""

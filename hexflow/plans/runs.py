@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from hexflow.functions.kernels import land_cover_kernel, preset_kernel
 from hexflow.operators.neighbours import STATE_COLUMNS
 from hexflow.operators.spatial import cell_vertices
-from hexflow.plans.inputs import CLEAN_CELLS_CTE, CLEAN_EDGES_CTE, Inputs
+from hexflow.plans.inputs import (
+    CELL_VERTICES_CTE,
+    CLEAN_CELLS_CTE,
+    CLEAN_EDGES_CTE,
+    LOCATED_DETECTIONS_CTE,
+    VALID_DETECTIONS_CTE,
+    Inputs,
+)
 from hexflow.plans.spread import RUN_COLUMNS, SpreadResult, make_runs, run_spread
 from hexflow.session import new_work_dir
 from hexflow.sources.text import write_pipe_text
@@ -528,3 +535,130 @@ WHERE w.dggid IS NULL OR c.dggid IS NULL"""
 SNAPSHOT_TEXT_SQL = f"""WITH {CLEAN_CELLS_CTE}, history AS ({WIND_STUDY_SQL})
 SELECT h.run_id, h.step, h.dggid, c.i, c.j, c.wkt, h.state
 FROM history h LEFT JOIN clean_cells c USING (dggid)"""
+
+
+# Reference SQL of the detection-seeded runs.  Detections are placed in cells
+# in SQL (LOCATED_DETECTIONS_CTE); the main run is unrolled into 26 steps.
+
+def _scenario_value(run_id: int, column: str) -> str:
+    return f"(SELECT {column} FROM scenario_runs WHERE run_id = {run_id})"
+
+
+def _terrain_edges_cte(name: str, run_id: int) -> str:
+    return f"""
+{name} AS (
+    SELECT e.cid, e.nb, exp(atan(d.dem - s.dem)) * CASE WHEN s.luse = 17 THEN 0.0 ELSE 1.0 END AS w
+    FROM clean_edges e JOIN clean_cells s ON s.dggid = e.cid JOIN clean_cells d ON d.dggid = e.nb
+    WHERE e.hour = {_scenario_value(run_id, "hour")}
+)"""
+
+
+def _detection_seeds_sql(run_id: int) -> str:
+    return f"""SELECT DISTINCT dggid, 1 AS state, 0.0 AS sumr, 0 AS nburn FROM located
+    WHERE dggid IS NOT NULL
+      AND acq_date BETWEEN {_scenario_value(run_id, "window_start")} AND {_scenario_value(run_id, "window_end")}"""
+
+
+def _chain(prefix: str, seeds_sql: str, steps: int, threshold: str, edges: str) -> list[str]:
+    ctes = [f"\n{prefix}0 AS MATERIALIZED (\n    {seeds_sql}\n)"]
+    for t in range(1, steps + 1):
+        ctes.append(_transition_sql(f"{prefix}{t - 1}", f"{prefix}{t}", threshold, edges=edges, materialized=True))
+    return ctes
+
+
+MAIN_STEPS = 26
+
+_DETECTION_BASE = [CLEAN_CELLS_CTE, CLEAN_EDGES_CTE, VALID_DETECTIONS_CTE, LOCATED_DETECTIONS_CTE]
+
+OBSERVED_CELLS_CTE = f"""
+observed AS (
+    SELECT DISTINCT dggid FROM located
+    WHERE dggid IS NOT NULL AND acq_date BETWEEN {_scenario_value(MAIN_RUN, "window_start")}
+          AND CAST({_scenario_value(MAIN_RUN, "window_end")} + INTERVAL 7 DAY AS DATE)
+)"""
+
+MAIN_RUN_CTES = "WITH " + ",".join(
+    _DETECTION_BASE + [_terrain_edges_cte("main_edges", MAIN_RUN)]
+    + _chain("m", _detection_seeds_sql(MAIN_RUN), MAIN_STEPS, _scenario_value(MAIN_RUN, "threshold"), "main_edges")
+)
+
+_FINAL = f"m{MAIN_STEPS}"
+
+MAIN_RUN_SQL = MAIN_RUN_CTES + f"""
+SELECT m.dggid, m.state, m.sumr, m.nburn, c.wkt, c.dem, c.luse FROM {_FINAL} m LEFT JOIN clean_cells c USING (dggid)"""
+
+ARRIVAL_SQL = MAIN_RUN_CTES + ",\nevery_step AS (\n" + "\nUNION ALL\n".join(
+    f"    SELECT {t} AS t, dggid, state FROM m{t}" for t in range(MAIN_STEPS + 1)
+) + f"""
+)
+SELECT f.dggid, CAST(min(a.t) FILTER (WHERE a.state > 0) AS INTEGER) AS arrival
+FROM {_FINAL} f LEFT JOIN every_step a USING (dggid) GROUP BY f.dggid"""
+
+FIRE_FRONT_SQL = MAIN_RUN_CTES + f""",
+front_links AS (
+    SELECT cid, nb FROM clean_edges
+    WHERE hour = 1 AND cid IN (SELECT dggid FROM clean_cells) AND nb IN (SELECT dggid FROM clean_cells)
+)
+SELECT f.dggid, f.state FROM {_FINAL} f
+WHERE f.state > 0 AND EXISTS (
+    SELECT 1 FROM front_links l
+    WHERE l.cid = f.dggid AND l.nb NOT IN (SELECT dggid FROM {_FINAL} WHERE state > 0)
+)"""
+
+REACHED_BY_LAND_COVER_SQL = MAIN_RUN_CTES + f"""
+SELECT c.luse, count(*) AS n_cells, count(*) FILTER (WHERE m.state > 0) AS n_reached,
+       count(*) FILTER (WHERE m.state = 4) AS n_terminal
+FROM {_FINAL} m LEFT JOIN clean_cells c USING (dggid) GROUP BY c.luse"""
+
+SIMULATED_VS_OBSERVED_SQL = MAIN_RUN_CTES + f""",{OBSERVED_CELLS_CTE},
+counts AS (
+    SELECT (SELECT count(*) FROM {_FINAL} WHERE state > 0 AND dggid IN (SELECT dggid FROM observed)) AS tp,
+           (SELECT count(*) FROM {_FINAL} WHERE state > 0) AS ns,
+           (SELECT count(*) FROM observed) AS n_obs
+)
+SELECT tp AS true_pos, ns - tp AS false_pos, n_obs - tp AS false_neg,
+       CASE WHEN ns + n_obs > 0 THEN 2.0 * tp / (ns + n_obs) END AS f1
+FROM counts"""
+
+STATE_LAYER_SQL = MAIN_RUN_CTES + f""",{CELL_VERTICES_CTE}
+SELECT m.dggid, m.state, c.i, c.j, v.vertices
+FROM {_FINAL} m LEFT JOIN clean_cells c USING (dggid) LEFT JOIN cell_vertices v USING (dggid)"""
+
+# Run 8: terrain at its own hour, 12 transitions, snapshots every 4.
+HISTORY_STEPS, HISTORY_EVERY = 12, 4
+
+HISTORY_CTES = "WITH " + ",".join(
+    _DETECTION_BASE + [_terrain_edges_cte("history_edges", HISTORY_RUN)]
+    + _chain("h", _detection_seeds_sql(HISTORY_RUN), HISTORY_STEPS, _scenario_value(HISTORY_RUN, "threshold"),
+             "history_edges")
+)
+
+HISTORY_SQL = HISTORY_CTES + "\n" + "\nUNION ALL\n".join(
+    f"SELECT {label} AS step, dggid, state, sumr, nburn FROM h{1 if label == 0 else label}"
+    for label in [0] + list(range(HISTORY_EVERY, HISTORY_STEPS, HISTORY_EVERY))
+)
+
+SPREAD_CURVE_SQL = f"""WITH history AS ({HISTORY_SQL})
+SELECT step, state, count(*) AS n_cells FROM history GROUP BY step, state"""
+
+CALIBRATION_SQL = "WITH " + ",".join(
+    _DETECTION_BASE + [_terrain_edges_cte("main_edges", MAIN_RUN)]
+    + [cte for k, thr in enumerate(CALIBRATION_THRESHOLDS)
+       for cte in _chain(f"c{k}_", _detection_seeds_sql(MAIN_RUN), MAIN_STEPS, str(thr), "main_edges")]
+    + [OBSERVED_CELLS_CTE]
+) + """,
+scores AS (
+""" + "\nUNION ALL\n".join(
+    f"""    SELECT CAST({thr} AS DOUBLE) AS threshold,
+           (SELECT count(*) FROM c{k}_{MAIN_STEPS} WHERE state > 0 AND dggid IN (SELECT dggid FROM observed)) AS tp,
+           (SELECT count(*) FROM c{k}_{MAIN_STEPS} WHERE state > 0) AS ns"""
+    for k, thr in enumerate(CALIBRATION_THRESHOLDS)
+) + """
+),
+scored AS (
+    SELECT threshold, coalesce(CASE WHEN ns + (SELECT count(*) FROM observed) > 0
+                               THEN 2.0 * tp / (ns + (SELECT count(*) FROM observed)) END, 0.0) AS f1
+    FROM scores
+)
+SELECT threshold, f1, threshold = (SELECT threshold FROM scored ORDER BY f1 DESC, threshold LIMIT 1) AS best
+FROM scored"""

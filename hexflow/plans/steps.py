@@ -9,7 +9,7 @@ from hexflow.functions.weights import fuel_weight, slope_weight as slope_weight_
 from hexflow.operators import neighbours as nbr
 from hexflow.operators.spatial import cell_vertices as cell_vertices_op
 from hexflow.plans import runs
-from hexflow.plans.inputs import CLEAN_CELLS_CTE, CLEAN_EDGES_CTE, Inputs
+from hexflow.plans.inputs import CLEAN_CELLS_CTE, CLEAN_EDGES_CTE, LOCATED_DETECTIONS_CTE, VALID_DETECTIONS_CTE, Inputs
 from hexflow.sources.detections import DETECTION_KEY
 from hexflow.sources.edges import edges_at_hour as edges_at_hour_op, edges_of_cell as edges_of_cell_op
 
@@ -226,3 +226,14 @@ parsed AS (
     FROM rings
 )
 SELECT dggid, vertices, CAST(len(vertices) AS INTEGER) AS n_vertices FROM parsed"""
+
+LOCATED_DETECTIONS_SQL = f"""WITH {CLEAN_CELLS_CTE}, {VALID_DETECTIONS_CTE}, {LOCATED_DETECTIONS_CTE}
+SELECT latitude, longitude, acq_ts, satellite, dggid FROM located"""
+
+PEAK_DAY_SEEDS_SQL = f"""WITH {CLEAN_CELLS_CTE}, {VALID_DETECTIONS_CTE}, {LOCATED_DETECTIONS_CTE},
+day_counts AS (
+    SELECT dggid, count(*) AS n_points FROM located
+    WHERE acq_date = DATE '{PEAK_DAY}' AND dggid IS NOT NULL GROUP BY dggid
+)
+SELECT c.dggid, CASE WHEN n.n_points > 0 THEN 1 ELSE 0 END AS state, coalesce(n.n_points, 0) AS n_points
+FROM clean_cells c LEFT JOIN day_counts n USING (dggid)"""

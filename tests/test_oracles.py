@@ -31,9 +31,24 @@ CASES = [
     (steps.grow_working_set, steps.GROWN_WORKING_SET_SQL),
     (steps.attach_geometry, steps.STATE_WITH_GEOMETRY_SQL),
     (steps.cell_vertices, steps.CELL_RINGS_SQL),
+    (steps.locate_points_in_cells, steps.LOCATED_DETECTIONS_SQL),
+    (steps.seed_by_points, steps.PEAK_DAY_SEEDS_SQL),
     (runs.propagate, runs.THREE_TRANSITION_TERRAIN_RUN_SQL),
     (runs.wind_sensitivity_runs, runs.WIND_STUDY_SQL),
     (runs.land_cover_runs, runs.LAND_COVER_STUDY_SQL),
+    (runs.main_terrain_run, runs.MAIN_RUN_SQL),
+    (runs.arrival_transition, runs.ARRIVAL_SQL),
+    (runs.fire_front_cells, runs.FIRE_FRONT_SQL),
+    (runs.reached_by_land_cover, runs.REACHED_BY_LAND_COVER_SQL),
+    (runs.simulated_vs_observed, runs.SIMULATED_VS_OBSERVED_SQL),
+    (runs.state_layer, runs.STATE_LAYER_SQL),
+    (runs.propagate_history, runs.HISTORY_SQL),
+    (runs.spread_curve_by_state, runs.SPREAD_CURVE_SQL),
+    (runs.calibrate_threshold, runs.CALIBRATION_SQL),
+    (graph.hop_distance_from_detections, graph.HOPS_FROM_DETECTIONS_SQL),
+    (graph.fire_event_components, graph.FIRE_EVENTS_SQL),
+    (detections.top_detected_cells, detections.TOP_CELLS_SQL),
+    (detections.static_source_cells, detections.STATIC_SOURCES_SQL),
     (runs.rescale_step, runs.RESCALED_HISTORY_SQL),
     (runs.first_seen_layer, runs.FIRST_SEEN_SQL),
     (runs.run_comparison, runs.RUN_COMPARISON_SQL),
