@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexflow.plans.inputs import CLEAN_CELLS_CTE, CLEAN_EDGES_CTE, CLEAN_WIND_CTE, VALID_DETECTIONS_CTE, Inputs
+from hexflow.plans.inputs import (
+    CLEAN_CELLS_CTE,
+    CLEAN_EDGES_CTE,
+    CLEAN_WIND_CTE,
+    LOCATED_DETECTIONS_CTE,
+    VALID_DETECTIONS_CTE,
+    Inputs,
+)
 from hexflow.session import new_work_dir
 from hexflow.sources.cells import CLEAN_CELL_COLUMNS, clean_cells, distinct_rows, write_clean_cells
 from hexflow.sources.detections import DetectionStore
@@ -142,3 +149,17 @@ SELECT r.hour, r.raw_rows, r.raw_rows - d.distinct_rows AS repeated_rows,
        coalesce(c.bad_wind, 0) AS bad_wind, coalesce(c.missing_source, 0) AS missing_source,
        coalesce(c.missing_target, 0) AS missing_target
 FROM raw_counts r JOIN distinct_counts d USING (hour) LEFT JOIN clean_counts c USING (hour)"""
+
+DAILY_PER_CELL_SQL = f"""WITH {CLEAN_CELLS_CTE}, {VALID_DETECTIONS_CTE}, {LOCATED_DETECTIONS_CTE}
+SELECT dggid, acq_date, count(*) AS n_detections, max(frp) AS max_frp FROM located
+WHERE dggid IS NOT NULL GROUP BY dggid, acq_date"""
+
+FIRST_DETECTION_PER_CELL_SQL = f"""WITH {CLEAN_CELLS_CTE}, {VALID_DETECTIONS_CTE}, {LOCATED_DETECTIONS_CTE}
+SELECT dggid, min(acq_ts) AS first_acq_ts, min(first_ingested_at) AS first_seen_at, count(*) AS n_detections
+FROM located WHERE dggid IS NOT NULL AND type = 0 GROUP BY dggid"""
+
+CELLS_TEXT_SQL = f"""WITH {CLEAN_CELLS_CTE}
+SELECT CAST(dggid AS VARCHAR) AS dggid, wkt, CAST(i AS VARCHAR) AS i, CAST(j AS VARCHAR) AS j,
+       coalesce(regexp_replace(CAST(dem AS VARCHAR), '\\.0$', ''), 'NA') AS dem,
+       coalesce(CAST(luse AS VARCHAR), 'NA') AS luse
+FROM clean_cells"""

@@ -559,10 +559,12 @@ def _detection_seeds_sql(run_id: int) -> str:
       AND acq_date BETWEEN {_scenario_value(run_id, "window_start")} AND {_scenario_value(run_id, "window_end")}"""
 
 
-def _chain(prefix: str, seeds_sql: str, steps: int, threshold: str, edges: str) -> list[str]:
+def _chain(prefix: str, seeds_sql: str, steps: int, threshold: str, edges: str,
+           first_edges: str | None = None) -> list[str]:
     ctes = [f"\n{prefix}0 AS MATERIALIZED (\n    {seeds_sql}\n)"]
     for t in range(1, steps + 1):
-        ctes.append(_transition_sql(f"{prefix}{t - 1}", f"{prefix}{t}", threshold, edges=edges, materialized=True))
+        step_edges = first_edges if (t == 1 and first_edges) else edges
+        ctes.append(_transition_sql(f"{prefix}{t - 1}", f"{prefix}{t}", threshold, edges=step_edges, materialized=True))
     return ctes
 
 
@@ -662,3 +664,57 @@ scored AS (
 )
 SELECT threshold, f1, threshold = (SELECT threshold FROM scored ORDER BY f1 DESC, threshold LIMIT 1) AS best
 FROM scored"""
+
+APPEND_SNAPSHOT_SQL = THREE_TRANSITION_CTES + "\n" + "\nUNION ALL\n".join(
+    f"SELECT {t} AS step, dggid, state, sumr, nburn FROM w{t}" for t in range(1, PROPAGATE_STEPS + 1)
+)
+
+# The scenario table's rows (a fixed parameter table): run id, preset, steps
+# and ignition source.  Hours, thresholds, coefficients and windows are read
+# from the table itself.
+BATCH_SCENARIOS = [
+    (1, "terrain", 26, "detections"), (2, "wind", 51, "ids"), (3, "wind", 51, "ids"), (4, "wind", 51, "ids"),
+    (5, "land_cover", 51, "ids"), (6, "land_cover", 71, "ids"), (7, "combined", 30, "ids"),
+    (8, "terrain", 12, "detections"), (9, "terrain", 0, "ids"),
+]
+
+
+def _batch_edges_cte(run_id: int, preset: str) -> list[str]:
+    terrain = "exp(atan(d.dem - s.dem)) * CASE WHEN s.luse = 17 THEN 0.0 ELSE 1.0 END"
+    wind = f"exp({_scenario_value(run_id, 'wind_coef')} * e.wind)"
+    weights = {
+        "terrain": [("", terrain)],
+        "wind": [("", wind)],
+        "combined": [("", f"{terrain} * {wind}")],
+        "land_cover": [("", "CASE WHEN s.luse IN (5, 6) THEN 0.2 ELSE 1.0 END"),
+                       ("_first", "CASE WHEN d.luse IN (5, 6) THEN 0.2 ELSE 1.0 END")],
+    }[preset]
+    return [f"""
+b{run_id}_edges{suffix} AS (
+    SELECT e.cid, e.nb, {w} AS w
+    FROM clean_edges e JOIN clean_cells s ON s.dggid = e.cid JOIN clean_cells d ON d.dggid = e.nb
+    WHERE e.hour = {_scenario_value(run_id, "hour")}
+)""" for suffix, w in weights]
+
+
+def _listed_seeds_sql(run_id: int) -> str:
+    return f"""SELECT DISTINCT dggid, 1 AS state, 0.0 AS sumr, 0 AS nburn FROM run_ignitions
+    WHERE run_id = {run_id} AND dggid IN (SELECT dggid FROM clean_cells)"""
+
+
+def _batch_sql() -> str:
+    """One self-contained query per scenario, unioned, so no single WITH list grows with the batch."""
+    parts = []
+    for run_id, preset, steps, source in BATCH_SCENARIOS:
+        ctes = list(_DETECTION_BASE) + _batch_edges_cte(run_id, preset)
+        seeds = _detection_seeds_sql(run_id) if source == "detections" else _listed_seeds_sql(run_id)
+        first = f"b{run_id}_edges_first" if preset == "land_cover" else None
+        ctes += _chain(f"b{run_id}_w", seeds, steps, _scenario_value(run_id, "threshold"), f"b{run_id}_edges", first)
+        parts.append(
+            "SELECT * FROM (WITH " + ",".join(ctes)
+            + f"\nSELECT {run_id} AS run_id, dggid, state, sumr, nburn FROM b{run_id}_w{steps})"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+SCENARIO_BATCH_SQL = _batch_sql()

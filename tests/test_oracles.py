@@ -37,6 +37,9 @@ CASES = [
     (runs.wind_sensitivity_runs, runs.WIND_STUDY_SQL),
     (runs.land_cover_runs, runs.LAND_COVER_STUDY_SQL),
     (runs.main_terrain_run, runs.MAIN_RUN_SQL),
+    (runs.append_snapshot, runs.APPEND_SNAPSHOT_SQL),
+    (runs.scenario_batch_runs, runs.SCENARIO_BATCH_SQL),
+    (ingest.export_cells_text, ingest.CELLS_TEXT_SQL),
     (runs.arrival_transition, runs.ARRIVAL_SQL),
     (runs.fire_front_cells, runs.FIRE_FRONT_SQL),
     (runs.reached_by_land_cover, runs.REACHED_BY_LAND_COVER_SQL),
