@@ -3,6 +3,11 @@
 Every job starts from the raw tables of one folder and derives the clean
 tables it needs through the same operators, so all jobs agree on what a
 clean cell, edge, wind row or detection is.
+
+Cleaning costs a shuffle of each large table (edges and detections are
+deduplicated, detections are placed in cells).  When many jobs run over the
+same data, ``prepare_inputs`` does that work once and stores the clean
+tables; a job given the folder it wrote reads them instead.
 """
 
 from __future__ import annotations
@@ -13,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexflow.operators.spatial import place_points
+from hexflow.session import path_exists
 from hexflow.sources.cells import clean_cells
 from hexflow.sources.detections import DETECTION_KEY, detection_table, split_detections, summarize_detections
 from hexflow.sources.edges import clean_edges, compact_to_common
@@ -20,25 +26,48 @@ from hexflow.sources.tables import load_table
 from hexflow.sources.wind import clean_wind
 
 
+# File in a folder of stored clean tables that holds the raw folder's path.
+RAW_SOURCE_FILE = "_raw_source"
+
+
 class Inputs:
-    """Raw and clean tables of one data folder."""
+    """Raw and clean tables of one data folder.
+
+    ``data_dir`` is either a folder of raw tables or a folder written by
+    ``prepare_inputs``; in the second case the clean tables are read as
+    stored and the raw tables come from the folder they were cleaned from.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        marker = f"{data_dir.rstrip('/')}/{RAW_SOURCE_FILE}"
+        if path_exists(spark, marker):
+            self.stored_dir = data_dir.rstrip("/")
+            self.raw_dir = spark.read.text(marker).first()[0]
+        else:
+            self.stored_dir = None
+            self.raw_dir = data_dir
 
     def raw(self, name: str) -> DataFrame:
-        return load_table(self.spark, self.data_dir, name)
+        return load_table(self.spark, self.raw_dir, name)
+
+    def _stored(self, name: str, fields) -> DataFrame:
+        """A stored clean table with the names, order and types of ``fields``."""
+        table = self.spark.read.parquet(f"{self.stored_dir}/{name}")
+        return table.select(*[F.col(f.name).cast(f.dataType) for f in fields])
 
     @cached_property
     def cells(self) -> DataFrame:
         """One row per cell id: ``dggid, wkt, i, j, dem, luse``."""
-        return clean_cells(self.raw("grid_cells")).table
+        cleaned = clean_cells(self.raw("grid_cells")).table
+        return self._stored("cells", cleaned.schema.fields) if self.stored_dir else cleaned
 
     @cached_property
     def edges(self) -> DataFrame:
         """One edge per ``(cid, nb, hour)``: ``id, cid, nb, direction, hour, wind``."""
-        return clean_edges(self.raw("cell_edges"))
+        cleaned = clean_edges(self.raw("cell_edges"))
+        return self._stored("edges", cleaned.schema.fields) if self.stored_dir else cleaned
 
     def edges_at(self, hour: int) -> DataFrame:
         return self.edges.where(F.col("hour") == hour)
@@ -64,16 +93,21 @@ class Inputs:
     @cached_property
     def detections(self) -> DataFrame:
         """One row per detection, standard rows superseding near-real-time ones."""
-        return detection_table(self.detection_summaries)
+        cleaned = detection_table(self.detection_summaries)
+        return self._stored("located", cleaned.schema.fields) if self.stored_dir else cleaned
 
     @cached_property
     def located(self) -> DataFrame:
         """Detections with the ``dggid`` of the cell containing them (null if none)."""
+        if self.stored_dir:
+            fields = [*self.detections.schema.fields, self.cells.schema["dggid"]]
+            return self._stored("located", fields)
         return place_points(self.detections, self.cells, DETECTION_KEY)
 
     @cached_property
     def wind(self) -> DataFrame:
-        return clean_wind(self.raw("wind_hourly")).table
+        cleaned = clean_wind(self.raw("wind_hourly")).table
+        return self._stored("wind", cleaned.schema.fields) if self.stored_dir else cleaned
 
     def scenario(self, run_id: int) -> dict:
         """Parameters of one scenario row (the scenario table is a few rows)."""
@@ -102,6 +136,39 @@ class Inputs:
         return located.select("dggid").distinct()
 
 
+def prepare_inputs(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Clean the raw tables of ``data_dir`` once and store them under ``out_dir``.
+
+    Returns ``out_dir``, which every job then accepts in place of the raw
+    folder.  The stored layouts serve the jobs' filters: cells sorted by id,
+    edges in one folder per hour with ``cid`` ranges per file, detections and
+    wind sorted within files by date and cell so that row-group statistics
+    skip what a window does not cover.  The marker naming the raw folder is
+    written last, so a folder without it is never read as complete.
+    """
+    source = Inputs(spark, data_dir)
+    out = out_dir.rstrip("/")
+    (
+        source.cells.repartitionByRange("dggid")
+        .sortWithinPartitions("dggid")
+        .write.mode("overwrite")
+        .parquet(f"{out}/cells")
+    )
+    (
+        source.edges.repartitionByRange("hour", "cid")
+        .sortWithinPartitions("hour", "cid")
+        .write.mode("overwrite")
+        .partitionBy("hour")
+        .parquet(f"{out}/edges")
+    )
+    source.located.sortWithinPartitions("acq_date", "dggid").write.mode("overwrite").parquet(f"{out}/located")
+    source.wind.sortWithinPartitions("hour", "dggid").write.mode("overwrite").parquet(f"{out}/wind")
+    spark.createDataFrame([(source.raw_dir,)], "path string").coalesce(1).write.mode("overwrite").text(
+        f"{out}/{RAW_SOURCE_FILE}"
+    )
+    return out
+
+
 # Reference SQL (DuckDB) of the clean tables, as common table expressions over
 # the raw tables.  Query SQL elsewhere builds on these names.
 
