@@ -144,10 +144,13 @@ def prepare_inputs(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     edges in one folder per hour with ``cid`` ranges per file, detections and
     wind sorted within files by date and cell so that row-group statistics
     skip what a window does not cover.  The marker naming the raw folder is
-    written last, so a folder without it is never read as complete.
+    written last, so a folder without it is never read as complete.  The
+    folder must not exist yet: nothing already stored is overwritten.
     """
-    source = Inputs(spark, data_dir)
     out = out_dir.rstrip("/")
+    if path_exists(spark, out):
+        raise ValueError(f"{out} exists; prepare the inputs into a new folder")
+    source = Inputs(spark, data_dir)
     (
         source.cells.repartitionByRange("dggid")
         .sortWithinPartitions("dggid")

@@ -40,3 +40,9 @@ def test_stored_tables_equal_cleaned(spark, folders):
 def test_jobs_agree_on_stored_inputs(spark, folders, job):
     raw, stored = folders
     assert _rows(job(spark, stored)) == _rows(job(spark, raw))
+
+
+def test_existing_folder_is_refused(spark, folders):
+    raw, stored = folders
+    with pytest.raises(ValueError):
+        prepare_inputs(spark, raw, stored)
