@@ -59,6 +59,28 @@ def late_detection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_month.withColumn("late_share", F.col("n_late") / F.col("n_detections"))
 
 
+def fire_cells_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per acquisition day: cells with vegetation-fire detections, those seen for the first time, running total.
+
+    ``n_cells`` counts the distinct cells detected that day, ``n_new_cells``
+    those whose first vegetation-fire detection falls on that day, and
+    ``n_cells_to_date`` every cell detected on or before it -- the growth
+    of the detected fire footprint.  Repeated detections of a cell collapse
+    in a partial aggregation on ``(dggid, acq_date)`` before any shuffle, so
+    a cell or a day holding most detections is combined map-side; a cell's
+    first day is then a window over its own days.  Only the running total
+    runs in one partition, over one row per calendar day.
+    """
+    fires = _placed(Inputs(spark, data_dir)).where((F.col("type") == 0) & F.col("acq_date").isNotNull())
+    cell_days = fires.select("dggid", "acq_date").distinct()
+    first_day = F.min("acq_date").over(Window.partitionBy("dggid"))
+    per_day = cell_days.withColumn("is_new", F.col("acq_date") == first_day).groupBy("acq_date").agg(
+        F.count(F.lit(1)).alias("n_cells"), F.count(F.when(F.col("is_new"), 1)).alias("n_new_cells")
+    )
+    to_date = Window.orderBy("acq_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_day.withColumn("n_cells_to_date", F.sum("n_new_cells").over(to_date))
+
+
 def approx_distinct_cells_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cells with placed detections per day (HyperLogLog++)."""
     placed = _placed(Inputs(spark, data_dir))
@@ -99,3 +121,13 @@ STATIC_SOURCES_SQL = f"""WITH {CLEAN_CELLS_CTE}, {VALID_DETECTIONS_CTE}, {LOCATE
 SELECT dggid, count(DISTINCT acq_date) AS n_days, count(*) AS n_detections FROM located
 WHERE dggid IS NOT NULL AND type = 2
 GROUP BY dggid HAVING count(DISTINCT acq_date) >= {STATIC_MIN_DAYS}"""
+
+FIRE_CELLS_BY_DAY_SQL = f"""WITH {CLEAN_CELLS_CTE}, {VALID_DETECTIONS_CTE}, {LOCATED_DETECTIONS_CTE},
+fires AS (SELECT DISTINCT dggid, acq_date FROM located WHERE dggid IS NOT NULL AND type = 0 AND acq_date IS NOT NULL),
+daily AS (SELECT acq_date, count(*) AS n_cells FROM fires GROUP BY acq_date),
+first_days AS (SELECT dggid, min(acq_date) AS acq_date FROM fires GROUP BY dggid),
+new AS (SELECT acq_date, count(*) AS n_new_cells FROM first_days GROUP BY acq_date)
+SELECT d.acq_date, d.n_cells, coalesce(n.n_new_cells, 0) AS n_new_cells,
+       CAST(sum(coalesce(n.n_new_cells, 0)) OVER (ORDER BY d.acq_date ROWS UNBOUNDED PRECEDING) AS BIGINT)
+           AS n_cells_to_date
+FROM daily d LEFT JOIN new n USING (acq_date)"""
