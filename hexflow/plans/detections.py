@@ -81,6 +81,31 @@ def fire_cells_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_day.withColumn("n_cells_to_date", F.sum("n_new_cells").over(to_date))
 
 
+def fire_power_by_land_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per land-cover class: vegetation-fire detections, cells detected, total, mean and largest fire power.
+
+    Detections are first aggregated per cell (a partial aggregation, so a
+    cell holding most detections is combined map-side); only those per-cell
+    rows meet the cell table, one row per cell on each side.  Cells without a
+    valid land-cover class form the null group.  ``mean_frp`` is taken over
+    detections with a power value and is null when there are none.
+    """
+    inputs = Inputs(spark, data_dir)
+    fires = _placed(inputs).where(F.col("type") == 0)
+    per_cell = fires.groupBy("dggid").agg(
+        F.count(F.lit(1)).alias("n"), F.count("frp").alias("n_frp"),
+        F.sum("frp").alias("frp_sum"), F.max("frp").alias("frp_max"),
+    )
+    with_luse = per_cell.join(inputs.cells.select("dggid", "luse"), "dggid")
+    return with_luse.groupBy("luse").agg(
+        F.sum("n").alias("n_detections"),
+        F.count(F.lit(1)).alias("n_cells"),
+        F.sum("frp_sum").alias("total_frp"),
+        F.try_divide(F.sum("frp_sum"), F.sum("n_frp")).alias("mean_frp"),
+        F.max("frp_max").alias("max_frp"),
+    )
+
+
 def approx_distinct_cells_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cells with placed detections per day (HyperLogLog++)."""
     placed = _placed(Inputs(spark, data_dir))
@@ -131,3 +156,10 @@ SELECT d.acq_date, d.n_cells, coalesce(n.n_new_cells, 0) AS n_new_cells,
        CAST(sum(coalesce(n.n_new_cells, 0)) OVER (ORDER BY d.acq_date ROWS UNBOUNDED PRECEDING) AS BIGINT)
            AS n_cells_to_date
 FROM daily d LEFT JOIN new n USING (acq_date)"""
+
+FIRE_POWER_BY_LAND_COVER_SQL = f"""WITH {CLEAN_CELLS_CTE}, {VALID_DETECTIONS_CTE}, {LOCATED_DETECTIONS_CTE}
+SELECT c.luse, count(*) AS n_detections, count(DISTINCT l.dggid) AS n_cells, sum(l.frp) AS total_frp,
+       sum(l.frp) / count(l.frp) AS mean_frp, max(l.frp) AS max_frp
+FROM located l JOIN clean_cells c ON l.dggid = c.dggid
+WHERE l.type = 0
+GROUP BY c.luse"""
