@@ -106,6 +106,44 @@ def fire_power_by_land_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def day_runs(cell_days: DataFrame) -> DataFrame:
+    """Per cell, its detection days folded into runs of consecutive days.
+
+    ``cell_days`` holds ``(dggid, acq_date)``; repeated pairs and null dates
+    are dropped first.  Consecutive days of a cell share ``acq_date`` minus
+    its rank among the cell's days (gaps and islands), so each run becomes
+    one group.  The window is partitioned by cell over distinct days, so a
+    cell holding most detections still brings at most one row per calendar
+    day into its task.
+    """
+    days = cell_days.where(F.col("acq_date").isNotNull()).select("dggid", "acq_date").distinct()
+    rank = F.row_number().over(Window.partitionBy("dggid").orderBy("acq_date"))
+    islands = days.withColumn("island", F.date_sub("acq_date", rank))
+    runs = islands.groupBy("dggid", "island").agg(
+        F.min("acq_date").alias("run_start"), F.count(F.lit(1)).alias("run_days")
+    )
+    return runs.groupBy("dggid").agg(
+        F.min("run_start").alias("first_day"),
+        F.max(F.date_add("run_start", (F.col("run_days") - 1).cast("int"))).alias("last_day"),
+        F.sum("run_days").alias("n_days"),
+        F.count(F.lit(1)).alias("n_episodes"),
+        F.max("run_days").alias("longest_run"),
+    )
+
+
+def fire_persistence_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cell with vegetation-fire detections: first and last day, days detected, episodes, longest run.
+
+    An episode is a run of consecutive detection days; ``longest_run`` is the
+    length of the longest one in days.  Cells that burn for a long stretch
+    (persistent fires) stand apart from cells flaring up on scattered days.
+    Detections collapse to distinct ``(dggid, acq_date)`` pairs map-side
+    before the cell shuffle.
+    """
+    fires = _placed(Inputs(spark, data_dir)).where(F.col("type") == 0)
+    return day_runs(fires)
+
+
 def approx_distinct_cells_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cells with placed detections per day (HyperLogLog++)."""
     placed = _placed(Inputs(spark, data_dir))
@@ -163,3 +201,15 @@ SELECT c.luse, count(*) AS n_detections, count(DISTINCT l.dggid) AS n_cells, sum
 FROM located l JOIN clean_cells c ON l.dggid = c.dggid
 WHERE l.type = 0
 GROUP BY c.luse"""
+
+FIRE_PERSISTENCE_BY_CELL_SQL = f"""WITH {CLEAN_CELLS_CTE}, {VALID_DETECTIONS_CTE}, {LOCATED_DETECTIONS_CTE},
+days AS (SELECT DISTINCT dggid, acq_date FROM located WHERE dggid IS NOT NULL AND type = 0 AND acq_date IS NOT NULL),
+islands AS (
+    SELECT dggid, acq_date,
+           acq_date - CAST(row_number() OVER (PARTITION BY dggid ORDER BY acq_date) AS INTEGER) AS island
+    FROM days),
+runs AS (SELECT dggid, island, min(acq_date) AS run_start, max(acq_date) AS run_end, count(*) AS run_days
+         FROM islands GROUP BY dggid, island)
+SELECT dggid, min(run_start) AS first_day, max(run_end) AS last_day, sum(run_days)::BIGINT AS n_days,
+       count(*) AS n_episodes, max(run_days) AS longest_run
+FROM runs GROUP BY dggid"""

@@ -37,3 +37,56 @@ def test_frp_quantiles_are_close_in_rank(spark, data_root):
         for q, column in ((0.5, "p50"), (0.9, "p90")):
             rank = sum(1 for v in frp if v <= got[luse][column])
             assert abs(rank - q * n) <= max(1, 0.01 * n) + 1, (luse, column, rank, q * n)
+
+
+def _runs_by_brute_force(pairs):
+    """Per cell: (first, last, days, episodes, longest run) by walking its sorted distinct days."""
+    days_of = {}
+    for cell, day in pairs:
+        if day is not None:
+            days_of.setdefault(cell, set()).add(day)
+    out = {}
+    for cell, days in days_of.items():
+        ordered = sorted(days)
+        lengths, length = [], 1
+        for prev, cur in zip(ordered, ordered[1:]):
+            if (cur - prev).days == 1:
+                length += 1
+            else:
+                lengths.append(length)
+                length = 1
+        lengths.append(length)
+        out[cell] = (ordered[0], ordered[-1], len(ordered), len(lengths), max(lengths))
+    return out
+
+
+def test_day_runs_on_built_rows(spark):
+    import datetime as dt
+
+    d = dt.date
+    pairs = [
+        (1, d(2024, 1, 31)), (1, d(2024, 2, 1)), (1, d(2024, 2, 1)), (1, d(2024, 2, 2)),  # repeated day, month end
+        (1, d(2024, 2, 4)), (1, None),
+        (2, d(2024, 3, 1)),  # one day only
+        (3, None),  # no dated detection at all
+        (4, d(2024, 2, 28)), (4, d(2024, 2, 29)), (4, d(2024, 3, 1)), (4, d(2024, 3, 3)), (4, d(2024, 3, 4)),
+    ]
+    cell_days = spark.createDataFrame(pairs, "dggid long, acq_date date")
+    got = {
+        r["dggid"]: (r["first_day"], r["last_day"], r["n_days"], r["n_episodes"], r["longest_run"])
+        for r in detections.day_runs(cell_days).collect()
+    }
+    assert got == _runs_by_brute_force(pairs)
+    assert got[1] == (d(2024, 1, 31), d(2024, 2, 4), 4, 2, 3)
+    assert got[4][3:] == (2, 3)
+
+
+def test_fire_persistence_matches_brute_force(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    fires = Inputs(spark, data_dir).located.where(F.col("dggid").isNotNull() & (F.col("type") == 0))
+    pairs = [(r["dggid"], r["acq_date"]) for r in fires.select("dggid", "acq_date").collect()]
+    got = {
+        r["dggid"]: (r["first_day"], r["last_day"], r["n_days"], r["n_episodes"], r["longest_run"])
+        for r in detections.fire_persistence_by_cell(spark, data_dir).collect()
+    }
+    assert got == _runs_by_brute_force(pairs)
