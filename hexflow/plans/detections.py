@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hexflow.plans.inputs import CLEAN_CELLS_CTE, LOCATED_DETECTIONS_CTE, VALID_DETECTIONS_CTE, Inputs
+from hexflow.sources.detections import DETECTION_KEY, STANDARD_VERSION, split_detections
 
 # Size of the hot-spot list.
 TOP_CELLS = 20
@@ -144,6 +145,56 @@ def fire_persistence_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_runs(fires)
 
 
+def detection_revisions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per acquisition month: how the standard product revised near-real-time detections.
+
+    Every valid delivered row counts, not only the winning one: a detection
+    is ``revised`` when it arrived both as a near-real-time row and as a
+    standard row, ``nrt_only`` when the standard product has not (yet)
+    delivered it, ``standard_only`` when it never came near real time.
+    ``confirmed_share`` is the share of near-real-time detections that a
+    standard row later confirmed.  The changes are means over revised
+    detections of the standard value minus the near-real-time value, each
+    side averaged over its copies (repeated downloads carry equal values);
+    a detection without the value on either side does not count.
+
+    One partial aggregation per detection key combines the repeated copies
+    map-side; the second aggregation meets one row per detection and emits
+    one row per month.
+    """
+    rows = split_detections(Inputs(spark, data_dir).raw("fire_detections")).valid
+    standard = F.coalesce(F.col("version") == F.lit(STANDARD_VERSION), F.lit(False))
+
+    def side(is_standard: bool, name: str) -> Column:
+        picked = standard if is_standard else ~standard
+        return F.avg(F.when(picked, F.col(name)))
+
+    per_detection = rows.groupBy(*DETECTION_KEY).agg(
+        F.min("acq_date").alias("acq_date"),
+        F.max(~standard).alias("has_nrt"),
+        F.max(standard).alias("has_standard"),
+        side(False, "frp").alias("nrt_frp"),
+        side(True, "frp").alias("standard_frp"),
+        side(False, "confidence").alias("nrt_confidence"),
+        side(True, "confidence").alias("standard_confidence"),
+    )
+    revised = F.col("has_nrt") & F.col("has_standard")
+    per_month = per_detection.groupBy(F.trunc("acq_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_detections"),
+        F.count(F.when(revised, 1)).alias("n_revised"),
+        F.count(F.when(F.col("has_nrt") & ~F.col("has_standard"), 1)).alias("n_nrt_only"),
+        F.count(F.when(~F.col("has_nrt") & F.col("has_standard"), 1)).alias("n_standard_only"),
+        F.avg(F.when(revised, F.col("standard_frp") - F.col("nrt_frp"))).alias("mean_frp_change"),
+        F.avg(F.when(revised, F.col("standard_confidence") - F.col("nrt_confidence"))).alias(
+            "mean_confidence_change"
+        ),
+    )
+    return per_month.withColumn(
+        "confirmed_share",
+        F.try_divide(F.col("n_revised"), F.col("n_revised") + F.col("n_nrt_only")),
+    )
+
+
 def approx_distinct_cells_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cells with placed detections per day (HyperLogLog++)."""
     placed = _placed(Inputs(spark, data_dir))
@@ -213,3 +264,27 @@ runs AS (SELECT dggid, island, min(acq_date) AS run_start, max(acq_date) AS run_
 SELECT dggid, min(run_start) AS first_day, max(run_end) AS last_day, sum(run_days)::BIGINT AS n_days,
        count(*) AS n_episodes, max(run_days) AS longest_run
 FROM runs GROUP BY dggid"""
+
+# Valid delivered rows, not only the winners: each detection's near-real-time
+# and standard sides averaged over their copies, then counted per month.
+DETECTION_REVISIONS_SQL = f"""WITH {VALID_DETECTIONS_CTE},
+per_detection AS (
+    SELECT min(acq_date) AS acq_date,
+           bool_or(version IS DISTINCT FROM '6.1') AS has_nrt,
+           bool_or(version IS NOT DISTINCT FROM '6.1') AS has_standard,
+           avg(frp) FILTER (WHERE version IS DISTINCT FROM '6.1') AS nrt_frp,
+           avg(frp) FILTER (WHERE version IS NOT DISTINCT FROM '6.1') AS standard_frp,
+           avg(confidence) FILTER (WHERE version IS DISTINCT FROM '6.1') AS nrt_confidence,
+           avg(confidence) FILTER (WHERE version IS NOT DISTINCT FROM '6.1') AS standard_confidence
+    FROM valid_detections GROUP BY latitude, longitude, acq_ts, satellite
+)
+SELECT date_trunc('month', acq_date)::DATE AS month, count(*) AS n_detections,
+       count(*) FILTER (WHERE has_nrt AND has_standard) AS n_revised,
+       count(*) FILTER (WHERE has_nrt AND NOT has_standard) AS n_nrt_only,
+       count(*) FILTER (WHERE NOT has_nrt AND has_standard) AS n_standard_only,
+       avg(standard_frp - nrt_frp) FILTER (WHERE has_nrt AND has_standard) AS mean_frp_change,
+       avg(standard_confidence - nrt_confidence) FILTER (WHERE has_nrt AND has_standard) AS mean_confidence_change,
+       CASE WHEN count(*) FILTER (WHERE has_nrt) = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE has_nrt AND has_standard) / count(*) FILTER (WHERE has_nrt) END
+           AS confirmed_share
+FROM per_detection GROUP BY 1"""

@@ -90,3 +90,45 @@ def test_fire_persistence_matches_brute_force(spark, data_root):
         for r in detections.fire_persistence_by_cell(spark, data_dir).collect()
     }
     assert got == _runs_by_brute_force(pairs)
+
+
+def test_detection_revisions_on_built_rows(spark, tmp_path):
+    # Made-up detections: copies under two files, a null version, a time
+    # without its leading zero, missing values on either side, an invalid row.
+    rows = [
+        # key A, January: two equal near-real-time copies, then the standard row
+        (10.0, 20.0, "2019-01-05", "0905", "Aqua", 50, "6.1NRT", 10.0, "a.csv"),
+        (10.0, 20.0, "2019-01-05", "905", "Aqua", 50, "6.1NRT", 10.0, "b.csv"),
+        (10.0, 20.0, "2019-01-05", "0905", "Aqua", 60, "6.1", 12.0, "c.csv"),
+        # key B, January: near real time only, power unknown
+        (11.0, 21.0, "2019-01-06", "1200", "Terra", 40, "6.1NRT", None, "a.csv"),
+        # key C, January: standard only
+        (12.0, 22.0, "2019-01-07", "1300", "Terra", 70, "6.1", 3.0, "c.csv"),
+        # key D, January: revised, but each side lacks one value
+        (13.0, 23.0, "2019-01-08", "0100", "Aqua", None, "6.1NRT", 5.0, "a.csv"),
+        (13.0, 23.0, "2019-01-08", "0100", "Aqua", 70, "6.1", None, "c.csv"),
+        # key E, February: null version counts as near real time, then revised
+        (14.0, 24.0, "2019-02-01", "0000", "Aqua", 30, None, 1.0, "a.csv"),
+        (14.0, 24.0, "2019-02-01", "0000", "Aqua", 20, "6.1", 4.0, "c.csv"),
+        # invalid latitude: quarantined, never counted
+        (91.0, 24.0, "2019-02-01", "0000", "Aqua", 30, "6.1NRT", 1.0, "a.csv"),
+    ]
+    schema = (
+        "latitude double, longitude double, acq_date string, acq_time string, satellite string, "
+        "confidence int, version string, frp double, source_file string"
+    )
+    raw = spark.createDataFrame(rows, schema).withColumn("acq_date", F.to_date("acq_date"))
+    raw = raw.withColumn("ingested_at", F.to_timestamp(F.lit("2021-01-01 00:00:00")))
+    raw.write.parquet(str(tmp_path / "fire_detections.parquet"))
+
+    got = {str(r["month"]): r.asDict() for r in detections.detection_revisions_by_month(spark, str(tmp_path)).collect()}
+    assert set(got) == {"2019-01-01", "2019-02-01"}
+    jan, feb = got["2019-01-01"], got["2019-02-01"]
+    assert (jan["n_detections"], jan["n_revised"], jan["n_nrt_only"], jan["n_standard_only"]) == (4, 2, 1, 1)
+    assert jan["mean_frp_change"] == pytest.approx(2.0)
+    assert jan["mean_confidence_change"] == pytest.approx(10.0)
+    assert jan["confirmed_share"] == pytest.approx(2 / 3)
+    assert (feb["n_detections"], feb["n_revised"], feb["n_nrt_only"], feb["n_standard_only"]) == (1, 1, 0, 0)
+    assert feb["mean_frp_change"] == pytest.approx(3.0)
+    assert feb["mean_confidence_change"] == pytest.approx(-10.0)
+    assert feb["confirmed_share"] == pytest.approx(1.0)
