@@ -17,6 +17,9 @@ STATIC_MIN_DAYS = 10
 # A detection is late when it first arrived more than this after acquisition.
 LATE_AFTER_MICROS = 24 * 3600 * 1_000_000
 
+# Width of the elevation bands of the terrain report, metres.
+ELEVATION_BAND_M = 250
+
 # Relative standard deviation of the distinct-cell sketch.
 DISTINCT_RSD = 0.01
 
@@ -145,6 +148,30 @@ def fire_persistence_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_runs(fires)
 
 
+def fire_cells_by_elevation_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per 250 m elevation band of the cell table: cells, cells with vegetation fires, their share, detections, power.
+
+    ``band_m`` is the lower edge of the band; cells of unknown elevation
+    form the null band.  Every clean cell counts, burnt or not, so the
+    share compares how often terrain of each height burns -- the observed
+    side of the spread model's uphill weighting.  Detections are first
+    aggregated per cell (map-side), so the join meets one row per cell on
+    each side; detections outside every clean cell do not count.
+    """
+    inputs = Inputs(spark, data_dir)
+    fires = _placed(inputs).where(F.col("type") == 0)
+    per_cell = fires.groupBy("dggid").agg(F.count(F.lit(1)).alias("n"), F.sum("frp").alias("frp_sum"))
+    band = (F.floor(F.col("dem") / ELEVATION_BAND_M) * ELEVATION_BAND_M).alias("band_m")
+    cells = inputs.cells.select("dggid", band)
+    per_band = cells.join(per_cell, "dggid", "left").groupBy("band_m").agg(
+        F.count(F.lit(1)).alias("n_cells"),
+        F.count("n").alias("n_fire_cells"),
+        F.coalesce(F.sum("n"), F.lit(0).cast("long")).alias("n_detections"),
+        F.sum("frp_sum").alias("total_frp"),
+    )
+    return per_band.withColumn("fire_cell_share", F.col("n_fire_cells") / F.col("n_cells"))
+
+
 def detection_revisions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per acquisition month: how the standard product revised near-real-time detections.
 
@@ -288,3 +315,14 @@ SELECT date_trunc('month', acq_date)::DATE AS month, count(*) AS n_detections,
             ELSE count(*) FILTER (WHERE has_nrt AND has_standard) / count(*) FILTER (WHERE has_nrt) END
            AS confirmed_share
 FROM per_detection GROUP BY 1"""
+
+FIRE_CELLS_BY_ELEVATION_BAND_SQL = f"""WITH {CLEAN_CELLS_CTE}, {VALID_DETECTIONS_CTE}, {LOCATED_DETECTIONS_CTE},
+per_cell AS (
+    SELECT dggid, count(*) AS n, sum(frp) AS frp_sum FROM located
+    WHERE dggid IS NOT NULL AND type = 0 GROUP BY dggid
+)
+SELECT CAST(floor(c.dem / {ELEVATION_BAND_M}) * {ELEVATION_BAND_M} AS BIGINT) AS band_m, count(*) AS n_cells,
+       count(p.dggid) AS n_fire_cells, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS n_detections,
+       sum(p.frp_sum) AS total_frp, count(p.dggid) / count(*) AS fire_cell_share
+FROM clean_cells c LEFT JOIN per_cell p USING (dggid)
+GROUP BY 1"""
