@@ -17,6 +17,9 @@ STATIC_MIN_DAYS = 10
 # A detection is late when it first arrived more than this after acquisition.
 LATE_AFTER_MICROS = 24 * 3600 * 1_000_000
 
+# Confidence (0..100) from which a detection counts as high confidence.
+HIGH_CONFIDENCE = 80
+
 # Width of the elevation bands of the terrain report, metres.
 ELEVATION_BAND_M = 250
 
@@ -172,6 +175,28 @@ def fire_cells_by_elevation_band(spark: SparkSession, data_dir: str) -> DataFram
     return per_band.withColumn("fire_cell_share", F.col("n_fire_cells") / F.col("n_cells"))
 
 
+def detections_by_overpass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per satellite and day or night pass: vegetation-fire detections, mean power and confidence.
+
+    The two satellites cross at different local times and night passes see
+    cooler, smaller fires, so counts and fire power differ by overpass; the
+    report shows by how much before detections of all passes are pooled.
+    Means skip unknown values; ``high_confidence_share`` is over detections
+    with a known confidence.  Counts over the clean detection table (standard
+    rows superseding near-real-time ones); one partial aggregation, whose
+    exchange carries a handful of rows.
+    """
+    fires = Inputs(spark, data_dir).detections.where(F.col("type") == 0)
+    return fires.groupBy("satellite", "daynight").agg(
+        F.count(F.lit(1)).alias("n_detections"),
+        F.avg("frp").alias("mean_frp"),
+        F.avg("confidence").alias("mean_confidence"),
+        F.try_divide(
+            F.count(F.when(F.col("confidence") >= HIGH_CONFIDENCE, 1)), F.count("confidence")
+        ).alias("high_confidence_share"),
+    )
+
+
 def detection_revisions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per acquisition month: how the standard product revised near-real-time detections.
 
@@ -326,3 +351,11 @@ SELECT CAST(floor(c.dem / {ELEVATION_BAND_M}) * {ELEVATION_BAND_M} AS BIGINT) AS
        sum(p.frp_sum) AS total_frp, count(p.dggid) / count(*) AS fire_cell_share
 FROM clean_cells c LEFT JOIN per_cell p USING (dggid)
 GROUP BY 1"""
+
+DETECTIONS_BY_OVERPASS_SQL = f"""WITH {VALID_DETECTIONS_CTE}
+SELECT satellite, daynight, count(*) AS n_detections, avg(frp) AS mean_frp, avg(confidence) AS mean_confidence,
+       CASE WHEN count(confidence) = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE confidence >= {HIGH_CONFIDENCE}) / count(confidence) END
+           AS high_confidence_share
+FROM clean_detections WHERE type = 0
+GROUP BY satellite, daynight"""

@@ -57,6 +57,7 @@ CASES = [
     (detections.fire_persistence_by_cell, detections.FIRE_PERSISTENCE_BY_CELL_SQL),
     (detections.detection_revisions_by_month, detections.DETECTION_REVISIONS_SQL),
     (detections.fire_cells_by_elevation_band, detections.FIRE_CELLS_BY_ELEVATION_BAND_SQL),
+    (detections.detections_by_overpass, detections.DETECTIONS_BY_OVERPASS_SQL),
     (runs.rescale_step, runs.RESCALED_HISTORY_SQL),
     (runs.first_seen_layer, runs.FIRST_SEEN_SQL),
     (runs.run_comparison, runs.RUN_COMPARISON_SQL),
