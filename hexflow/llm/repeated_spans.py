@@ -20,7 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexflow.llm.common import NO_ID, covered, read_table, text_bytes, window_hashes, word_hashes
+from hexflow.llm.common import (
+    NO_ID,
+    PACKED,
+    PACKED_COLUMNS,
+    covered,
+    packed_rows,
+    read_table,
+    split_by,
+    text_bytes,
+    unpacked,
+    window_hashes,
+    word_hashes,
+)
 
 WINDOW = 20
 #: Windows that a task holds before it hands them on, and text bytes for each hash range and document group.
@@ -28,22 +40,15 @@ FLUSH = 3_000_000
 RANGE_BYTES = 16_000_000
 GROUP_BYTES = 6_000_000
 
-_PACKED = "bucket long, ids binary, counts binary, hashes binary"
 _REPEATED = "part long, ids binary, hashes binary"
 
 
-def _split_by(keys: np.ndarray):
-    """Slices of equal consecutive values."""
-    cuts = np.flatnonzero(np.diff(keys)) + 1
-    return zip(np.r_[0, cuts], np.r_[cuts, len(keys)], strict=True) if len(keys) else ()
-
-
 def _repeated_rows(ids: np.ndarray, hashes: np.ndarray, parts: int) -> list[tuple]:
     """(document, window) pairs as one row for each group of documents."""
     part = np.mod(ids, parts)
     order = np.argsort(part, kind="stable")
     part, ids, hashes = part[order], ids[order], hashes[order]
-    return [(int(part[a]), ids[a:b].tobytes(), hashes[a:b].tobytes()) for a, b in _split_by(part)]
+    return [(int(part[a]), ids[a:b].tobytes(), hashes[a:b].tobytes()) for a, b in split_by(part)]
 
 
 def _first_of_each(ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,25 +68,14 @@ def _pack_windows(size: int, bits: int, parts: int):
 
     Repeats that the task itself finds travel along, under bucket ``-1 - part``.
     """
-    schema = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary())])
-
     def flush(found: list[tuple[int, np.ndarray]]):
         found.sort(key=lambda x: x[0])
         ids = np.repeat(np.array([i for i, _ in found], np.int64), [len(h) for _, h in found])
         hashes = np.concatenate([h for _, h in found])
         first, later = _first_of_each(ids, hashes)
         rows = [(-1 - part, i, None, h) for part, i, h in _repeated_rows(ids[later], hashes[later], parts)]
-        ids, hashes = ids[first], hashes[first]
-        bucket = (hashes >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.uint32)
-        order = np.argsort(bucket, kind="stable")
-        bucket, ids, hashes = bucket[order], ids[order], hashes[order]
-        for a, b in _split_by(bucket):
-            starts = np.r_[0, np.flatnonzero(np.diff(ids[a:b])) + 1]
-            counts = np.diff(np.r_[starts, b - a]).astype(np.uint32)
-            # The bucket holds the topmost byte of a hash; ids as differences compress well.
-            low = hashes[a:b].view(np.uint8).reshape(-1, 8)[:, :7]
-            rows.append((int(bucket[a]), np.diff(ids[a:b][starts], prepend=0).tobytes(), counts.tobytes(), low.tobytes()))
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
+        rows += packed_rows(ids[first], hashes[first], bits)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), PACKED, strict=True)], schema=PACKED)
 
     def run(batches):
         found, held = [], 0
@@ -107,13 +101,7 @@ def _later_windows(bits: int, parts: int):
         bucket = int(rows["bucket"].iloc[0])
         if bucket < 0:
             return rows.assign(part=-1 - bucket)[["part", "ids", "hashes"]]
-        ids = np.concatenate([np.repeat(np.cumsum(np.frombuffer(i, np.int64)), np.frombuffer(c, np.uint32))
-                              for i, c in zip(rows["ids"], rows["counts"], strict=True)])
-        packed = np.frombuffer(b"".join(rows["hashes"]), np.uint8).reshape(-1, 7)
-        hashes = np.zeros((len(packed), 8), np.uint8)
-        hashes[:, :7] = packed
-        hashes[:, 7] = bucket >> (bits - 8)
-        hashes = hashes.view(np.uint64).ravel()
+        ids, hashes = unpacked(rows, bits)
         order = np.argsort(ids, kind="stable")
         ids, hashes = ids[order], hashes[order]
         _, later = _first_of_each(ids, hashes)
@@ -173,7 +161,7 @@ def remove_repeated_spans(docs: DataFrame, size: int = WINDOW, digest: bool = Fa
     bits = max(8, (total // RANGE_BYTES).bit_length())
     parts = 2 * (total // GROUP_BYTES // 2) + 61
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    repeated = (texts.mapInArrow(_pack_windows(size, bits, parts), _PACKED)
+    repeated = (texts.mapInArrow(_pack_windows(size, bits, parts), PACKED_COLUMNS)
                 .groupBy("bucket").applyInPandas(_later_windows(bits, parts), _REPEATED))
     kept = "kept_sha256 string" if digest else "kept binary"
     part = F.pmod(F.coalesce("doc_id", F.lit(int(NO_ID))), F.lit(parts))
