@@ -3,7 +3,9 @@
 Two sets that are similar enough differ in few n-grams.  The range of n-gram
 hashes is cut into more blocks than that, so similar sets agree in at least one
 whole block.  An index list for each block's content leads from a set straight to
-those it may be similar to; all other blocks and lists are skipped.
+those it may be similar to; all other blocks and lists are skipped.  Small sets,
+whose blocks would hold next to nothing, are listed by their first n-grams instead,
+rare ones before widespread ones.
 
 Long lists are not compared pair by pair.  The sets of a list are compared with
 its first one, and a set that is similar to it takes over its group: it need not
@@ -41,6 +43,8 @@ CLASS_GROWTH = 1.25
 SAMPLE, WIDESPREAD = 5000, 5
 #: Rounds in which each list is compared with one of its sets.
 ROUNDS = 4
+#: Sets in size classes up to this many n-grams are listed by n-grams rather than by blocks.
+SMALL = 64
 FLUSH = 3_000_000
 RANGE_BYTES = 60_000_000
 
@@ -62,12 +66,20 @@ def _class_top(number: int) -> int:
     return int(CLASS_GROWTH**number)
 
 
-def _block_keys(found: np.ndarray, percent: int, widespread: np.ndarray) -> np.ndarray:
-    """A key for the content of each block, for every size class in which the set can have a partner.
+def _content_keys(sums: np.ndarray, found: np.ndarray, blocks: int, salt: int) -> tuple[np.ndarray, np.ndarray]:
+    """A key for the content of each of so many blocks of the hash range, and the blocks' edges in ``found``."""
+    edges = np.searchsorted((found >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32), np.arange(blocks + 1))
+    place = np.arange(blocks, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(salt)
+    return _mixed(sums[edges[1:]] - sums[edges[:-1]] + place), edges
 
-    In a class up to ``top`` n-grams, two similar sets differ in ``apart`` at most.  There are ``spare``
-    blocks more than needed, so blocks of nothing but widespread n-grams can be left out, which would
-    make long lists of dissimilar sets.  A set that has more of them than that keeps them all.
+
+def _list_keys(found: np.ndarray, percent: int, widespread: np.ndarray) -> np.ndarray:
+    """The index lists of a set: similar sets have at least one in common.
+
+    For every size class in which the set can have a partner, ``apart`` is the most that two
+    similar sets of up to ``top`` n-grams differ in.  There are ``spare`` blocks more than needed, so
+    that blocks of nothing but widespread n-grams, which would make long lists of dissimilar sets,
+    can be left out.  A set with more such blocks than that also gets lists of larger blocks.
     """
     n, keys = len(found), []
     number = max(0, int(log(n) / log(CLASS_GROWTH)) - 1)
@@ -77,30 +89,42 @@ def _block_keys(found: np.ndarray, percent: int, widespread: np.ndarray) -> np.n
     mixed = _mixed(found)
     sums = np.r_[np.zeros(1, np.uint64), np.cumsum(mixed)]
     own = np.r_[0, np.cumsum(~common)]
+    listed = False
     # The class above holds the larger partners, whose size is n * 100 / percent at most.
     while number == 0 or _class_top(number - 1) * percent < n * 100:
         top = _class_top(number)
         apart = 2 * top * (100 - percent) // (100 + percent)
-        spare = ceil(0.03 * top) + 1 if apart else 0
-        blocks = apart + 1 + spare
-        edges = np.searchsorted((found >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32), np.arange(blocks + 1))
-        key = _mixed(sums[edges[1:]] - sums[edges[:-1]] + np.arange(blocks, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(number))
-        plain = own[edges[1:]] == own[edges[:-1]]
-        keys.append(key if plain.sum() > spare else key[~plain])
+        if apart and top <= SMALL:
+            if not listed:
+                first = np.r_[mixed[~common], mixed[common]][: n - -(-n * percent // 100) + 1]
+                keys.append(_mixed(first))
+            listed = True
+        elif apart:
+            spare = ceil(0.03 * top) + 1
+            key, edges = _content_keys(sums, found, apart + 1 + spare, 2 * number)
+            plain = own[edges[1:]] == own[edges[:-1]]
+            keys.append(key[~plain])
+            if plain.sum() > spare:
+                keys.append(_content_keys(sums, found, apart + 1, 2 * number + 1)[0])
         number += 1
-    return np.concatenate(keys)
+    return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
-#: What a (key, row) pair means: the row has the key; the row's set equals that of row ``key``; the row's set has ``key`` n-grams.
-MEMBER, SAME, SIZE = 0, 1, 2
+#: What a (key, row) pair means: the row is in list ``key``; its set equals that of row ``key``; its set has
+#: ``key`` n-grams; its set has the hash ``key``.
+MEMBER, SAME, SIZE, NAME = range(4)
 
 
 def _index_sets(size: int, percent: int, bits: int, widespread):
     """Task code: packed block keys of the sets, and what the task itself knows under negative buckets."""
+    def columns(pairs: list) -> tuple:
+        return tuple(np.array(c, np.int64) for c in zip(*pairs, strict=True))
+
     def flush(found: dict, same: list, sizes: list) -> pa.RecordBatch:
         rows = []
-        pairs = {SAME: tuple(np.array(c, np.int64) for c in zip(*same, strict=True)), SIZE: tuple(np.array(c, np.int64) for c in zip(*sizes, strict=True))}
-        if found:
+        names = [(int(np.uint64(name).view(np.int64)), row) for (_, name), (row, _) in found.items()]
+        pairs = {SAME: columns(same), SIZE: columns(sizes), NAME: columns(names)}
+        if any(len(k) for _, k in found.values()):
             ids = np.repeat(np.array([i for i, _ in found.values()], np.int64), [len(k) for _, k in found.values()])
             keys = np.concatenate([k for _, k in found.values()])
             order = np.argsort(keys, kind="stable")
@@ -111,7 +135,7 @@ def _index_sets(size: int, percent: int, bits: int, widespread):
             first = np.sort(order[new])
             rows = packed_rows(ids[first], keys[first], bits)
         salt = sizes[0][1] % 1_000_003
-        rows += [(-1 - kind - 3 * salt, i.tobytes(), None, k.tobytes()) for kind, (k, i) in ((k, p) for k, p in pairs.items() if p)]
+        rows += [(-1 - kind - 4 * salt, i.tobytes(), None, k.tobytes()) for kind, (k, i) in ((k, p) for k, p in pairs.items() if p)]
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), PACKED, strict=True)], schema=PACKED)
 
     def run(batches):
@@ -122,11 +146,11 @@ def _index_sets(size: int, percent: int, bits: int, widespread):
                 sizes.append((len(own), row))
                 if not len(own):
                     continue
-                name = (len(own), int(_mixed(own).sum()))
+                name = (len(own), int(_mixed(own + np.uint64(len(own))).sum()))
                 if name in found:
                     same.append((found[name][0], row))
                 else:
-                    found[name] = (row, _block_keys(own, percent, widespread.value))
+                    found[name] = (row, _list_keys(own, percent, widespread.value))
                     held += len(found[name][1])
                 if held >= FLUSH or len(sizes) >= 200_000:
                     yield flush(found, same, sizes)
@@ -141,7 +165,7 @@ def _shared_keys(bits: int):
     """Group code: the rows of one range of keys that share a key with another row."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         if (bucket := int(rows["bucket"].iloc[0])) < 0:
-            kind = (-1 - bucket) % 3
+            kind = (-1 - bucket) % 4
             keys, ids = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("hashes", "ids"))
         else:
             kind = MEMBER
@@ -176,28 +200,31 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b")
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> list[DataFrame]:
-    """Enough links (a, b) to connect all similar sets that share a key, from (key, row)."""
-    found = []
-    members = stored(members.select("key", "row", F.col("row").alias("label")).distinct(), "list-members")
+def _groups(links: DataFrame) -> DataFrame:
+    """(row, label) of every row in links (a, b): the smallest row that links reach."""
+    nodes = links.select(F.col("a").alias("dggid")).unionByName(links.select(F.col("b").alias("dggid"))).distinct()
+    return connected_components(nodes, links.toDF("cid", "nb")).toDF("row", "label")
+
+
+def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Enough links (a, b) to connect all similar sets that share a list, from (key, row)."""
+    links = None
+    labelled = members.withColumn("label", F.col("row"))
     for _ in range(ROUNDS):
         first = F.min(F.struct("row", "label")).alias("first")
-        lists = stored(members.groupBy("key").agg(first, F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        lists = stored(labelled.groupBy("key").agg(first, F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
                        .select("key", "first"), "open-lists")
         if lists.isEmpty():
-            return found
-        members = stored(members.join(lists, "key"), "list-members")
-        pairs = members.where("label <> first.label").select(F.col("first.row").alias("a"), F.col("row").alias("b")).distinct()
-        links = stored(_similar(pairs, sets, percent), "set-links")
-        found.append(links)
-        labels = members.select("row", "label").distinct()
-        moved = stored(links.join(labels.toDF("a", "to"), "a").join(labels.toDF("b", "label"), "b")
-                       .groupBy("label").agg(F.min("to").alias("to")).where("to < label"), "set-labels")
-        members = stored(members.where("row <> first.row").join(moved, "label", "left")
-                         .select("key", "row", F.coalesce("to", "label").alias("label")), "list-members")
-    rest = members.alias("x").join(members.alias("y"), "key").where("x.row < y.row AND x.label <> y.label")
-    found.append(stored(_similar(rest.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).distinct(), sets, percent), "set-links"))
-    return found
+            break
+        labelled = stored(labelled.join(lists, "key"), "list-members")
+        pairs = labelled.where("label <> first.label").select(F.col("first.row").alias("a"), F.col("row").alias("b")).distinct()
+        found = _similar(pairs, sets, percent)
+        links = stored(found if links is None else links.unionByName(found), "set-links")
+        labelled = stored(labelled.where("row <> first.row").select("key", "row").join(_groups(links), "row", "left")
+                          .select("key", "row", F.coalesce("label", "row").alias("label")), "list-members")
+    rest = labelled.alias("x").join(labelled.alias("y"), "key").where("x.row < y.row AND x.label <> y.label")
+    found = _similar(rest.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).distinct(), sets, percent)
+    return found if links is None else links.unionByName(found)
 
 
 def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -218,7 +245,13 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     widespread = spark.sparkContext.broadcast(_widespread_ngrams(texts, size))
     index = stored(texts.mapInArrow(_index_sets(size, percent, bits, widespread), PACKED_COLUMNS)
                    .groupBy("bucket").applyInPandas(_shared_keys(bits), "kind int, key long, row long"), "set-index")
-    members = index.where(F.col("kind") == MEMBER).select("key", "row")
+    # One row stands for all with the same set; lists without two different sets lead to nothing.
+    names = index.where(F.col("kind") == NAME).select("key", "row")
+    firsts = stored(names.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last"), "equal-sets")
+    equal = stored(names.join(firsts, "key").where("row > first").select("first", "row"), "equal-rows")
+    members = index.where(F.col("kind") == MEMBER).select("key", "row").join(equal, "row", "left_anti").select("key", "row")
+    lists = members.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last").select("key")
+    members = stored(members.join(stored(lists, "index-lists"), "key", "left_semi").select("key", "row").distinct(), "list-members")
 
     def sets_of(batches):
         for batch in batches:
@@ -227,12 +260,8 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
 
     involved = stored(members.select("row").distinct(), "indexed-rows")
     sets = stored(texts.join(involved, "row", "left_semi").mapInArrow(sets_of, "row long, grams array<long>"), "ngram-sets")
-    links = index.where(F.col("kind") == SAME).select(F.col("key").alias("cid"), F.col("row").alias("nb"))
-    for part in _links(members, sets, percent):
-        links = links.unionByName(part.toDF("cid", "nb"))
-    links = stored(links, "text-links")
-    nodes = links.select(F.col("cid").alias("dggid")).unionByName(links.select(F.col("nb").alias("dggid"))).distinct()
-    groups = connected_components(nodes, links).toDF("row", "component")
+    same = index.where(F.col("kind") == SAME).toDF("kind", "a", "b").drop("kind").unionByName(equal.toDF("a", "b"))
+    groups = _groups(stored(_links(members, sets, percent).unionByName(same), "text-links")).toDF("row", "component")
     sizes = index.where(F.col("kind") == SIZE).select("row", F.col("key").alias("n_shingles"))
     rows = stored(ids.join(sizes, "row").join(groups, "row", "left").withColumn("component", F.coalesce("component", "row")), "text-groups")
     smallest = stored(rows.groupBy("component").agg(F.min("doc_id").alias("component_id")), "group-ids")
