@@ -20,7 +20,7 @@ from math import ceil, log
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexflow.llm.common import (
@@ -40,11 +40,11 @@ from hexflow.operators.graph import connected_components
 #: Set sizes are put in classes whose bounds grow by this factor.
 CLASS_GROWTH = 1.25
 #: Texts in which widespread n-grams are looked for, and in how many of them these stand at least.
-SAMPLE, WIDESPREAD = 5000, 5
+SAMPLE, WIDESPREAD = 20_000, 5
 #: Rounds in which each list is compared with one of its sets.
 ROUNDS = 4
 #: Sets in size classes up to this many n-grams are listed by n-grams rather than by blocks.
-SMALL = 64
+SMALL = 300
 FLUSH = 3_000_000
 RANGE_BYTES = 60_000_000
 
@@ -73,15 +73,17 @@ def _content_keys(sums: np.ndarray, found: np.ndarray, blocks: int, salt: int) -
     return _mixed(sums[edges[1:]] - sums[edges[:-1]] + place), edges
 
 
-def _list_keys(found: np.ndarray, percent: int, widespread: np.ndarray) -> np.ndarray:
-    """The index lists of a set: similar sets have at least one in common.
+def _list_keys(found: np.ndarray, percent: int, widespread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index lists of a set, of which similar sets have at least one in common, and its places in them.
+
+    The place is the number of n-grams before the one that the list stands for, 0 in lists of blocks.
 
     For every size class in which the set can have a partner, ``apart`` is the most that two
     similar sets of up to ``top`` n-grams differ in.  There are ``spare`` blocks more than needed, so
     that blocks of nothing but widespread n-grams, which would make long lists of dissimilar sets,
     can be left out.  A set with more such blocks than that also gets lists of larger blocks.
     """
-    n, keys = len(found), []
+    n, keys, places = len(found), [], []
     number = max(0, int(log(n) / log(CLASS_GROWTH)) - 1)
     while _class_top(number) < n:
         number += 1
@@ -96,8 +98,10 @@ def _list_keys(found: np.ndarray, percent: int, widespread: np.ndarray) -> np.nd
         apart = 2 * top * (100 - percent) // (100 + percent)
         if apart and top <= SMALL:
             if not listed:
+                # Smaller classes come first, so these lists do too.
                 first = np.r_[mixed[~common], mixed[common]][: n - -(-n * percent // 100) + 1]
                 keys.append(_mixed(first))
+                places.append(np.arange(len(first)))
             listed = True
         elif apart:
             spare = ceil(0.03 * top) + 1
@@ -107,7 +111,11 @@ def _list_keys(found: np.ndarray, percent: int, widespread: np.ndarray) -> np.nd
             if plain.sum() > spare:
                 keys.append(_content_keys(sums, found, apart + 1, 2 * number + 1)[0])
         number += 1
-    return np.concatenate(keys) if keys else np.empty(0, np.uint64)
+    if not keys:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    keys = np.concatenate(keys)
+    places = np.concatenate([*places, np.zeros(len(keys) - sum(map(len, places)), np.int64)])
+    return keys, places
 
 
 #: What a (key, row) pair means: the row is in list ``key``; its set equals that of row ``key``; its set has
@@ -150,7 +158,7 @@ def _index_sets(size: int, percent: int, bits: int, widespread):
                 if name in found:
                     same.append((found[name][0], row))
                 else:
-                    found[name] = (row, _list_keys(own, percent, widespread.value))
+                    found[name] = (row, _list_keys(own, percent, widespread.value)[0])
                     held += len(found[name][1])
                 if held >= FLUSH or len(sizes) >= 200_000:
                     yield flush(found, same, sizes)
@@ -206,23 +214,30 @@ def _groups(links: DataFrame) -> DataFrame:
     return connected_components(nodes, links.toDF("cid", "nb")).toDF("row", "label")
 
 
+def _may_be_similar(x: str, y: str, percent: int) -> Column:
+    """Whether two members of a list can be similar, if they have no n-gram in common before their places in it."""
+    nx, ny = F.col(f"{x}.n"), F.col(f"{y}.n")
+    common = F.ceil(percent * (nx + ny) / (100 + percent) - 1e-9)
+    return (F.col(f"{x}.place") + common <= nx) & (F.col(f"{y}.place") + common <= ny)
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Enough links (a, b) to connect all similar sets that share a list, from (key, row)."""
+    """Enough links (a, b) to connect all similar sets that share a list, from (key, row, n, place)."""
     links = None
     labelled = members.withColumn("label", F.col("row"))
     for _ in range(ROUNDS):
-        first = F.min(F.struct("row", "label")).alias("first")
+        first = F.min(F.struct("row", "label", "n", "place")).alias("first")
         lists = stored(labelled.groupBy("key").agg(first, F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
                        .select("key", "first"), "open-lists")
         if lists.isEmpty():
             break
         labelled = stored(labelled.join(lists, "key"), "list-members")
-        pairs = labelled.where("label <> first.label").select(F.col("first.row").alias("a"), F.col("row").alias("b")).distinct()
+        pairs = labelled.alias("x").where("label <> first.label").where(_may_be_similar("x", "first", percent)).select(F.col("first.row").alias("a"), F.col("row").alias("b")).distinct()
         found = _similar(pairs, sets, percent)
         links = stored(found if links is None else links.unionByName(found), "set-links")
-        labelled = stored(labelled.where("row <> first.row").select("key", "row").join(_groups(links), "row", "left")
-                          .select("key", "row", F.coalesce("label", "row").alias("label")), "list-members")
-    rest = labelled.alias("x").join(labelled.alias("y"), "key").where("x.row < y.row AND x.label <> y.label")
+        labelled = stored(labelled.where("row <> first.row").drop("label", "first").join(_groups(links), "row", "left")
+                          .select("key", "row", "n", "place", F.coalesce("label", "row").alias("label")), "list-members")
+    rest = labelled.alias("x").join(labelled.alias("y"), "key").where("x.row < y.row AND x.label <> y.label").where(_may_be_similar("x", "y", percent))
     found = _similar(rest.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).distinct(), sets, percent)
     return found if links is None else links.unionByName(found)
 
@@ -251,15 +266,20 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     equal = stored(names.join(firsts, "key").where("row > first").select("first", "row"), "equal-rows")
     members = index.where(F.col("kind") == MEMBER).select("key", "row").join(equal, "row", "left_anti").select("key", "row")
     lists = members.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last").select("key")
-    members = stored(members.join(stored(lists, "index-lists"), "key", "left_semi").select("key", "row").distinct(), "list-members")
+    lists = stored(lists, "index-lists")
+    members = members.join(lists, "key", "left_semi")
 
     def sets_of(batches):
         for batch in batches:
-            sets = [ngram_set(t.as_py() or b"", size).view(np.int64) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sets, pa.list_(pa.int64()))], ["row", "grams"])
+            sets = [ngram_set(t.as_py() or b"", size) for t in batch.column("text")]
+            lists = [_list_keys(s, percent, widespread.value) for s in sets]
+            columns = [[s.view(np.int64) for s in sets], [k.view(np.int64) for k, _ in lists], [at for _, at in lists]]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *[pa.array(c, pa.list_(pa.int64())) for c in columns]], ["row", "grams", "keys", "places"])
 
     involved = stored(members.select("row").distinct(), "indexed-rows")
-    sets = stored(texts.join(involved, "row", "left_semi").mapInArrow(sets_of, "row long, grams array<long>"), "ngram-sets")
+    sets = stored(texts.join(involved, "row", "left_semi").mapInArrow(sets_of, "row long, grams array<long>, keys array<long>, places array<long>"), "ngram-sets")
+    members = stored(sets.select("row", F.size("grams").alias("n"), F.inline(F.arrays_zip("keys", "places"))).toDF("row", "n", "key", "place")
+                     .join(lists, "key", "left_semi"), "list-members")
     same = index.where(F.col("kind") == SAME).toDF("kind", "a", "b").drop("kind").unionByName(equal.toDF("a", "b"))
     groups = _groups(stored(_links(members, sets, percent).unionByName(same), "text-links")).toDF("row", "component")
     sizes = index.where(F.col("kind") == SIZE).select("row", F.col("key").alias("n_shingles"))
