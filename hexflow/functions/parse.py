@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A plain decimal number: optional sign, digits, optionally a point and digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# \z is the very end; $ would also match before a final newline.
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Acquisition time as delivered: one to four digits, HHMM once left-padded.
-ACQ_TIME_DIGITS = r"^[0-9]{1,4}$"
+ACQ_TIME_DIGITS = r"^[0-9]{1,4}\z"
 
 # Outer ring of a single-ring polygon: POLYGON ((x y, x y, ...)).
 SINGLE_RING_POLYGON = r"^\s*POLYGON\s*\(\(([^()]*)\)\)\s*$"

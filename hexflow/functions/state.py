@@ -24,14 +24,15 @@ def is_burning(state: Column) -> Column:
 def advance_state(state: Column, nburn: Column, sumr: Column, threshold: Column | float) -> Column:
     """Next state: 0 ignites when ``nburn > 0`` and exposure reaches the threshold.
 
-    States 1 to 3 age by one and 4 stays.  ``sumr`` equal to the threshold
+    States 1 to 3 age by one; 4 and any code above it stay.  ``sumr`` equal to the threshold
     ignites.
     """
     thr = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
     ignites = (nburn > 0) & (F.round(sumr, THRESHOLD_DECIMALS) >= thr)
     return (
         F.when(state == 0, F.when(ignites, F.lit(1)).otherwise(F.lit(0)))
-        .otherwise(F.least(state + 1, F.lit(TERMINAL_STATE)))
+        .when(state < TERMINAL_STATE, state + 1)
+        .otherwise(state)
         .cast("int")
     )
 

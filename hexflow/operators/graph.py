@@ -25,7 +25,9 @@ def hop_distances(sources: DataFrame, edges: DataFrame, max_hops: int | None = N
     """
     spark: SparkSession = sources.sparkSession
     work = work_dir or new_work_dir(spark, "hops")
-    links = edges.select("cid", "nb")
+    # Stored once: every layer would otherwise derive the edge table again.
+    edges.select("cid", "nb").write.parquet(f"{work}-links")
+    links = spark.read.parquet(f"{work}-links")
     frontier = sources.select("dggid").distinct()
     frontier.write.mode("overwrite").parquet(f"{work}/hops=0")
     k = 0
@@ -73,6 +75,12 @@ def _symmetric(pairs: DataFrame) -> DataFrame:
     return both.where(F.col("u") != F.col("v")).distinct()
 
 
+def _fingerprint(links: DataFrame) -> tuple:
+    """Number of links and sums of their hashes, whatever their order."""
+    parts = [F.sum(F.xxhash64(F.lit(seed), "u", "v").cast("decimal(38,0)")) for seed in (1, 2)]
+    return tuple(links.agg(F.count(F.lit(1)), *parts).first())
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str | None = None) -> DataFrame:
     """``(dggid, component)``: each node labelled by the smallest id of its component.
 
@@ -99,7 +107,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str | Non
         nxt.write.mode("overwrite").parquet(f"{work}/round={r + 1}")
         r += 1
         after = spark.read.parquet(f"{work}/round={r}")
-        if after.exceptAll(links).isEmpty() and links.exceptAll(after).isEmpty():
+        if _fingerprint(after) == _fingerprint(links):
             break
     links = spark.read.parquet(f"{work}/round={r}")
     roots = links.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))

@@ -27,7 +27,7 @@ def hop_distance_from_detections(spark: SparkSession, data_dir: str) -> DataFram
     """Hops from every reachable cell to the nearest cell burning on the peak day."""
     inputs = Inputs(spark, data_dir)
     day = F.lit(PEAK_DAY).cast("date")
-    sources = inputs.located.where((F.col("acq_date") == day) & F.col("dggid").isNotNull()).select("dggid").distinct()
+    sources = inputs.detection_cells(day, day)
     sources = sources.join(inputs.cells.select("dggid"), "dggid", "left_semi")
     return hop_distances(sources, inputs.cell_edges_at(1))
 

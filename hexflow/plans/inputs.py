@@ -104,6 +104,19 @@ class Inputs:
             return self._stored("located", fields)
         return place_points(self.detections, self.cells, DETECTION_KEY)
 
+    def located_between(self, start, end) -> DataFrame:
+        """``located`` for acquisition dates in ``[start, end]`` only.
+
+        The date is part of a detection's identity, so the filter goes before
+        everything else and down to the scan.
+        """
+        window = F.col("acq_date").between(F.lit(start), F.lit(end))
+        if self.stored_dir:
+            return self.located.where(window)
+        raw = self.raw("fire_detections").where(window)
+        detections = detection_table(summarize_detections(split_detections(raw).valid))
+        return place_points(detections, self.cells, DETECTION_KEY)
+
     @cached_property
     def wind(self) -> DataFrame:
         cleaned = clean_wind(self.raw("wind_hourly")).table
@@ -130,7 +143,7 @@ class Inputs:
 
     def detection_cells(self, start, end, types: list[int] | None = None) -> DataFrame:
         """Distinct cells holding a detection with ``acq_date`` in ``[start, end]``."""
-        located = self.located.where(F.col("acq_date").between(F.lit(start), F.lit(end)) & F.col("dggid").isNotNull())
+        located = self.located_between(start, end).where(F.col("dggid").isNotNull())
         if types is not None:
             located = located.where(F.col("type").isin(types))
         return located.select("dggid").distinct()

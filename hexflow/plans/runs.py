@@ -65,7 +65,8 @@ def _detection_seeds(inputs: Inputs, runs: DataFrame) -> DataFrame:
     days = runs.where(F.col("ignition_source") == "detections").select(
         "run_id", F.explode(F.sequence("window_start", "window_end")).alias("acq_date")
     )
-    located = inputs.located.where(F.col("dggid").isNotNull()).select("dggid", "acq_date")
+    first, last = days.agg(F.min("acq_date"), F.max("acq_date")).first()
+    located = inputs.located_between(first, last).where(F.col("dggid").isNotNull()).select("dggid", "acq_date")
     return located.join(F.broadcast(days), "acq_date").select("run_id", "dggid").distinct()
 
 
@@ -74,7 +75,10 @@ def scenario_seeds(inputs: Inputs, runs: DataFrame) -> DataFrame:
     listed = inputs.ignitions().join(
         F.broadcast(runs.where(F.col("ignition_source") == "ids").select("run_id")), "run_id", "left_semi"
     )
-    return listed.select("run_id", "dggid").unionByName(_detection_seeds(inputs, runs))
+    listed = listed.select("run_id", "dggid")
+    if runs.where(F.col("ignition_source") == "detections").isEmpty():
+        return listed  # no need to place any detection
+    return listed.unionByName(_detection_seeds(inputs, runs))
 
 
 def run_scenarios(spark: SparkSession, inputs: Inputs, runs: DataFrame, edges: DataFrame, *, kernel=None,
@@ -128,7 +132,12 @@ def resume_main_run(spark: SparkSession, data_dir: str, work_dir: str) -> DataFr
 
 
 def validate_keys(inputs: Inputs) -> None:
-    """Fail before iterating if cell ids or edge keys repeat in the clean tables."""
+    """Fail before iterating if cell ids or edge keys repeat in stored clean tables.
+
+    Tables cleaned on the way can't repeat them: cleaning groups by these keys.
+    """
+    if not inputs.stored_dir:
+        return
     dup_cells = inputs.cells.groupBy("dggid").count().where(F.col("count") > 1).limit(1).count()
     dup_edges = inputs.edges.groupBy("cid", "nb", "hour").count().where(F.col("count") > 1).limit(1).count()
     if dup_cells or dup_edges:
@@ -168,16 +177,17 @@ def _test_edges(inputs: Inputs) -> DataFrame:
     return override_by_direction(inputs.test_edges.where(F.col("hour") == 1))
 
 
-def wind_study(spark: SparkSession, inputs: Inputs) -> SpreadResult:
-    return run_scenarios(spark, inputs, inputs.scenarios(WIND_RUNS), _test_edges(inputs))
+def wind_study(spark: SparkSession, inputs: Inputs, run_ids: list[int] = WIND_RUNS) -> SpreadResult:
+    return run_scenarios(spark, inputs, inputs.scenarios(run_ids), _test_edges(inputs))
 
 
 def wind_sensitivity_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three wind runs over the test edges with snapshots, written by run and label."""
     result = wind_study(spark, Inputs(spark, data_dir))
     path = f"{result.work_dir}/output/history"
-    result.history().write.mode("overwrite").partitionBy("run_id", "step").parquet(path)
-    return spark.read.parquet(path).select("run_id", F.col("step").cast("int"), *STATE_COLUMNS)
+    history = result.history()
+    history.write.mode("overwrite").partitionBy("run_id", "step").parquet(path)
+    return spark.read.schema(history.schema).parquet(path).select("run_id", F.col("step").cast("int"), *STATE_COLUMNS)
 
 
 def land_cover_study(spark: SparkSession, inputs: Inputs) -> SpreadResult:
@@ -197,8 +207,9 @@ def scenario_batch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     result = run_scenarios(spark, inputs, runs, inputs.edges,
                            kernel=lambda first: preset_kernel(F.col("preset"), F.col("wind_coef"), first))
     path = f"{result.work_dir}/output/final"
-    result.final().write.mode("overwrite").partitionBy("run_id").parquet(path)
-    return spark.read.parquet(path).select("run_id", *STATE_COLUMNS)
+    final = result.final()
+    final.write.mode("overwrite").partitionBy("run_id").parquet(path)
+    return spark.read.schema(final.schema).parquet(path).select("run_id", *STATE_COLUMNS)
 
 
 def rescale_step(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +221,7 @@ def rescale_step(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_seen_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell of wind run 2: first label present, first label reached, polygon."""
     inputs = Inputs(spark, data_dir)
-    history = wind_study(spark, inputs).history().where(F.col("run_id") == 2)
+    history = wind_study(spark, inputs, [2]).history()
     firsts = history.groupBy("dggid").agg(
         F.min("step").alias("first_label"),
         F.min(F.when(F.col("state") > 0, F.col("step"))).alias("reached_label"),
@@ -431,7 +442,7 @@ def _transition_sql(prev: str, cur: str, threshold, edges: str = "spread_edges",
 {cur} AS {m}(
     SELECT dggid,
            CASE WHEN state = 0 THEN CASE WHEN nburn > 0 AND round(sumr, 9) >= {threshold} THEN 1 ELSE 0 END
-                ELSE least(state + 1, 4) END AS state,
+                WHEN state < 4 THEN state + 1 ELSE state END AS state,
            sumr, nburn
     FROM {cur}_sum
 )"""

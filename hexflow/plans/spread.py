@@ -81,8 +81,9 @@ class SpreadResult:
 
     def final(self) -> DataFrame:
         """``(run_id, dggid, state, sumr, nburn)`` after each run's last transition."""
-        ends = F.broadcast(self.runs().select("run_id", F.col("steps").alias("t")))
-        return self._states().join(ends, ["run_id", "t"]).select("run_id", "dggid", "state", "sumr", "nburn")
+        runs = self.runs().select("run_id", F.col("steps").alias("t"))
+        ends = sorted({r.t for r in runs.collect()})
+        return self._states().where(F.col("t").isin(ends)).join(F.broadcast(runs), ["run_id", "t"]).select("run_id", "dggid", "state", "sumr", "nburn")
 
     def history(self) -> DataFrame:
         """Snapshots ``(run_id, step, dggid, state, sumr, nburn)``.
@@ -91,7 +92,11 @@ class SpreadResult:
         each positive multiple of the run's ``snapshot_every`` up to
         ``steps - 1``, holds it after ``k`` transitions.
         """
-        runs = F.broadcast(self.runs().select("run_id", "steps", "snapshot_every"))
+        params = self.runs().select("run_id", "steps", "snapshot_every")
+        # Only the folders of these transitions are read.
+        wanted = {1} | {k for r in params.collect() if r.snapshot_every and r.snapshot_every > 0
+                        for k in range(r.snapshot_every, r.steps, r.snapshot_every)}
+        runs = F.broadcast(params)
         t, every = F.col("t"), F.col("snapshot_every")
         periodic = every.isNotNull() & (every > 0) & (t > 0) & (t % every == 0) & (t <= F.col("steps") - 1)
         labels = F.filter(
@@ -99,7 +104,7 @@ class SpreadResult:
         )
         return (
             self._states()
-            .where(t >= 1)
+            .where(t.isin(sorted(wanted)))
             .join(runs, "run_id")
             .select("run_id", F.explode(labels).alias("step"), "dggid", "state", "sumr", "nburn")
         )
@@ -144,17 +149,21 @@ def run_spread(
     threshold = per_run({rid: float(p["threshold"]) for rid, p in params.items()})
 
     edges_path = f"{work}/edges"
+    used = edges.where(F.col("hour").isin(sorted({p["hour"] for p in params.values()})))
+    weighted = edge_attributes(cells, used, ("cid", "nb", "hour", "wind"))
     if not path_exists(spark, f"{edges_path}/_SUCCESS"):
-        used = edges.where(F.col("hour").isin(sorted({p["hour"] for p in params.values()})))
+        # Static overwrite leaves the _SUCCESS file that a resumed run looks for.
         (
-            edge_attributes(cells, used, ("cid", "nb", "hour", "wind"))
+            weighted
             .repartitionByRange("hour", "cid")
             .sortWithinPartitions("hour", "cid")
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
             .partitionBy("hour")
             .parquet(edges_path)
         )
-    spread_edges = spark.read.parquet(edges_path)
+    # With its schema given, a table without any edge reads as empty.
+    spread_edges = spark.read.schema(weighted.schema).parquet(edges_path)
 
     state_root = result.state_root
     done = completed_transitions(spark, state_root)

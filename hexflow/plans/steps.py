@@ -65,8 +65,8 @@ def seed_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_by_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells holding a detection of the peak day are reached; with point counts."""
     inputs = Inputs(spark, data_dir)
-    day = inputs.located.where(F.col("acq_date") == F.lit(PEAK_DAY).cast("date"))
-    return nbr.seed_by_points(inputs.cells, day)
+    day = F.lit(PEAK_DAY).cast("date")
+    return nbr.seed_by_points(inputs.cells, inputs.located_between(day, day))
 
 
 def neighbours_of(spark: SparkSession, data_dir: str) -> DataFrame:

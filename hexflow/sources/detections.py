@@ -41,6 +41,13 @@ DETECTION_COLUMNS = [
 # and the earliest arrival over every valid row of the detection.
 SUMMARY_COLUMNS = DETECTION_COLUMNS + ["source_file", "first_ingested_at", "n_rows"]
 
+# Schema of the stored log; files are read with it, so a log without any valid row reads as empty.
+LOG_SCHEMA = (
+    "latitude DOUBLE, longitude DOUBLE, acq_ts TIMESTAMP, satellite STRING, acq_date DATE, brightness DOUBLE, "
+    "confidence INT, frp DOUBLE, version STRING, daynight STRING, type INT, ingested_at TIMESTAMP, "
+    "source_file STRING, first_ingested_at TIMESTAMP, n_rows BIGINT"
+)
+
 STANDARD_VERSION = "6.1"
 
 
@@ -133,7 +140,7 @@ class DetectionStore:
     batch's folder, so replaying a batch after a failure adds nothing twice.
     ``summaries`` merges every batch on read; because the merge is
     order-free, the table does not depend on batch boundaries or arrival
-    order.  ``compact`` folds the log into a single base snapshot.
+    order.
     """
 
     def __init__(self, spark: SparkSession, path: str, cells: DataFrame | None = None):
@@ -175,7 +182,9 @@ class DetectionStore:
 
         if not path_exists(self.spark, self.log_path):
             raise FileNotFoundError(f"no detections stored under {self.path}")
-        return self.spark.read.option("basePath", self.log_path).parquet(self.log_path)
+        placed = ", dggid BIGINT" if self.cells is not None else ""
+        schema = f"{LOG_SCHEMA}{placed}, batch_id BIGINT, acq_month DATE"
+        return self.spark.read.schema(schema).option("basePath", self.log_path).parquet(self.log_path)
 
     def summaries(self, months: list | None = None) -> DataFrame:
         """Merged summaries, optionally of some acquisition months only (partition-pruned)."""

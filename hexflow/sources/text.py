@@ -33,6 +33,8 @@ def write_pipe_text(df: DataFrame, path: str, columns: list[str]) -> None:
         .option("quote", "")
         .option("escape", "")
         .option("nullValue", "NA")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("emptyValue", "")
         .csv(path)
     )
@@ -61,6 +63,8 @@ def write_snapshots(history: DataFrame, path: str, columns: list[str]) -> None:
         .write.mode("overwrite")
         .option("header", "true")
         .option("quoteAll", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .partitionBy("run_id", "step")
         .csv(path)
     )

@@ -92,11 +92,13 @@ class DetectionSink:
             self.store.logged().withColumn("block", block).join(blocks, "block", "left_semi")
             .drop("batch_id", "acq_month", "block")
         )
-        fires = summarize_detections(logged).where(F.col("type") == 0)
-        first = fires.groupBy("dggid").agg(
-            F.min("acq_ts").alias("first_acq_ts"),
-            F.min("first_ingested_at").alias("first_seen_at"),
-            F.count(F.lit(1)).alias("n_detections"),
+        # Cells whose fires were all reclassified are stored with a count of 0:
+        # a block without any row would keep what it held before.
+        fire = F.col("type") == 0
+        first = summarize_detections(logged).groupBy("dggid").agg(
+            F.min(F.when(fire, F.col("acq_ts"))).alias("first_acq_ts"),
+            F.min(F.when(fire, F.col("first_ingested_at"))).alias("first_seen_at"),
+            F.count_if(fire).alias("n_detections"),
         )
         (
             first.withColumn("block", block)
@@ -119,7 +121,8 @@ class DetectionSink:
             return self.spark.createDataFrame(
                 [], "dggid BIGINT, first_acq_ts TIMESTAMP, first_seen_at TIMESTAMP, n_detections BIGINT"
             )
-        return self.spark.read.parquet(self.first_path).select("dggid", "first_acq_ts", "first_seen_at", "n_detections")
+        stored = self.spark.read.parquet(self.first_path).where(F.col("n_detections") > 0)
+        return stored.select("dggid", "first_acq_ts", "first_seen_at", "n_detections")
 
 
 def start_detection_stream(stream: DataFrame, sink: DetectionSink, checkpoint_dir: str,
