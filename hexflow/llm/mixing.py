@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexflow.llm.common import prefix_cutoffs, read_table, seeded_key
+from hexflow.llm.common import KEY_BITS, prefix_cutoffs, read_table, stored
 
 #: Stands for all children that a node of the tree doesn't name.
 OTHER = "*"
@@ -82,7 +82,9 @@ def mix(docs: DataFrame, tree: Node, levels: list[Column], share: float, epochs:
     """
     tokens = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     rows = docs.select(F.struct("*").alias("doc"), tokens.alias("n_tokens"), _leaf_number(tree, levels).alias("grp")).where("grp IS NOT NULL")
-    held = {r.grp: r.n for r in rows.groupBy("grp").agg(F.sum("n_tokens").alias("n")).collect()}
+    # The sums and the search for cutoffs read this narrow table rather than all texts again.
+    sizes = stored(rows.select("doc.doc_id", "grp", "n_tokens"), "token-counts")
+    held = {r.grp: r.n for r in sizes.groupBy("grp").agg(F.sum("n_tokens").alias("n")).collect()}
     leaves = _leaves(tree)
     capacity = {leaf: epochs * held.get(str(i), 0) for i, leaf in enumerate(leaves)}
     budgets = leaf_budgets(tree, share * sum(held.values()), capacity)
@@ -95,10 +97,13 @@ def mix(docs: DataFrame, tree: Node, levels: list[Column], share: float, epochs:
     if not whole:
         return rows.select("doc", F.lit(0).alias("epoch"), "n_tokens").limit(0)
     full = F.create_map(*[F.lit(x) for pair in whole.items() for x in pair])[F.col("grp")]
-    key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), full, "doc.doc_id"), 4)
-    cutoffs = prefix_cutoffs(rows.select("grp", key.alias("key"), F.col("n_tokens").alias("weight")), rest)
+
+    def key(doc_id: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), full, doc_id), 64 - KEY_BITS)
+
+    cutoffs = prefix_cutoffs(sizes.select("grp", key("doc_id").alias("key"), F.col("n_tokens").alias("weight")), rest)
     cutoff = F.create_map(*[F.lit(x) for pair in cutoffs.items() for x in pair])[F.col("grp")]
-    times = full + (key < cutoff).cast("int")
+    times = full + (key("doc.doc_id") < cutoff).cast("int")
     return rows.where(times > 0).select("doc", F.explode(F.sequence(F.lit(0), times - 1)).alias("epoch"), "n_tokens")
 
 
