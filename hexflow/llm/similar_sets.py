@@ -214,6 +214,18 @@ def _groups(links: DataFrame) -> DataFrame:
     return connected_components(nodes, links.toDF("cid", "nb")).toDF("row", "label")
 
 
+def _near_labels(links: DataFrame) -> DataFrame:
+    """(row, label) for rows that links (a, b) lead to from smaller ones: a row up to four links away.
+
+    Rows with equal labels are connected, but connected rows can have different labels, which
+    only costs comparisons.  That saves a search for whole components in every round.
+    """
+    up = stored(links.groupBy(F.col("b").alias("row")).agg(F.min("a").alias("label")), "near-labels")
+    for _ in range(2):
+        up = up.join(up.toDF("label", "above"), "label", "left").select("row", F.coalesce("above", "label").alias("label"))
+    return up
+
+
 def _may_be_similar(x: str, y: str, percent: int) -> Column:
     """Whether two members of a list can be similar, if they have no n-gram in common before their places in it."""
     nx, ny = F.col(f"{x}.n"), F.col(f"{y}.n")
@@ -235,7 +247,7 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = labelled.alias("x").where("label <> first.label").where(_may_be_similar("x", "first", percent)).select(F.col("first.row").alias("a"), F.col("row").alias("b")).distinct()
         found = _similar(pairs, sets, percent)
         links = stored(found if links is None else links.unionByName(found), "set-links")
-        labelled = stored(labelled.where("row <> first.row").drop("label", "first").join(_groups(links), "row", "left")
+        labelled = stored(labelled.where("row <> first.row").drop("label", "first").join(_near_labels(links), "row", "left")
                           .select("key", "row", "n", "place", F.coalesce("label", "row").alias("label")), "list-members")
     rest = labelled.alias("x").join(labelled.alias("y"), "key").where("x.row < y.row AND x.label <> y.label").where(_may_be_similar("x", "y", percent))
     found = _similar(rest.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).distinct(), sets, percent)
