@@ -2,12 +2,16 @@
 
 The sites of every line are sketched with HyperLogLog, and the sketches merge by
 aggregation.  Lines whose estimate is near the threshold get an exact count of
-distinct sites.  Lines found on enough sites are then cut from all texts.
+distinct sites.  Lines found on enough sites are then cut from all texts.  Their
+hashes go to the texts, which stay where they are, unless there are too many of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexflow.llm.common import read_table, stored
@@ -18,6 +22,8 @@ SITES = 5
 LOG_BUCKETS = 10
 #: Estimates that differ from the threshold by less than this share are counted exactly; over six standard errors.
 NEAR = 0.2
+#: Up to this many hashes of widespread lines, of 16 bytes, are sent to all executors; more are joined with the lines.
+SENT_LINES = 2_000_000
 
 
 def widespread_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
@@ -34,25 +40,59 @@ def widespread_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
     return sketched.join(near, line, "left_anti").where(F.col("about") >= sites).select(*line).unionByName(exact.select(*line))
 
 
-def remove_widespread_lines(docs: DataFrame, sites: int = SITES) -> DataFrame:
+def _hashes(content: Column) -> tuple[Column, Column]:
+    return F.xxhash64(content), F.xxhash64(F.lit(1), content)
+
+
+def _marked_by_lookup(texts: DataFrame, gone: DataFrame) -> DataFrame:
+    """``texts`` with ``cut``, which tells for each of the lines whether ``gone`` lists it; ``gone`` goes to every task."""
+    found = gone.toPandas().sort_values("h1")
+    known = texts.sparkSession.sparkContext.broadcast((found["h1"].to_numpy(np.int64), found["h2"].to_numpy(np.int64)))
+
+    @F.arrow_udf("array<boolean>")
+    def listed(h1: pa.Array, h2: pa.Array) -> pa.Array:
+        k1, k2 = known.value
+        own1, own2 = (h.flatten().to_numpy(zero_copy_only=False) for h in (h1, h2))
+        at = np.minimum(np.searchsorted(k1, own1), len(k1) - 1)
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(h1), 0).to_numpy(zero_copy_only=False))
+        return pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array((k1[at] == own1) & (k2[at] == own2)))
+
+    h1, h2 = (F.transform("lines", lambda line: _hashes(F.trim(line))[0]), F.transform("lines", lambda line: _hashes(F.trim(line))[1]))
+    return texts.withColumn("cut", listed(h1, h2))
+
+
+def _marked_by_join(texts: DataFrame, placed: DataFrame, gone: DataFrame) -> DataFrame:
+    """The same for any number of lines, by joins on the lines and on the texts."""
+    places = stored(placed.join(gone, ["h1", "h2"], "left_semi").groupBy("row").agg(F.collect_set("place").alias("places")), "cut-lines")
+    cut = F.transform("lines", lambda _, i: F.coalesce(F.array_contains("places", i), F.lit(False)))
+    return texts.join(places, "row", "left").withColumn("cut", cut)
+
+
+def remove_widespread_lines(docs: DataFrame, sites: int = SITES, sent_lines: int = SENT_LINES) -> DataFrame:
     """Cut lines that stand on at least ``sites`` different sites: (doc_id, n_lines, n_removed, text).
 
     ``docs`` has doc_id, text and source, the site.  Lines are compared without white space
     around them, by a hash of 128 bits; blank lines always stay.  A null text has no lines and
     stays null.  Rows without a source share one site.  Rows are numbered in scan order, so
-    ``docs`` must be a stored table.
+    ``docs`` must be a stored table.  With more than ``sent_lines`` widespread lines the texts
+    are shuffled to meet them, with the same result.
     """
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.split("text", "\n").alias("lines"),
                         F.xxhash64(F.coalesce("source", F.lit(""))).alias("site"))
     content = F.trim("line")
+    h1, h2 = _hashes(content)
     placed = (texts.select("row", "site", F.posexplode("lines").alias("place", "line")).where(content != "")
-              .select("row", "site", "place", F.xxhash64(content).alias("h1"), F.xxhash64(F.lit(1), content).alias("h2")))
+              .select("row", "site", "place", h1.alias("h1"), h2.alias("h2")))
     gone = stored(widespread_lines(placed.select("h1", "h2", "site"), sites), "widespread-lines")
-    cut = stored(placed.join(gone, ["h1", "h2"], "left_semi").groupBy("row").agg(F.collect_list("place").alias("places")), "cut-lines")
-    kept = F.filter("lines", lambda line, i: ~F.array_contains("places", i))
-    return texts.join(cut, "row", "left").select(
-        "doc_id", F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"), F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_removed"),
-        F.array_join(F.when(F.col("places").isNull(), F.col("lines")).otherwise(kept), "\n").alias("text"))
+    n = gone.count()
+    if not n:
+        marked = texts.withColumn("cut", F.transform("lines", lambda _: F.lit(False)))
+    else:
+        marked = _marked_by_lookup(texts, gone) if n <= sent_lines else _marked_by_join(texts, placed, gone)
+    kept = F.filter("lines", lambda _, i: ~F.col("cut")[i])
+    return marked.select(
+        "doc_id", F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.size(F.filter("cut", lambda c: c)), F.lit(0)).cast("long").alias("n_removed"), F.array_join(kept, "\n").alias("text"))
 
 
 def corpus_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,11 @@ def test_odd_rows_and_many_sites(spark, tmp_path):
     rows += [(400, "near\nnear", "s0"), (401, "near", None), (401, "near", None), (None, None, None), (402, "", "x"), (403, "a\nb", None)]
     spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "1 as row", "2 as site").write.parquet(f"{tmp_path}/d")
     docs = spark.read.parquet(f"{tmp_path}/d")
-    got = {(r.doc_id, r.n_lines, r.n_removed, r.text) for r in sl.remove_widespread_lines(docs, sites=30).collect()}
-    assert got == {(i, 4, 2, f"only {i}\n") for i in range(29)} | {(i, 2, 2, "") for i in range(29, 300)} | {
+    expected = {(i, 4, 2, f"only {i}\n") for i in range(29)} | {(i, 2, 2, "") for i in range(29, 300)} | {
         (400, 2, 2, ""), (401, 1, 1, ""), (None, 0, 0, None), (402, 1, 0, ""), (403, 2, 0, "a\nb")}
+    for sent_lines in (sl.SENT_LINES, 0):
+        got = {(r.doc_id, r.n_lines, r.n_removed, r.text) for r in sl.remove_widespread_lines(docs, 30, sent_lines).collect()}
+        assert got == expected
     assert sl.remove_widespread_lines(docs, sites=301).where("n_removed > 0").count() == 0
     docs.limit(0).write.parquet(f"{tmp_path}/none")
     assert sl.remove_widespread_lines(spark.read.parquet(f"{tmp_path}/none")).count() == 0
