@@ -45,6 +45,8 @@ SAMPLE, WIDESPREAD = 20_000, 5
 ROUNDS = 4
 #: Sets in size classes up to this many n-grams are listed by n-grams rather than by blocks.
 SMALL = 300
+#: Length in 64-bit words of the parity marks of a set.
+MARK_WORDS = 8
 FLUSH = 3_000_000
 RANGE_BYTES = 60_000_000
 
@@ -62,6 +64,15 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _parity_marks(mixed: np.ndarray) -> np.ndarray:
+    """One bit for each of MARK_WORDS * 64 parts of the hash range: whether an odd number of the hashes lies in it.
+
+    Marks of two sets differ in no more bits than the sets differ in n-grams.
+    """
+    odd = np.bincount((mixed % np.uint64(64 * MARK_WORDS)).astype(np.int64), minlength=64 * MARK_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _class_top(number: int) -> int:
     return int(CLASS_GROWTH**number)
 
@@ -233,6 +244,13 @@ def _may_be_similar(x: str, y: str, percent: int) -> Column:
     return (F.col(f"{x}.place") + common <= nx) & (F.col(f"{y}.place") + common <= ny)
 
 
+def _marks_allow(x: str, y: str, percent: int) -> Column:
+    """Whether two sets can be similar by their parity marks."""
+    n = F.col(f"{x}.n") + F.col(f"{y}.n")
+    apart = sum((F.bit_count(F.col(f"{x}.marks")[i].bitwiseXOR(F.col(f"{y}.marks")[i])) for i in range(MARK_WORDS)), F.lit(0))
+    return apart <= n - 2 * F.ceil(percent * n / (100 + percent) - 1e-9)
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Enough links (a, b) to connect all similar sets that share a list, from (key, row, n, place)."""
     links = None
@@ -249,7 +267,10 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         links = stored(found if links is None else links.unionByName(found), "set-links")
         labelled = stored(labelled.where("row <> first.row").drop("label", "first").join(_near_labels(links), "row", "left")
                           .select("key", "row", "n", "place", F.coalesce("label", "row").alias("label")), "list-members")
-    rest = labelled.alias("x").join(labelled.alias("y"), "key").where("x.row < y.row AND x.label <> y.label").where(_may_be_similar("x", "y", percent))
+    # Near copies that are just too different stay in lists together; their marks tell most of them apart.
+    marked = stored(labelled.join(sets.select("row", "marks"), "row"), "marked-members")
+    rest = (marked.alias("x").join(marked.alias("y"), "key").where("x.row < y.row AND x.label <> y.label")
+            .where(_may_be_similar("x", "y", percent)).where(_marks_allow("x", "y", percent)))
     found = _similar(rest.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).distinct(), sets, percent)
     return found if links is None else links.unionByName(found)
 
@@ -285,11 +306,11 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
         for batch in batches:
             sets = [ngram_set(t.as_py() or b"", size) for t in batch.column("text")]
             lists = [_list_keys(s, percent, widespread.value) for s in sets]
-            columns = [[s.view(np.int64) for s in sets], [k.view(np.int64) for k, _ in lists], [at for _, at in lists]]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *[pa.array(c, pa.list_(pa.int64())) for c in columns]], ["row", "grams", "keys", "places"])
+            columns = [[s.view(np.int64) for s in sets], [_parity_marks(_mixed(s)) for s in sets], [k.view(np.int64) for k, _ in lists], [at for _, at in lists]]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *[pa.array(c, pa.list_(pa.int64())) for c in columns]], ["row", "grams", "marks", "keys", "places"])
 
     involved = stored(members.select("row").distinct(), "indexed-rows")
-    sets = stored(texts.join(involved, "row", "left_semi").mapInArrow(sets_of, "row long, grams array<long>, keys array<long>, places array<long>"), "ngram-sets")
+    sets = stored(texts.join(involved, "row", "left_semi").mapInArrow(sets_of, "row long, grams array<long>, marks array<long>, keys array<long>, places array<long>"), "ngram-sets")
     members = stored(sets.select("row", F.size("grams").alias("n"), F.inline(F.arrays_zip("keys", "places"))).toDF("row", "n", "key", "place")
                      .join(lists, "key", "left_semi"), "list-members")
     same = index.where(F.col("kind") == SAME).toDF("kind", "a", "b").drop("kind").unionByName(equal.toDF("a", "b"))
