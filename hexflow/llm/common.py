@@ -39,6 +39,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """(row, doc): a number for every row and a struct of its columns, as a stored table.
+
+    The numbers are stored because they are not the same in every scan: Spark packs files
+    into partitions by the cores that it has at that moment.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-rows")
+
+
 def text_bytes(docs: DataFrame, column: str = "text") -> int:
     """Total size of a text column; jobs derive their number of buckets from it."""
     return docs.agg(F.sum(F.octet_length(column))).first()[0] or 0

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexflow.llm.common import read_table, stored
+from hexflow.llm.common import numbered, read_table, stored
 
 #: Bytes of a block: most documents are one or two blocks long, so few rounds of pairing follow.
 BLOCK_BYTES = 4096
@@ -92,16 +92,9 @@ def name_texts(texts: DataFrame) -> DataFrame:
     return names
 
 
-def exact_copies(docs: DataFrame) -> DataFrame:
-    """Groups of equal texts: (row, doc_id, keep_id, group_size, kept, text_sha256), one row for each document.
-
-    Texts are compared after :func:`one_spaced`; null and empty texts are equal.  Of a
-    group the row with the smallest ``doc_id`` stays; ``keep_id`` is its id.  Among rows
-    that repeat that id the first in scan order stays, and a missing id comes after all
-    others.  ``row`` numbers the rows in scan order, so ``docs`` must be a stored table,
-    which numbers its rows alike whenever it is read.  Other columns are ignored.
-    """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), one_spaced(F.col("text")).alias("text"))
+def copies_among(docs: DataFrame) -> DataFrame:
+    """:func:`exact_copies` of a table from :func:`~hexflow.llm.common.numbered`; ``row`` is the number it gave."""
+    rows = docs.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"), one_spaced(F.col("doc.text")).alias("text"))
     names = name_texts(rows.select("row", F.col("text").cast("binary").alias("text")))
     described = rows.select("row", "doc_id", F.sha2("text", 256).alias("text_sha256"))
     members = stored(described.join(names, "row"), "named-documents")
@@ -111,6 +104,17 @@ def exact_copies(docs: DataFrame) -> DataFrame:
         "row", "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")
 
 
+def exact_copies(docs: DataFrame) -> DataFrame:
+    """Groups of equal texts: (row, doc_id, keep_id, group_size, kept, text_sha256), one row for each document.
+
+    Texts are compared after :func:`one_spaced`; null and empty texts are equal.  Of a
+    group the row with the smallest ``doc_id`` stays; ``keep_id`` is its id.  Among rows
+    that repeat that id the one with the smallest number stays, and a missing id comes after
+    all others.  Other columns are ignored.
+    """
+    return copies_among(numbered(docs.select("doc_id", "text")))
+
+
 def corpus_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy that stays for it, the number of equal texts and their digest."""
     return exact_copies(read_table(spark, data_dir, "documents")).drop("row")

@@ -27,6 +27,7 @@ from hexflow.llm.common import (
     LOWER,
     PACKED,
     PACKED_COLUMNS,
+    numbered,
     packed_rows,
     read_table,
     stored,
@@ -276,6 +277,11 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """:func:`similar_among` for documents without row numbers."""
+    return similar_among(numbered(docs.select("doc_id", "text")), size, percent)
+
+
+def similar_among(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Connected groups of similar texts: (row, doc_id, n_shingles, component, component_id).
 
     Two texts are linked when ``100 * intersection >= percent * union`` holds for their
@@ -283,13 +289,13 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     between ASCII white space.  A shorter text counts as one run.  Null, empty and blank texts
     have no set and are linked with nothing.  ``component`` is the smallest ``row`` that links
     reach, ``component_id`` the smallest ``doc_id``; rows that repeat an id are texts of their
-    own, and a group without any id has none.  Rows are numbered in scan order, so ``docs``
-    must be a stored table.  Runs of words are equal when their 64-bit hashes are.
+    own, and a group without any id has none.  ``docs`` comes from
+    :func:`~hexflow.llm.common.numbered`.  Runs of words are equal when their 64-bit hashes are.
     """
     spark = docs.sparkSession
-    ids = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"))
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("text").cast("binary").alias("text"))
-    bits = max(8, (text_bytes(docs) // RANGE_BYTES).bit_length())
+    ids = docs.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"))
+    texts = docs.select("row", F.col("doc.text").cast("binary").alias("text"))
+    bits = max(8, (text_bytes(texts) // RANGE_BYTES).bit_length())
     widespread = spark.sparkContext.broadcast(_widespread_ngrams(texts, size))
     index = stored(texts.mapInArrow(_index_sets(size, percent, bits, widespread), PACKED_COLUMNS)
                    .groupBy("bucket").applyInPandas(_shared_keys(bits), "kind int, key long, row long"), "set-index")

@@ -26,3 +26,10 @@ def test_odd_rows_and_long_texts(spark, tmp_path):
         (6, 6, 1, True), (10, 10, 1, True)], key=str)
     docs.limit(0).write.parquet(f"{tmp_path}/none")
     assert ec.exact_copies(spark.read.parquet(f"{tmp_path}/none")).count() == 0
+
+
+def test_scans_that_pack_files_differently(spark, tmp_path, shifting_scans):
+    rows = [(i, f"text {i % 30}") for i in range(60)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(12).write.parquet(f"{tmp_path}/d")
+    got = ec.exact_copies(spark.read.parquet(f"{tmp_path}/d")).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in got) == [(i, i % 30, 2, i < 30) for i in range(60)]

@@ -68,3 +68,11 @@ def test_families_and_odd_rows(spark, tmp_path):
     assert [tuple(r)[1:3] for r in similar_texts(spark.read.parquet(f"{tmp_path}/n")).collect()] == [(None, 1)]
     docs.limit(0).write.parquet(f"{tmp_path}/none")
     assert similar_texts(spark.read.parquet(f"{tmp_path}/none")).count() == 0
+
+
+def test_scans_that_pack_files_differently(spark, tmp_path, shifting_scans):
+    # Made-up pairs of texts that differ in their last word.
+    rows = [(i, " ".join(f"w{i % 15}x{k}" for k in range(40)) + f" end{i}") for i in range(30)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(12).write.parquet(f"{tmp_path}/d")
+    got = similar_texts(spark.read.parquet(f"{tmp_path}/d")).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == [(i, 37, i % 15) for i in range(30)]
