@@ -109,8 +109,9 @@ def mix(docs: DataFrame, tree: Node, levels: list[Column], share: float, epochs:
 
 _SOURCES = Node(1, {"src0": Node(1), OTHER: Node(3)})
 _LANGUAGES = {"en": Node(50, _SOURCES.children), "de": Node(20, _SOURCES.children), "fr": Node(15, _SOURCES.children),
-              "es": Node(15, _SOURCES.children)}
+              "es": Node(15, _SOURCES.children), OTHER: Node(5, _SOURCES.children)}
 #: Short texts and articles count as domains of their own.  Each language's largest source gets a quarter.
+#: Texts in other languages or without a known one share a small weight.
 CORPUS_TREE = Node(1, {"short": Node(1, _LANGUAGES), "long": Node(4, _LANGUAGES)})
 CORPUS_SHARE, CORPUS_EPOCHS = 0.6, 2
 

@@ -25,6 +25,14 @@ def test_corpus_reaches_weights(spark, data_root):
     assert tokens["en"] / sum(tokens.values()) == pytest.approx(0.5, abs=0.08)
 
 
+def test_corpus_has_a_place_for_every_language(spark, tmp_path):
+    rows = [(i, "w " * 10, {0: None, 1: "it", 2: ""}.get(i, "en"), "src0" if i % 2 else None) for i in range(200)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = corpus_mixture(spark, str(tmp_path)).collect()
+    assert {r.lang for r in got} == {None, "it", "", "en"}
+    assert {0, 1, 2} < {r.doc_id for r in got}
+
+
 def test_odd_rows(spark):
     rows = [(i, "w " * (i % 4), "a" if i % 2 else None, 7) for i in range(100)] + [(None, None, "a", 1), (5, "w", "a", 2), (5, "w", "a", 2)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, epoch int")
