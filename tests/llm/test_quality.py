@@ -1,5 +1,7 @@
 import os
 
+from pyspark.sql import functions as F
+
 from hexflow.llm.common import prefix_cutoffs, read_table
 from hexflow.llm.quality import corpus_quality, select_quality
 
@@ -9,11 +11,24 @@ def test_held_out_labels(spark, data_root):
     got = corpus_quality(spark, data_dir)
     rows = got.join(read_table(spark, data_dir, "labels"), "doc_id").collect()
     assert got.count() == read_table(spark, data_dir, "documents").count()
-    good, bad = ([r.kept for r in rows if r.quality == q] for q in (1, 0))
+    good, bad = ([r.kept for r in rows if r.quality == q and not (q and r.toxic)] for q in (1, 0))
     assert sum(good) > 0.99 * len(good)
     assert sum(bad) < 0.05 * len(bad)
 
 
+def test_toxic_texts_without_a_label_of_their_own(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.1")
+    labels, docs = read_table(spark, data_dir, "labels"), read_table(spark, data_dir, "documents")
+    held_out = F.xxhash64(F.lit(5), "doc_id") % 3 == 0
+    decisions = select_quality(docs, labels.where(~held_out))[1]
+    rows = decisions.join(labels.where(held_out), "doc_id").where("quality = 1").join(docs.select("doc_id", "lang"), "doc_id").collect()
+    toxic, english, clean = ([r.kept for r in rows if test(r)] for test in (
+        lambda r: r.toxic == 1, lambda r: r.toxic == 1 and r.lang == "en", lambda r: r.toxic == 0))
+    assert sum(toxic) < 0.5 * len(toxic)
+    assert sum(english) < 0.2 * len(english)
+    assert sum(clean) > 0.98 * len(clean)
+
+
 def test_odd_rows(spark):
     # Made-up texts.
     docs = spark.createDataFrame(
