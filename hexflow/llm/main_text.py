@@ -2,8 +2,8 @@
 
 Every paragraph passes points for its length and commas to the elements around
 it, fewer with each step up.  An element's points are discounted by the share of
-its text that stands in links.  The best element holds the article; siblings that
-score well belong to it.
+its text that stands in links.  The best element holds the article.  On pages without
+an article element, the text around it that isn't made of links belongs to it as well.
 """
 
 from __future__ import annotations
@@ -31,13 +31,19 @@ PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre tr td th caption figcaption u
 #: An open element that ends when the same or a similar one begins.
 CLOSED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"},
              "option": {"option"}}
-#: Words in class, id or role that mark menus, adverts, notices and comments.
+#: Words in class, id or role that mark menus, adverts, notices and comments; after has-, no- or with- they tell about the rest of the page.
 UNWANTED = re.compile(
-    r"(?<![a-z])(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|masthead|menu|modal|"
+    r"(?<![a-z])(?<!has-)(?<!no-)(?<!with-)(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|search|share|sidebar|signup|social|sponsor(?:ed)?|subscribe|"
     r"toolbar|widget)(?![a-z])", re.IGNORECASE)
-#: A sibling stays if it has this share of the best element's score.
+#: Those that mark what readers write, which can be longer than the article.
+DISCUSSION = re.compile(r"(?<![a-z])(?<!has-)(?<!no-)(?<!with-)(comments?|disqus|replies)(?![a-z])", re.IGNORECASE)
+#: A container with this many characters outside links can be the article in spite of its class.
+ARTICLE_CHARS = 200
+#: Another article element stays if it has this share of the best one's score.
 SIBLING_SHARE = 0.2
+#: Blocks and elements with a larger share of their text in links are lists of links.
+LINKED_SHARE = 0.4
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$)|</?[A-Za-z][^>]*(?:>|$)""", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
@@ -48,6 +54,8 @@ class _Element:
     tag: str
     parent: _Element | None
     dropped: bool
+    marks: str = ""
+    plain: int = 0
     points: float = 0.0
     chars: int = 0
     linked: int = 0
@@ -57,12 +65,33 @@ class _Element:
         return self.points * (1 - self.linked / self.chars) if self.chars else 0.0
 
 
-def _is_dropped(tag: str, attributes: str, parent: _Element) -> bool:
+@dataclass(slots=True)
+class _Block:
+    holder: _Element
+    text: str
+    linked: int
+
+    @property
+    def plain(self) -> int:
+        return len(self.text) - self.linked
+
+
+def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
+    """A new element; containers with unwanted words are only marked, since these can stand on the article too."""
     if parent.dropped or tag in DROPPED or tag == "header" and not _inside(parent, "article"):
-        return True
-    if tag in ("html", "body", "main") or not attributes:
-        return False
-    return any(name.lower() == "hidden" or UNWANTED.search(value) for name, value in _ATTRIBUTE.findall(attributes))
+        return _Element(tag, parent, True)
+    if tag == "main" or not attributes:
+        return _Element(tag, parent, False)
+    found = _ATTRIBUTE.findall(attributes)
+    marks = " ".join(value for _, value in found if UNWANTED.search(value))
+    small = tag in PARAGRAPHS or tag in INLINE
+    return _Element(tag, parent, any(name.lower() == "hidden" for name, _ in found) or bool(marks) and small, marks)
+
+
+def _upwards(element: _Element | None):
+    while element:
+        yield element
+        element = element.parent
 
 
 def _inside(element: _Element | None, tag: str) -> _Element | None:
@@ -71,10 +100,10 @@ def _inside(element: _Element | None, tag: str) -> _Element | None:
     return element
 
 
-def _blocks(page: str) -> list[tuple[_Element, str]]:
+def _blocks(page: str) -> list[_Block]:
     """Text blocks outside dropped elements, in page order, each with the container that it stands in."""
     root = here = _Element("html", None, False)
-    blocks: list[tuple[_Element, str]] = []
+    blocks: list[_Block] = []
     pieces: list[str] = []
     linked = at = 0
 
@@ -84,14 +113,7 @@ def _blocks(page: str) -> list[tuple[_Element, str]]:
             holder = here
             while holder.parent and (holder.tag in PARAGRAPHS or holder.tag in INLINE):
                 holder = holder.parent
-            points = 1 + text.count(",") + min(len(text) / 100, 3)
-            up, share = holder, 1.0
-            while up:
-                up.points += points * share
-                up.chars += len(text)
-                up.linked += min(linked, len(text))
-                up, share = up.parent, share / 2
-            blocks.append((holder, text))
+            blocks.append(_Block(holder, text, min(linked, len(text))))
         pieces, linked = [], 0
 
     def add(text: str):
@@ -129,37 +151,77 @@ def _blocks(page: str) -> list[tuple[_Element, str]]:
             at = end.end() if end else len(page)
             continue
         if not attributes.endswith("/") or tag not in INLINE:
-            here = _Element(tag, here, _is_dropped(tag, attributes, here))
+            here = _opened(tag, attributes, here)
     add(page[at:])
     end_block()
     return blocks
 
 
+def _wanted(blocks: list[_Block]) -> list[_Block]:
+    """The blocks outside unwanted containers.
+
+    An article element, or a container with most of the page's text outside links and
+    discussions, is not unwanted.  If next to nothing else is left, all blocks stay.
+    """
+    total = 0
+    for block in blocks:
+        around = list(_upwards(block.holder))
+        total += 0 if any(DISCUSSION.search(e.marks) for e in around) else block.plain
+        for element in around:
+            element.plain += block.plain
+
+    def unwanted(element: _Element) -> bool:
+        if not element.marks or DISCUSSION.search(element.marks):
+            return bool(element.marks)
+        return not (element.tag == "article" and not _inside(element.parent, "article") or element.plain >= max(ARTICLE_CHARS, total / 2))
+
+    kept = [b for b in blocks if not any(map(unwanted, _upwards(b.holder)))]
+    left, everything = (sum(b.plain for b in part) for part in (kept, blocks))
+    return blocks if everything - left >= ARTICLE_CHARS and left < everything / 10 else kept
+
+
+def _score(blocks: list[_Block]) -> list[_Element]:
+    """All elements around the blocks, with their points."""
+    found = {}
+    for block in blocks:
+        share = 1 + block.text.count(",") + min(len(block.text) / 100, 3)
+        for element in _upwards(block.holder):
+            element.points += share
+            element.chars += len(block.text)
+            element.linked += block.linked
+            found[id(element)] = element
+            share /= 2
+    return list(found.values())
+
+
 def main_text(page: str) -> str:
     """The article of a page, one line for each block; empty if the page has no text outside dropped elements.
 
     Character references are decoded, white space inside a block becomes one space,
     and unclosed or cut off tags end where a browser ends them.
     """
-    blocks = _blocks(page)
+    blocks = _wanted(_blocks(page))
     if not blocks:
         return ""
-    holders = {id(e): e for e, _ in blocks}
-    for element in list(holders.values()):
-        while element := element.parent:
-            holders[id(element)] = element
-    best = max(holders.values(), key=lambda e: e.score)
-    best = _inside(best, "article") or best
-    least = SIBLING_SHARE * best.score
-
-    def belongs(element: _Element) -> bool:
-        while element:
-            if element is best or element.parent is best.parent and element.score >= least and element.tag == best.tag:
-                return True
-            element = element.parent
-        return False
-
-    return "\n".join(text for element, text in blocks if belongs(element))
+    best = max(_score(blocks), key=lambda e: e.score)
+    article = _inside(best, "article")
+    if article:
+        least = SIBLING_SHARE * article.score
+
+        def belongs(block: _Block) -> bool:
+            return any(e is article or e.parent is article.parent and e.tag == "article" and not e.marks and e.score >= least
+                       for e in _upwards(block.holder))
+    else:
+        # Up to the largest element around the best one that isn't mostly links.
+        whole = best
+        while whole.tag != "main" and whole.parent and whole.parent.linked <= LINKED_SHARE * whole.parent.chars:
+            whole = whole.parent
+
+        def belongs(block: _Block) -> bool:
+            around = list(_upwards(block.holder))
+            return best in around or whole in around and block.linked <= LINKED_SHARE * len(block.text)
+
+    return "\n".join(block.text for block in blocks if belongs(block))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

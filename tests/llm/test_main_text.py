@@ -45,6 +45,26 @@ def test_boilerplate_and_broken_markup():
     assert main_text("<nav>a</nav>") == main_text("") == main_text("<script>x") == ""
 
 
+# Made-up text of an article.
+LONG = "".join(f"<p>Paragraph {i} of the article, with some words, and then some more of them.</p>" for i in range(10))
+LINES = re.findall("<p>(.*?)</p>", LONG)
+
+
+def test_text_around_the_best_container():
+    page = f"<body><main>Lead.<h1>Title</h1><div>{LONG}</div><div><p>Short one.</p></div><section>Other tag</section><ul><li><a>Link</a></ul>End.</main>"
+    assert main_text(page).split("\n") == ["Lead.", "Title", *LINES, "Short one.", "Other tag", "End."]
+
+
+def test_unwanted_words_on_the_article():
+    comments = f"<div class='comments'>{LONG * 3}</div>"
+    for start, end in (("<article class='post has-comments'>", "</article>"), ("<article class='post share'>", "</article>"),
+                       ("<div class='elementor-widget-container'>", "</div>"), ("<div class='post with-sidebar'>", "</div>")):
+        assert main_text(f"<body>{start}{LONG}{end}{comments}").split("\n") == LINES
+    parts = "".join(f"<div class='widget'>{p}</div>" for p in re.findall("<p>.*?</p>", LONG))
+    assert main_text(f"<body>{parts}").split("\n") == LINES
+    assert main_text(f"<body><article>{LONG}</article><article class='related'>{LONG}</article>").split("\n") == LINES
+
+
 def test_odd_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (None, None, "<p>a</p>", "y"), (1, "u", "<p>a</p>" * 2, None)],
                                   "page_id long, url string, html string, text string")
