@@ -40,6 +40,11 @@ def widespread_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
     return sketched.join(near, line, "left_anti").where(F.col("about") >= sites).select(*line).unionByName(exact.select(*line))
 
 
+def _content(line: Column) -> Column:
+    """A line without ASCII white space around it."""
+    return F.trim(line, F.lit(" \t\n\v\f\r"))
+
+
 def _hashes(content: Column) -> tuple[Column, Column]:
     return F.xxhash64(content), F.xxhash64(F.lit(1), content)
 
@@ -57,7 +62,7 @@ def _marked_by_lookup(texts: DataFrame, gone: DataFrame) -> DataFrame:
         ends = np.cumsum(pc.fill_null(pc.list_value_length(h1), 0).to_numpy(zero_copy_only=False))
         return pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array((k1[at] == own1) & (k2[at] == own2)))
 
-    h1, h2 = (F.transform("lines", lambda line: _hashes(F.trim(line))[0]), F.transform("lines", lambda line: _hashes(F.trim(line))[1]))
+    h1, h2 = (F.transform("lines", lambda line: _hashes(_content(line))[0]), F.transform("lines", lambda line: _hashes(_content(line))[1]))
     return texts.withColumn("cut", listed(h1, h2))
 
 
@@ -71,15 +76,15 @@ def _marked_by_join(texts: DataFrame, placed: DataFrame, gone: DataFrame) -> Dat
 def remove_widespread_lines(docs: DataFrame, sites: int = SITES, sent_lines: int = SENT_LINES) -> DataFrame:
     """Cut lines that stand on at least ``sites`` different sites: (doc_id, n_lines, n_removed, text).
 
-    ``docs`` has doc_id, text and source, the site.  Lines are compared without white space
-    around them, by a hash of 128 bits; blank lines always stay.  A null text has no lines and
+    ``docs`` has doc_id, text and source, the site.  Lines are compared without ASCII white
+    space around them, by a hash of 128 bits; blank lines always stay.  A null text has no lines and
     stays null.  Rows without a source share one site.  Rows are numbered in scan order, so
     ``docs`` must be a stored table.  With more than ``sent_lines`` widespread lines the texts
     are shuffled to meet them, with the same result.
     """
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.split("text", "\n").alias("lines"),
                         F.xxhash64(F.coalesce("source", F.lit(""))).alias("site"))
-    content = F.trim("line")
+    content = _content(F.col("line"))
     h1, h2 = _hashes(content)
     placed = (texts.select("row", "site", F.posexplode("lines").alias("place", "line")).where(content != "")
               .select("row", "site", "place", h1.alias("h1"), h2.alias("h2")))
@@ -100,13 +105,13 @@ def corpus_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_widespread_lines(read_table(spark, data_dir, "documents"))
 
 
-#: The same from exact counts; strips the characters that Spark's trim strips.
+#: The same from exact counts.
 WIDESPREAD_LINES_SQL = r"""
 WITH placed AS (
     SELECT doc_id, coalesce(source, '') AS source, unnest(string_split(text, chr(10))) AS line, generate_subscripts(string_split(text, chr(10)), 1) AS place
     FROM documents WHERE text IS NOT NULL),
-wide AS (SELECT trim(line, ' ') AS content FROM placed WHERE trim(line, ' ') <> '' GROUP BY 1 HAVING count(DISTINCT source) >= 5),
-marked AS (SELECT p.*, w.content IS NOT NULL AS gone FROM placed p LEFT JOIN wide w ON trim(p.line, ' ') = w.content),
+wide AS (SELECT trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content FROM placed WHERE trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) <> '' GROUP BY 1 HAVING count(DISTINCT source) >= 5),
+marked AS (SELECT p.*, w.content IS NOT NULL AS gone FROM placed p LEFT JOIN wide w ON trim(p.line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) = w.content),
 cut AS (
     SELECT doc_id, count(*) AS n_lines, count(*) FILTER (gone) AS n_removed, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT gone), '') AS text
     FROM marked GROUP BY doc_id)

@@ -26,3 +26,10 @@ def test_odd_rows_and_many_sites(spark, tmp_path):
     assert sl.remove_widespread_lines(docs, sites=301).where("n_removed > 0").count() == 0
     docs.limit(0).write.parquet(f"{tmp_path}/none")
     assert sl.remove_widespread_lines(spark.read.parquet(f"{tmp_path}/none")).count() == 0
+
+
+def test_white_space_around_lines(spark, tmp_path):
+    rows = [(i, f"{a}Share this page{b}\nown {i}\n\t", f"s{i}") for i, (a, b) in enumerate([("", ""), ("\t", ""), ("", "\r"), (" \f", "\v"), ("", " ")])]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/d")
+    got = sl.remove_widespread_lines(spark.read.parquet(f"{tmp_path}/d")).collect()
+    assert sorted(tuple(r) for r in got) == [(i, 3, 1, f"own {i}\n\t") for i in range(5)]
