@@ -27,14 +27,14 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexflow.llm.common import read_table
+from hexflow.llm.common import read_table, stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words in the automaton, the most frequent ones of the corpus, and their longest length in bytes.
 LEXICON_WORDS = 1 << 16
 LEXICON_BYTES = 32
 #: Characters that are encoded at a time.
-PIECE = 1 << 22
+PIECE = 1 << 21
 #: Words with more bytes are merged one by one, the others all together.
 LONG_WORD = 48
 
@@ -404,10 +404,18 @@ class Subwords:
 
 
 def frequent_words(docs: DataFrame, n: int) -> list[str]:
-    """The ``n`` most frequent words of all texts, as far as they are short; ties go by the alphabet."""
+    """The most frequent words of all texts, as far as they are short: ``n`` at most, and all or none of those about as frequent."""
     words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
     counts = words.where(F.octet_length("word").between(1, LEXICON_BYTES)).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(n).collect()]
+    # Frequencies in steps of about 4 %, so that the driver gets few step sizes and then only the words it keeps.
+    steps = stored(counts.where("n > 1").select("word", F.floor(F.log2("n") * 16).cast("int").alias("step")), "word-frequencies")
+    least, total = None, 0
+    for step, size in sorted(steps.groupBy("step").count().collect(), reverse=True):
+        total += size
+        if total > n:
+            break
+        least = step
+    return [] if least is None else [r.word for r in steps.where(F.col("step") >= least).select("word").collect()]
 
 
 def little_endian(ids: str | Column) -> Column:

@@ -72,3 +72,9 @@ def test_columns_with_nulls_and_empty_tables(spark):
     assert docs.select(none.encode("text").alias("i")).collect()[2].i == rows[2].found
     unknown = spark.createDataFrame([([49406, 10**6, -1, 0],), (None,)], "i array<int>")
     assert [r[0] for r in unknown.select(none.decode("i")).collect()] == ["<|startoftext|> !", ""]
+
+
+def test_frequent_words(spark):
+    docs = spark.createDataFrame([("a b  a\nC a",), ("c b a " + "d" * 40,), (None,), ("d" * 40 + " e",)], "text string")
+    assert sorted(sw.frequent_words(docs, 3)) == ["a", "b", "c"] and sw.frequent_words(docs, 2) == ["a"]
+    assert sw.frequent_words(docs, 0) == [] and sw.frequent_words(docs.limit(0), 5) == []
