@@ -127,39 +127,6 @@ def apply_totals(per_cell: DataFrame, largest: Column, threshold: Column | float
     )
 
 
-def run_summaries(per_cell: DataFrame) -> dict:
-    """``run_id -> (M, lo, hi)`` of a batch of runs, one aggregated row per run.
-
-    ``M`` is the run's largest edge weight.  ``lo`` and ``hi`` bound the ids
-    of the cells that can be active after the transition (reached, exposed,
-    or receiving weight or state from a neighbour), so the next transition
-    only needs the edges whose source lies in ``[lo, hi]``.
-    """
-    state = F.coalesce(F.col("state"), F.lit(0))
-    may_be_active = (
-        (state > 0) | (F.coalesce(F.col("sumr"), F.lit(0.0)) > 0)
-        | (F.coalesce(F.col("wsum"), F.lit(0.0)) > 0) | (F.coalesce(F.col("nburn"), F.lit(0)) > 0)
-    )
-    rows = per_cell.groupBy("run_id").agg(
-        F.max("wmax").alias("M"),
-        F.min(F.when(may_be_active, F.col("dggid"))).alias("lo"),
-        F.max(F.when(may_be_active, F.col("dggid"))).alias("hi"),
-    ).collect()
-    return {r["run_id"]: (r["M"], r["lo"], r["hi"]) for r in rows}
-
-
-def largest_by_run(per_cell: DataFrame) -> dict:
-    """``run_id -> M`` of a batch of runs: one aggregated row per run reaches the driver."""
-    return {run_id: summary[0] for run_id, summary in run_summaries(per_cell).items()}
-
-
-def active_bounds(state: DataFrame) -> tuple[int | None, int | None]:
-    """Smallest and largest id of the active cells of a working set (``None`` if there are none)."""
-    active = state.where((F.col("state") > 0) | (F.col("sumr") > 0))
-    row = active.agg(F.min("dggid").alias("lo"), F.max("dggid").alias("hi")).first()
-    return row["lo"], row["hi"]
-
-
 def transition(
     state: DataFrame,
     edges: DataFrame,
@@ -183,9 +150,8 @@ def transition(
     targets outside it are dropped and do not count towards ``M``.
 
     The result is lazy, and ``M`` is a subquery (or a broadcast per-run
-    table) over the same totals.  Iterative callers should rather persist
-    :func:`target_totals`, take ``M`` with :func:`largest_by_run` and finish
-    with :func:`apply_totals`, which reads the edges once.
+    table) over the same totals.  Runs of many transitions go through
+    :mod:`hexflow.operators.front`, which reads only the edges at the front.
     """
     per_cell = target_totals(state, edges, kernel, grow=grow, run_params=run_params)
     if run_params is not None:

@@ -159,11 +159,7 @@ def _propagate_result(spark: SparkSession, inputs: Inputs) -> SpreadResult:
 def append_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-transition run's working set after each transition, labelled by step."""
     result = _propagate_result(spark, Inputs(spark, data_dir))
-    return (
-        spark.read.parquet(result.state_root)
-        .where(F.col("t") >= 1)
-        .select(F.col("t").cast("int").alias("step"), *STATE_COLUMNS)
-    )
+    return result.at([(0, t, t) for t in range(1, PROPAGATE_STEPS + 1)]).select("step", *STATE_COLUMNS)
 
 
 def propagate_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,8 +257,7 @@ def arrival_transition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transition at which each cell of the main run was first reached (0 for seeds)."""
     inputs = Inputs(spark, data_dir)
     result = main_run(spark, inputs)
-    states = spark.read.parquet(result.state_root)
-    arrivals = states.groupBy("dggid").agg(F.min(F.when(F.col("state") > 0, F.col("t"))).alias("arrival"))
+    arrivals = result.states().groupBy("dggid").agg(F.min(F.when(F.col("state") > 0, F.col("t"))).alias("arrival"))
     return result.final().select("dggid").join(arrivals, "dggid", "left").select(
         "dggid", F.col("arrival").cast("int")
     )

@@ -10,29 +10,45 @@ run id is part of every join and grouping key, including the per-run maximum
 ``M``, so runs never influence each other and a batch equals running each
 scenario alone.  A run stops after its own ``steps`` transitions.
 
-Every transition's working set is written to ``<work_dir>/state/t=<n>``.
-That cuts the lineage (an uncut plan would grow with every transition),
-gives the planner true sizes, survives executor loss, and makes the run
-resumable: on start the engine finds the last completed transition and
-continues from it, redoing only a transition that was under way.
+Every transition's working set is written to ``<work_dir>/state/t=<n>``,
+without cells that settled earlier (:mod:`hexflow.operators.front`); these are
+found where they settled.  That cuts the lineage (an uncut plan would grow with
+every transition), gives the planner true sizes, survives executor loss, and
+makes the run resumable: on start the engine finds the last completed
+transition and continues from it, redoing only a transition that was under way.
+
+Edges are stored in buckets by ``(hour, cid)``, so a transition whose fresh cells
+are too many to broadcast moves those cells to the edges, never the edges.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hexflow.functions.kernels import preset_kernel
-from hexflow.operators.step import active_bounds, apply_totals, per_run, run_summaries, target_totals
+from hexflow.operators.front import (
+    FRONT_SCHEMA,
+    advance_front,
+    front_summaries,
+    front_totals,
+    starting_front,
+    stored_summaries,
+)
+from hexflow.operators.step import per_run
 from hexflow.operators.triplets import edge_attributes
 from hexflow.session import list_dir, new_work_dir, path_exists
 
 RUN_COLUMNS = ["run_id", "preset", "threshold", "steps", "wind_coef", "hour", "snapshot_every"]
 
+# Edges that one bucket of the edge table holds, about 100 MB.
+EDGES_PER_BUCKET = 4_000_000
+
 KernelFactory = Callable[[bool], Column]
 
 
@@ -72,42 +88,63 @@ class SpreadResult:
     def runs(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.work_dir}/runs")
 
-    def _states(self) -> DataFrame:
-        return self.spark.read.parquet(self.state_root)
+    def states(self) -> DataFrame:
+        """All stored rows with the transition ``t`` that wrote them; a ``settled`` row holds from then on."""
+        return self.spark.read.schema(f"{FRONT_SCHEMA}, t INT").parquet(self.state_root)
+
+    def at(self, moments: list[tuple[int, int, int]]) -> DataFrame:
+        """``(run_id, step, dggid, state, sumr, nburn)`` for moments ``(run_id, step, t)``: the run after ``t`` transitions."""
+        if not moments:
+            moments = [(None, None, None)]  # matches no run
+        wanted = self.spark.createDataFrame(moments, "run_id BIGINT, step INT, at INT")
+        rows = self.states().where(F.col("settled") | F.col("t").isin([at for _, _, at in moments]))
+        valid = (F.col("t") == F.col("at")) | (F.col("settled") & (F.col("t") < F.col("at")))
+        return rows.join(F.broadcast(wanted), "run_id").where(valid).select("run_id", "step", "dggid", "state", "sumr", "nburn")
 
     def after(self, t: int) -> DataFrame:
-        """Working sets after transition ``t`` (runs that were still going)."""
-        return self.spark.read.parquet(f"{self.state_root}/t={t}")
+        """``(run_id, dggid, state, sumr, nburn)`` after transition ``t``, of runs that have as many."""
+        return self.at([(r.run_id, t, t) for r in self.runs().collect() if r.steps >= t]).drop("step")
 
     def final(self) -> DataFrame:
         """``(run_id, dggid, state, sumr, nburn)`` after each run's last transition."""
-        runs = self.runs().select("run_id", F.col("steps").alias("t"))
-        ends = sorted({r.t for r in runs.collect()})
-        return self._states().where(F.col("t").isin(ends)).join(F.broadcast(runs), ["run_id", "t"]).select("run_id", "dggid", "state", "sumr", "nburn")
+        return self.at([(r.run_id, r.steps, r.steps) for r in self.runs().collect()]).drop("step")
 
-    def history(self) -> DataFrame:
-        """Snapshots ``(run_id, step, dggid, state, sumr, nburn)``.
+    def labels(self) -> list[tuple[int, int, int]]:
+        """Snapshots as ``(run_id, step, t)``.
 
         Label 0 holds the working set after one transition; label ``k``, for
         each positive multiple of the run's ``snapshot_every`` up to
         ``steps - 1``, holds it after ``k`` transitions.
         """
-        params = self.runs().select("run_id", "steps", "snapshot_every")
-        # Only the folders of these transitions are read.
-        wanted = {1} | {k for r in params.collect() if r.snapshot_every and r.snapshot_every > 0
-                        for k in range(r.snapshot_every, r.steps, r.snapshot_every)}
-        runs = F.broadcast(params)
-        t, every = F.col("t"), F.col("snapshot_every")
-        periodic = every.isNotNull() & (every > 0) & (t > 0) & (t % every == 0) & (t <= F.col("steps") - 1)
-        labels = F.filter(
-            F.array(F.when(t == 1, F.lit(0)), F.when(periodic, t)), lambda x: x.isNotNull()
-        )
-        return (
-            self._states()
-            .where(t.isin(sorted(wanted)))
-            .join(runs, "run_id")
-            .select("run_id", F.explode(labels).alias("step"), "dggid", "state", "sumr", "nburn")
-        )
+        found = []
+        for r in self.runs().collect():
+            if r.steps >= 1:
+                found.append((r.run_id, 0, 1))
+            if r.snapshot_every and r.snapshot_every > 0:
+                found.extend((r.run_id, k, k) for k in range(r.snapshot_every, r.steps, r.snapshot_every))
+        return found
+
+    def history(self) -> DataFrame:
+        """Snapshots ``(run_id, step, dggid, state, sumr, nburn)`` at the :meth:`labels`."""
+        return self.at(self.labels())
+
+
+def stored_edges(spark: SparkSession, edges: DataFrame, path: str) -> str:
+    """Write ``edges`` to ``path`` in buckets by ``(hour, cid)``, unless they are there; the name of a table over them.
+
+    The number of buckets stands in the path, so that a resumed run finds it.
+    """
+    parent, name = path.rsplit("/", 1)
+    done = [n for n in list_dir(spark, parent) if n.startswith(f"{name}-") and path_exists(spark, f"{parent}/{n}/_SUCCESS")]
+    buckets = int(done[0].rsplit("-", 1)[1]) if done else max(1, -(-edges.count() // EDGES_PER_BUCKET))
+    location = f"{path}-{buckets}"
+    table = f"hexflow_edges_{hashlib.sha256(location.encode()).hexdigest()[:20]}"
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in edges.schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+              f"CLUSTERED BY (hour, cid) SORTED BY (hour, cid) INTO {buckets} BUCKETS LOCATION '{location}'")
+    if not done:
+        edges.repartition(buckets, "hour", "cid").write.insertInto(table, overwrite=True)
+    return table
 
 
 def run_spread(
@@ -148,72 +185,47 @@ def run_spread(
     }
     threshold = per_run({rid: float(p["threshold"]) for rid, p in params.items()})
 
-    edges_path = f"{work}/edges"
     used = edges.where(F.col("hour").isin(sorted({p["hour"] for p in params.values()})))
-    weighted = edge_attributes(cells, used, ("cid", "nb", "hour", "wind"))
-    if not path_exists(spark, f"{edges_path}/_SUCCESS"):
-        # Static overwrite leaves the _SUCCESS file that a resumed run looks for.
-        (
-            weighted
-            .repartitionByRange("hour", "cid")
-            .sortWithinPartitions("hour", "cid")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("hour")
-            .parquet(edges_path)
-        )
-    # With its schema given, a table without any edge reads as empty.
-    spread_edges = spark.read.schema(weighted.schema).parquet(edges_path)
+    weighted = edge_attributes(cells, used, ("cid", "nb", "hour", "wind")).withColumn(
+        "n_in", F.count(F.lit(1)).over(Window.partitionBy("hour", "nb")))
+    edge_table = stored_edges(spark, weighted, f"{work}/edges")
 
     state_root = result.state_root
     done = completed_transitions(spark, state_root)
     if 0 not in done:
-        start = (
-            seeds.select("run_id", "dggid")
-            .distinct()
-            .join(cells.select("dggid"), "dggid", "left_semi")
-            .where(F.col("run_id").isin(list(params)))
-            .select(
-                "run_id",
-                "dggid",
-                F.lit(1).cast("int").alias("state"),
-                F.lit(0.0).alias("sumr"),
-                F.lit(0).cast("long").alias("nburn"),
-            )
-        )
-        start.write.mode("overwrite").parquet(f"{state_root}/t=0")
+        start = seeds.select("run_id", "dggid").distinct().join(cells.select("dggid"), "dggid", "left_semi")
+        starting_front(start.where(F.col("run_id").isin(list(params)))).write.mode("overwrite").parquet(f"{state_root}/t=0")
         done = [0]
 
     last = max(done)
     target = max_steps if stop_after is None else min(max_steps, stop_after)
-    bounds = None
+    summaries = None
     for t in range(last + 1, target + 1):
         live = [rid for rid, p in params.items() if p["steps"] >= t]
-        current = result.after(t - 1).where(F.col("run_id").isin(live))
-        if bounds is None:
-            bounds = active_bounds(current)
-        # Only edges from sources in the active id range are read: edges are
-        # stored sorted by source, so the pushed-down range skips the row
-        # groups of every other part of the grid.
-        lo, hi = bounds
-        step_edges = spread_edges.where(F.col("cid").between(lo, hi) if lo is not None else F.lit(False))
+        front = spark.read.schema(FRONT_SCHEMA).parquet(f"{state_root}/t={t - 1}").where(F.col("run_id").isin(live) & ~F.col("settled"))
+        if summaries is None:
+            summaries = stored_summaries(front)
+        # Only edges of cells in the range of fresh ids are read: each bucket
+        # is sorted by source, so the pushed-down range skips the row groups
+        # of every other part of the grid.
+        ranges = [s[1:] for rid, s in summaries.items() if rid in live and s[1] is not None]
+        in_range = F.col("cid").between(min(lo for lo, _ in ranges), max(hi for _, hi in ranges)) if ranges else F.lit(False)
+        # After the first transition a kernel may change once; weights are then sent again.
+        resend = t <= 2
         # The totals are cached so that the per-run summary and the new
         # state read the edges once; a lost cached block is recomputed from
         # the stored previous state.
-        totals = target_totals(current, step_edges, kernel(t == 1), run_params=run_columns).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        totals = front_totals(front, spark.table(edge_table).where(in_range), kernel(t == 1), run_columns, resend).persist(
+            StorageLevel.MEMORY_AND_DISK)
         try:
-            summaries = run_summaries(totals)
-            largest = per_run({rid: s[0] for rid, s in summaries.items()})
-            nxt = apply_totals(totals, largest, threshold, m=m, keyed=True)
-            nxt.write.mode("overwrite").parquet(f"{state_root}/t={t}")
+            before = {} if resend else {rid: s[0] for rid, s in summaries.items()}
+            summaries = {rid: (max((w for w in (s[0], before.get(rid)) if w is not None), default=None), *s[1:])
+                         for rid, s in front_summaries(totals).items()}
+            largest = per_run({rid: s[0] for rid, s in summaries.items()}).cast("double")
+            advance_front(totals, largest, threshold, m).write.mode("overwrite").parquet(f"{state_root}/t={t}")
         finally:
             totals.unpersist()
-        following = [rid for rid in summaries if params[rid]["steps"] >= t + 1]
-        los = [summaries[rid][1] for rid in following if summaries[rid][1] is not None]
-        his = [summaries[rid][2] for rid in following if summaries[rid][2] is not None]
-        bounds = (min(los), max(his)) if los else (None, None)
+    spark.sql(f"DROP TABLE {edge_table}")  # the files stay
     return result
 
 
