@@ -22,6 +22,7 @@ from hexflow.plans.inputs import (
     VALID_DETECTIONS_CTE,
     Inputs,
 )
+from hexflow.plans.saved_runs import default_store, run_key, save_run, saved_run
 from hexflow.plans.spread import RUN_COLUMNS, SpreadResult, make_runs, run_spread
 from hexflow.session import new_work_dir
 from hexflow.sources.text import write_pipe_text
@@ -29,6 +30,7 @@ from hexflow.sources.text import write_pipe_text
 # Scenario ids of the study table.
 MAIN_RUN = 1
 WIND_RUNS = [2, 3, 4]
+CALM_RUN = 4  # the wind run without wind
 LAND_COVER_RUNS = [5, 6]
 HISTORY_RUN = 8
 
@@ -104,6 +106,16 @@ def main_run(spark: SparkSession, inputs: Inputs, *, threshold: float | None = N
     return run_scenarios(spark, inputs, runs, inputs.edges, work_dir=work_dir, stop_after=stop_after)
 
 
+# Raw tables that a study's runs depend on.
+MAIN_TABLES = ["grid_cells", "cell_edges", "fire_detections", "scenario_runs"]
+STUDY_TABLES = ["grid_cells", "test_edges", "scenario_runs", "run_ignitions"]
+
+
+def saved_main_run(spark: SparkSession, inputs: Inputs, store: str | None = None) -> SpreadResult:
+    """The main run from the store of saved runs; computed and saved if it isn't there."""
+    return saved_run(inputs, "main", [MAIN_RUN], MAIN_TABLES, lambda: main_run(spark, inputs), store)
+
+
 def finish_main_run(spark: SparkSession, inputs: Inputs, result: SpreadResult) -> DataFrame:
     """Write the final state and its pipe-delimited GIS export; return the state."""
     final = with_cell_attributes(result.final().drop("run_id"), inputs.cells)
@@ -118,7 +130,9 @@ def main_terrain_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main model: detection seeds, terrain kernel, 26 transitions, with geometry."""
     inputs = Inputs(spark, data_dir)
     validate_keys(inputs)
-    return finish_main_run(spark, inputs, main_run(spark, inputs))
+    result = main_run(spark, inputs)
+    save_run(default_store(spark), run_key(inputs, "main", [MAIN_RUN], MAIN_TABLES), result)
+    return finish_main_run(spark, inputs, result)
 
 
 def resume_main_run(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
@@ -173,13 +187,26 @@ def _test_edges(inputs: Inputs) -> DataFrame:
     return override_by_direction(inputs.test_edges.where(F.col("hour") == 1))
 
 
-def wind_study(spark: SparkSession, inputs: Inputs, run_ids: list[int] = WIND_RUNS) -> SpreadResult:
-    return run_scenarios(spark, inputs, inputs.scenarios(run_ids), _test_edges(inputs))
+def wind_study(spark: SparkSession, inputs: Inputs) -> SpreadResult:
+    return run_scenarios(spark, inputs, inputs.scenarios(WIND_RUNS), _test_edges(inputs))
+
+
+def saved_wind_study(spark: SparkSession, inputs: Inputs, store: str | None = None) -> SpreadResult:
+    """The three wind runs from the store of saved runs; computed and saved if they aren't there."""
+    return saved_run(inputs, "wind", WIND_RUNS, STUDY_TABLES, lambda: wind_study(spark, inputs), store)
+
+
+def saved_wind_history(spark: SparkSession, inputs: Inputs, run_ids: list[int] = WIND_RUNS) -> DataFrame:
+    """Snapshots of some of the wind runs, from the saved study."""
+    study = saved_wind_study(spark, inputs)
+    return study.at([m for m in study.labels() if m[0] in run_ids])
 
 
 def wind_sensitivity_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three wind runs over the test edges with snapshots, written by run and label."""
-    result = wind_study(spark, Inputs(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    result = wind_study(spark, inputs)
+    save_run(default_store(spark), run_key(inputs, "wind", WIND_RUNS, STUDY_TABLES), result)
     path = f"{result.work_dir}/output/history"
     history = result.history()
     history.write.mode("overwrite").partitionBy("run_id", "step").parquet(path)
@@ -191,9 +218,16 @@ def land_cover_study(spark: SparkSession, inputs: Inputs) -> SpreadResult:
     return run_scenarios(spark, inputs, inputs.scenarios(LAND_COVER_RUNS), edges, kernel=land_cover_kernel)
 
 
+def saved_land_cover_study(spark: SparkSession, inputs: Inputs, store: str | None = None) -> SpreadResult:
+    """The two land-cover runs from the store of saved runs; computed and saved if they aren't there."""
+    return saved_run(inputs, "land-cover", LAND_COVER_RUNS, STUDY_TABLES, lambda: land_cover_study(spark, inputs), store)
+
+
 def land_cover_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two land-cover runs (51 and 71 transitions) with snapshots every ten."""
-    return land_cover_study(spark, Inputs(spark, data_dir)).history()
+    inputs = Inputs(spark, data_dir)
+    result = land_cover_study(spark, inputs)
+    return save_run(default_store(spark), run_key(inputs, "land-cover", LAND_COVER_RUNS, STUDY_TABLES), result).history()
 
 
 def scenario_batch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,14 +244,14 @@ def scenario_batch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescale_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wind-study history with labels turned into snapshot ordinals (label / 10)."""
-    history = wind_study(spark, Inputs(spark, data_dir)).history()
+    history = saved_wind_history(spark, Inputs(spark, data_dir))
     return history.select("run_id", "dggid", "state", (F.col("step") / 10).cast("int").alias("ordinal"))
 
 
 def first_seen_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell of wind run 2: first label present, first label reached, polygon."""
     inputs = Inputs(spark, data_dir)
-    history = wind_study(spark, inputs, [2]).history()
+    history = saved_wind_history(spark, inputs, [2])
     firsts = history.groupBy("dggid").agg(
         F.min("step").alias("first_label"),
         F.min(F.when(F.col("state") > 0, F.col("step"))).alias("reached_label"),
@@ -230,7 +264,7 @@ def first_seen_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final state of the main run with each cell's vertex ring and lattice position."""
     inputs = Inputs(spark, data_dir)
-    final = main_run(spark, inputs).final().drop("run_id")
+    final = saved_main_run(spark, inputs).final().drop("run_id")
     shapes = cell_vertices(inputs.cells).select("dggid", "vertices").join(
         inputs.cells.select("dggid", "i", "j"), "dggid"
     )
@@ -242,9 +276,8 @@ def write_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     from hexflow.sources.text import read_snapshots
 
     inputs = Inputs(spark, data_dir)
-    result = wind_study(spark, inputs)
-    history = result.history().join(inputs.cells.select("dggid", "i", "j", "wkt"), "dggid", "left")
-    path = f"{result.work_dir}/output/snapshots"
+    history = saved_wind_history(spark, inputs).join(inputs.cells.select("dggid", "i", "j", "wkt"), "dggid", "left")
+    path = f"{new_work_dir(spark, 'snapshots')}/text"
     from hexflow.sources.text import write_snapshots as write_snapshot_text
 
     write_snapshot_text(history, path, ["dggid", "i", "j", "wkt", "state"])
@@ -253,33 +286,35 @@ def write_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("run_id", "step", "dggid", "i", "j", "wkt", "state")
 
 
+def arrivals(result: SpreadResult) -> DataFrame:
+    """``(dggid, arrival)``: the transition after which a cell of a single run was first reached, null if never."""
+    reached = F.min(F.when(F.col("state") > 0, F.col("t"))).cast("int")
+    return result.states().groupBy("dggid").agg(reached.alias("arrival"))
+
+
 def arrival_transition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transition at which each cell of the main run was first reached (0 for seeds)."""
-    inputs = Inputs(spark, data_dir)
-    result = main_run(spark, inputs)
-    arrivals = result.states().groupBy("dggid").agg(F.min(F.when(F.col("state") > 0, F.col("t"))).alias("arrival"))
-    return result.final().select("dggid").join(arrivals, "dggid", "left").select(
-        "dggid", F.col("arrival").cast("int")
-    )
+    return arrivals(saved_main_run(spark, Inputs(spark, data_dir)))
+
+
+def front_cells(inputs: Inputs, final: DataFrame) -> DataFrame:
+    """Reached cells of ``(dggid, state)`` with an hour-1 edge to an unreached or outside cell."""
+    reached = final.where(F.col("state") > 0)
+    # An edge leads to the front if its target is not a reached working-set cell.
+    open_edges = inputs.cell_edges_at(1).join(reached.select(F.col("dggid").alias("nb")), "nb", "left_anti")
+    return reached.join(open_edges.select(F.col("cid").alias("dggid")), "dggid", "left_semi")
 
 
 def fire_front_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reached cells of the main run with an hour-1 edge to an unreached or outside cell."""
     inputs = Inputs(spark, data_dir)
-    final = main_run(spark, inputs).final().select("dggid", "state")
-    reached = final.where(F.col("state") > 0)
-    burnt_targets = reached.select(F.col("dggid").alias("nb"))
-    edges = inputs.cell_edges_at(1).select("cid", "nb")
-    # An edge leads to the front if its target is not a reached working-set cell.
-    open_edges = edges.join(burnt_targets, "nb", "left_anti")
-    fronts = reached.join(open_edges.select(F.col("cid").alias("dggid")), "dggid", "left_semi")
-    return fronts.select("dggid", "state")
+    return front_cells(inputs, saved_main_run(spark, inputs).final().select("dggid", "state"))
 
 
 def reached_by_land_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of the main run's working set per land-cover class: all, reached, terminal."""
     inputs = Inputs(spark, data_dir)
-    final = main_run(spark, inputs).final()
+    final = saved_main_run(spark, inputs).final()
     return (
         final.join(inputs.cells.select("dggid", "luse"), "dggid", "left")
         .groupBy("luse")
@@ -299,17 +334,18 @@ def spread_curve_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells reached at label 50 in exactly one of wind run 2 and calm run 4."""
-    history = wind_study(spark, Inputs(spark, data_dir)).history().where(F.col("step") == 50)
+    history = saved_wind_history(spark, Inputs(spark, data_dir), [2, CALM_RUN]).where(F.col("step") == 50)
     reached = history.where(F.col("state") > 0)
     per_cell = reached.groupBy("dggid").agg(
-        F.max(F.col("run_id") == 2).alias("in_wind"), F.max(F.col("run_id") == 4).alias("in_calm")
+        F.max(F.col("run_id") == 2).alias("in_wind"), F.max(F.col("run_id") == CALM_RUN).alias("in_calm")
     )
     wind = F.coalesce(F.col("in_wind"), F.lit(False))
     calm = F.coalesce(F.col("in_calm"), F.lit(False))
     return per_cell.where(wind != calm).select("dggid", wind.alias("in_wind"), calm.alias("in_calm"))
 
 
-def _observed_cells(inputs: Inputs) -> DataFrame:
+def observed_cells(inputs: Inputs) -> DataFrame:
+    """Cells with a detection in the main run's seeding window or the week after it."""
     window = inputs.scenario(MAIN_RUN)
     end = window["window_end"] + dt.timedelta(days=7)
     return inputs.detection_cells(window["window_start"], end)
@@ -340,9 +376,9 @@ def _match_scores(simulated: DataFrame, observed: DataFrame, keys: DataFrame) ->
 def simulated_vs_observed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reached cells of the main run against cells with detections in the following week."""
     inputs = Inputs(spark, data_dir)
-    result = main_run(spark, inputs)
+    result = saved_main_run(spark, inputs)
     simulated = result.final().where(F.col("state") > 0).select("run_id", "dggid")
-    scores = _match_scores(simulated, _observed_cells(inputs), result.runs())
+    scores = _match_scores(simulated, observed_cells(inputs), result.runs())
     return scores.select("true_pos", "false_pos", "false_neg", "f1")
 
 
@@ -366,7 +402,7 @@ def calibrate_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     result = main_run_variants(spark, inputs, CALIBRATION_THRESHOLDS)
     runs = result.runs().select("run_id", "threshold")
     simulated = result.final().where(F.col("state") > 0).select("run_id", "dggid")
-    scores = _match_scores(simulated, _observed_cells(inputs), runs)
+    scores = _match_scores(simulated, observed_cells(inputs), runs)
     scored = runs.join(scores, "run_id").select("threshold", F.coalesce(F.col("f1"), F.lit(0.0)).alias("f1"))
     best = scored.orderBy(F.col("f1").desc(), F.col("threshold").asc()).select("threshold").limit(1)
     best_threshold = best.select(F.max("threshold")).scalar()
@@ -380,7 +416,7 @@ ENSEMBLE_SEED = 20190723
 
 
 def reach_probability_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of ensemble members (random thresholds) in which each cell is reached.
+    """Share of ensemble members (random thresholds) in which each cell is reached, 0 for cells far from any fire.
 
     Thresholds are drawn from a seeded generator so the ensemble is
     reproducible; all members run together as one batch.
@@ -392,15 +428,10 @@ def reach_probability_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     thresholds = [round(rng.uniform(lo, hi), 6) for _ in range(ENSEMBLE_MEMBERS)]
     inputs = Inputs(spark, data_dir)
     result = main_run_variants(spark, inputs, thresholds)
-    members = F.lit(float(len(thresholds)))
-    return result.final().groupBy("dggid").agg(
-        F.count(F.when(F.col("state") > 0, 1)).alias("n_reached"),
-        F.count(F.lit(1)).alias("n_present"),
-    ).select(
-        "dggid",
-        "n_reached",
-        (F.col("n_reached") / members).alias("reach_probability"),
-    )
+    reached = result.final().where("state > 0").groupBy("dggid").agg(F.count(F.lit(1)).alias("n_reached"))
+    counted = inputs.cells.select("dggid").join(reached, "dggid", "left")
+    return counted.select("dggid", F.coalesce("n_reached", F.lit(0)).alias("n_reached")).withColumn(
+        "reach_probability", F.col("n_reached") / F.lit(float(len(thresholds))))
 
 
 # Reference SQL (DuckDB over the raw tables) of the three-transition run, one

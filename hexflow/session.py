@@ -78,3 +78,16 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
+
+
+def file_versions(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and modification time of every file under ``path``, sorted: another list means other data."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().getName()} {status.getLen()} {status.getModificationTime()}")
+    return sorted(found)

@@ -5,7 +5,7 @@ import os
 import pytest
 from helpers import assert_same_rows
 
-from hexflow.plans import detections, graph, ingest, layers, runs, steps
+from hexflow.plans import detections, graph, ingest, layers, products, runs, steps
 
 CASES = [
     (ingest.ingest_grid_cells, ingest.CLEAN_CELLS_SQL),
@@ -70,6 +70,8 @@ CASES = [
     (layers.combine_layers, layers.COMBINED_CELLS_SQL),
     (layers.build_edges, layers.LATTICE_EDGES_SQL),
     (layers.wind_to_edges, layers.EDGE_WIND_SQL),
+    (products.main_run_products, products.MAIN_RUN_PRODUCTS_SQL),
+    (products.sensitivity_study, products.SENSITIVITY_STUDY_SQL),
     (detections.late_detection_report, detections.LATE_ARRIVALS_SQL),
 ]
 
