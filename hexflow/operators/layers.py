@@ -78,3 +78,29 @@ def wind_to_edges(edges: DataFrame, wind: DataFrame) -> DataFrame:
     return edges.join(w, ["cid", "hour"], "left").select(
         "cid", "nb", "hour", "direction", (F.col("speed") * F.cos(angle)).alias("wind_along")
     )
+
+
+# Cells along each axis between the centres of two neighbouring coarse cells.
+COARSE_STEP = 3
+
+
+def coarsen_cells(cells: DataFrame) -> DataFrame:
+    """Cells merged nine into one: ``(i, j, n_cells, dem, luse)`` on a lattice three times as wide.
+
+    Coarse cell ``(a, b)`` is centred on position ``(3a, 3b)`` and takes the cells that are
+    nearest to it; of equally near centres the smallest ``a``, then ``b`` counts.  A
+    position's nearest centre is a corner of the rhombus of centres around it.
+    Elevations are averaged, the most frequent land cover wins (ties: smaller code);
+    unknown values don't count.
+    """
+    def below(position: str) -> F.Column:
+        return ((F.col(position) - F.pmod(position, F.lit(COARSE_STEP))) / COARSE_STEP).cast("long")
+
+    def centre(a: int, b: int) -> F.Column:
+        di = F.pmod("i", F.lit(COARSE_STEP)) - COARSE_STEP * a
+        dj = F.pmod("j", F.lit(COARSE_STEP)) - COARSE_STEP * b
+        return F.struct((di * di + di * dj + dj * dj).alias("distance"), (below("i") + a).alias("a"), (below("j") + b).alias("b"))
+
+    nearest = F.array_min(F.array(*[centre(a, b) for a in (0, 1) for b in (0, 1)]))
+    return cells.select(nearest.alias("c"), "dem", "luse").groupBy(F.col("c.a").alias("i"), F.col("c.b").alias("j")).agg(
+        F.count(F.lit(1)).alias("n_cells"), F.avg("dem").alias("dem"), F.mode("luse", deterministic=True).alias("luse"))

@@ -21,7 +21,8 @@ from hexflow.plans.inputs import (
 from hexflow.session import new_work_dir
 from hexflow.sources.cells import CLEAN_CELL_COLUMNS, clean_cells, distinct_rows, write_clean_cells
 from hexflow.sources.detections import DetectionStore
-from hexflow.sources.edges import clean_edges, coerce_wind as coerce_wind_op, compact_to_common, wind_parse_report, write_edges
+from hexflow.sources.edges import coerce_wind as coerce_wind_op, compact_to_common, counted_edges, wind_parse_report, write_edges
+from hexflow.sources.points import read_downloads
 from hexflow.sources.text import read_pipe_text, write_pipe_text
 from hexflow.sources.wind import clean_wind
 
@@ -37,9 +38,12 @@ def ingest_cell_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean edges written partitioned by hour, plus a wind-parsing report."""
     raw = Inputs(spark, data_dir).raw("cell_edges")
     out = new_work_dir(spark, "edges")
-    write_edges(clean_edges(raw), f"{out}/edges")
-    wind_parse_report(raw).write.mode("overwrite").parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/edges").select("id", "cid", "nb", "direction", "hour", "wind")
+    edges = counted_edges(raw)
+    write_edges(edges, f"{out}/edges")
+    # With its schema given, a table without any edge reads as empty.
+    stored = spark.read.schema(edges.schema).parquet(f"{out}/edges")
+    wind_parse_report(stored).write.mode("overwrite").parquet(f"{out}/report")
+    return stored.select("id", "cid", "nb", "direction", "hour", "wind")
 
 
 def ingest_test_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +58,15 @@ def ingest_fire_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table()
 
 
+def read_point_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detections of all point shapefiles; damaged downloads are quarantined with a reason."""
+    downloads = read_downloads(Inputs(spark, data_dir).raw("point_files"))
+    out = new_work_dir(spark, "point-files")
+    downloads.table.write.parquet(f"{out}/detections")
+    downloads.quarantine.write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/detections")
+
+
 def ingest_wind_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest forecast issue per cell and hour; conflicting pairs quarantined."""
     result = clean_wind(Inputs(spark, data_dir).raw("wind_hourly"))

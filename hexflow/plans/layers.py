@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hexflow.operators import layers as ops
 from hexflow.plans.inputs import CLEAN_CELLS_CTE, CLEAN_EDGES_CTE, CLEAN_WIND_CTE, Inputs
@@ -37,7 +38,20 @@ def wind_to_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     along = ops.wind_to_edges(inputs.edges, inputs.wind)
     path = f"{new_work_dir(spark, 'edge-wind')}/edges"
     along.write.mode("overwrite").partitionBy("hour").parquet(path)
-    return spark.read.parquet(path).select("cid", "nb", "hour", "wind_along")
+    # With its schema given, a table without any edge reads as empty.
+    return spark.read.schema(along.schema).parquet(path).select("cid", "nb", "hour", "wind_along")
+
+
+def coarsen_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid two resolutions coarser, for test runs: a cell table and its edge table.
+
+    Coarse cells are known by their position, so ``cid`` and ``nb`` of the edges are structs ``(i, j)``.
+    """
+    out = new_work_dir(spark, "coarse-grid")
+    ops.coarsen_cells(Inputs(spark, data_dir).cells).write.parquet(f"{out}/cells")
+    coarse = spark.read.parquet(f"{out}/cells")
+    ops.build_edges(coarse.select(F.struct("i", "j").alias("dggid"), "i", "j")).write.parquet(f"{out}/edges")
+    return coarse
 
 
 # Reference SQL (DuckDB over the raw tables) of the preparation jobs.
@@ -82,3 +96,19 @@ EDGE_WIND_SQL = f"""WITH {CLEAN_EDGES_CTE}, {CLEAN_WIND_CTE}
 SELECT e.cid, e.nb, e.hour,
        w.speed * cos(radians(w.toward_deg - ((90 + 60 * (e.direction - 1)) % 360))) AS wind_along
 FROM clean_edges e LEFT JOIN clean_wind w ON w.dggid = e.cid AND w.hour = e.hour"""
+
+# Every centre within reach of a position is tried.
+COARSE_CELLS_SQL = f"""WITH {CLEAN_CELLS_CTE},
+centres AS (
+    SELECT c.dggid, c.dem, c.luse, CAST(floor(c.i / 3.0) AS BIGINT) + x.d AS a, CAST(floor(c.j / 3.0) AS BIGINT) + y.d AS b, c.i, c.j
+    FROM clean_cells c, (SELECT unnest([-2, -1, 0, 1, 2]) AS d) x, (SELECT unnest([-2, -1, 0, 1, 2]) AS d) y
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY dggid ORDER BY
+        (i - 3 * a) * (i - 3 * a) + (i - 3 * a) * (j - 3 * b) + (j - 3 * b) * (j - 3 * b), a, b) AS place FROM centres
+),
+members AS (SELECT a AS i, b AS j, dem, luse FROM ranked WHERE place = 1),
+cover AS (SELECT i, j, luse, row_number() OVER (PARTITION BY i, j ORDER BY count(*) DESC, luse) AS place
+          FROM members WHERE luse IS NOT NULL GROUP BY i, j, luse)
+SELECT m.i, m.j, count(*) AS n_cells, avg(m.dem) AS dem, any_value(c.luse) AS luse
+FROM members m LEFT JOIN (SELECT * FROM cover WHERE place = 1) c ON c.i = m.i AND c.j = m.j GROUP BY m.i, m.j"""

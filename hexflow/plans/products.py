@@ -5,26 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hexflow.functions.kernels import combined_kernel
 from hexflow.operators.dissolve import dissolve_cells
 from hexflow.operators.history import first_labels, history_changes
-from hexflow.plans.inputs import CLEAN_CELLS_CTE, Inputs
+from hexflow.operators.layers import build_edges, samples_to_cells, wind_to_edges
+from hexflow.plans.inputs import CLEAN_CELLS_CTE, CLEAN_WIND_CTE, Inputs
+from hexflow.plans.layers import SAMPLED_LAYERS_CTE
 from hexflow.plans.runs import (
     CALM_RUN,
+    DETECTION_CTES,
     LAND_COVER_RUNS,
     LAND_COVER_STUDY_SQL,
+    MAIN_RUN,
     MAIN_RUN_CTES,
     MAIN_STEPS,
     OBSERVED_CELLS_CTE,
     WIND_RUNS,
     WIND_STUDY_SQL,
     arrivals,
+    chain_ctes,
+    detection_seeds,
+    detection_seeds_sql,
     front_cells,
     observed_cells,
     saved_land_cover_study,
     saved_main_run,
     saved_wind_study,
+    scenario_value,
 )
-from hexflow.plans.spread import SpreadResult
+from hexflow.plans.spread import RUN_COLUMNS, SpreadResult, run_spread
 from hexflow.session import new_work_dir, path_exists
 from hexflow.sources.text import write_pipe_text
 
@@ -129,6 +138,32 @@ def sensitivity_study(spark: SparkSession, data_dir: str, store: str | None = No
         "run_id", "step", "name", "n_cells", "n_reached", "n_terminal", "n_new", "only_run", "only_calm")
 
 
+# How strongly wind along an edge speeds the fire in a run from raw layers.
+WIND_COEFFICIENT = 0.8
+
+
+def raw_layers_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main run on layers put on the grid here: sampled elevation and land cover, and hourly wind.
+
+    The cell table gives only ids, positions and polygons.  Seeds, threshold and length
+    are the main run's.  The prepared cells and edges and the final state are written.
+    """
+    inputs = Inputs(spark, data_dir)
+    runs = inputs.scenarios([MAIN_RUN]).withColumn("wind_coef", F.lit(WIND_COEFFICIENT))
+    out = new_work_dir(spark, "raw-layers")
+    sampled = samples_to_cells(inputs.raw("layer_samples")).select("dggid", F.col("dem_mean").alias("dem"), F.col("luse_mode").alias("luse"))
+    inputs.cells.drop("dem", "luse").join(sampled, "dggid", "left").write.parquet(f"{out}/cells")
+    cells = spark.read.parquet(f"{out}/cells")
+    hourly = build_edges(cells).withColumn("hour", F.lit(inputs.scenario(MAIN_RUN)["hour"]))
+    wind_to_edges(hourly, inputs.wind).withColumnRenamed("wind_along", "wind").write.parquet(f"{out}/edges")
+    edges = spark.read.parquet(f"{out}/edges")
+    result = run_spread(spark, cells, edges, detection_seeds(inputs, runs), runs.select(*RUN_COLUMNS),
+                        kernel=lambda first: combined_kernel(F.col("wind_coef")))
+    final = result.final().drop("run_id").join(cells.select("dggid", "dem", "luse"), "dggid", "left")
+    final.write.parquet(f"{out}/final_state")
+    return spark.read.parquet(f"{out}/final_state")
+
+
 MAIN_RUN_PRODUCTS_SQL = MAIN_RUN_CTES + f""",{OBSERVED_CELLS_CTE},
 every_step AS (
 """ + "\nUNION ALL\n".join(f"    SELECT {t} AS t, dggid FROM m{t} WHERE state > 0" for t in range(MAIN_STEPS + 1)) + f"""
@@ -160,3 +195,15 @@ FROM counts n JOIN scenario_runs s USING (run_id)"""
 
 BURNT_CELLS_SQL = f"""WITH {CLEAN_CELLS_CTE}, final AS ({MAIN_RUN_CTES} SELECT dggid, state FROM m{MAIN_STEPS})
 SELECT c.dggid, c.i, c.j, c.wkt FROM clean_cells c JOIN final f USING (dggid) WHERE f.state > 0"""
+
+# The wind of a neighbour direction d along its bearing, 90 + 60 (d - 1) degrees.
+RAW_LAYERS_RUN_SQL = "WITH " + ",".join([*DETECTION_CTES, CLEAN_WIND_CTE, SAMPLED_LAYERS_CTE, f"""
+layer_cells AS (SELECT c.dggid, c.i, c.j, s.dem_mean AS dem, s.luse_mode AS luse FROM clean_cells c LEFT JOIN sampled s USING (dggid)),
+offsets(direction, di, dj) AS (VALUES (1, 1, 0), (2, 1, -1), (3, 0, -1), (4, -1, 0), (5, -1, 1), (6, 0, 1)),
+layer_edges AS MATERIALIZED (
+    SELECT s.dggid AS cid, d.dggid AS nb, exp(atan(d.dem - s.dem)) * CASE WHEN s.luse = 17 THEN 0.0 ELSE 1.0 END
+           * exp(0.8 * w.speed * cos(radians(w.toward_deg - ((90 + 60 * (o.direction - 1)) % 360)))) AS w
+    FROM layer_cells s CROSS JOIN offsets o JOIN layer_cells d ON d.i = s.i + o.di AND d.j = s.j + o.dj
+    LEFT JOIN clean_wind w ON w.dggid = s.dggid AND w.hour = {scenario_value(MAIN_RUN, "hour")}
+)"""] + chain_ctes("m", detection_seeds_sql(MAIN_RUN), MAIN_STEPS, scenario_value(MAIN_RUN, "threshold"), "layer_edges")) + f"""
+SELECT m.*, c.dem, c.luse FROM m{MAIN_STEPS} m LEFT JOIN layer_cells c USING (dggid)"""

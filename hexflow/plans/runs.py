@@ -58,7 +58,7 @@ def _ids_seeds(inputs: Inputs, run_ids: list[int]) -> DataFrame:
     return inputs.ignitions().where(F.col("run_id").isin(run_ids)).select("run_id", "dggid")
 
 
-def _detection_seeds(inputs: Inputs, runs: DataFrame) -> DataFrame:
+def detection_seeds(inputs: Inputs, runs: DataFrame) -> DataFrame:
     """Seeds of detection-ignited runs: cells with a detection in the run's window.
 
     Each run's window is expanded to its days, so detections meet runs in an
@@ -80,7 +80,7 @@ def scenario_seeds(inputs: Inputs, runs: DataFrame) -> DataFrame:
     listed = listed.select("run_id", "dggid")
     if runs.where(F.col("ignition_source") == "detections").isEmpty():
         return listed  # no need to place any detection
-    return listed.unionByName(_detection_seeds(inputs, runs))
+    return listed.unionByName(detection_seeds(inputs, runs))
 
 
 def run_scenarios(spark: SparkSession, inputs: Inputs, runs: DataFrame, edges: DataFrame, *, kernel=None,
@@ -577,7 +577,7 @@ FROM history h LEFT JOIN clean_cells c USING (dggid)"""
 # Reference SQL of the detection-seeded runs.  Detections are placed in cells
 # in SQL (LOCATED_DETECTIONS_CTE); the main run is unrolled into 26 steps.
 
-def _scenario_value(run_id: int, column: str) -> str:
+def scenario_value(run_id: int, column: str) -> str:
     return f"(SELECT {column} FROM scenario_runs WHERE run_id = {run_id})"
 
 
@@ -586,17 +586,17 @@ def _terrain_edges_cte(name: str, run_id: int) -> str:
 {name} AS (
     SELECT e.cid, e.nb, exp(atan(d.dem - s.dem)) * CASE WHEN s.luse = 17 THEN 0.0 ELSE 1.0 END AS w
     FROM clean_edges e JOIN clean_cells s ON s.dggid = e.cid JOIN clean_cells d ON d.dggid = e.nb
-    WHERE e.hour = {_scenario_value(run_id, "hour")}
+    WHERE e.hour = {scenario_value(run_id, "hour")}
 )"""
 
 
-def _detection_seeds_sql(run_id: int) -> str:
+def detection_seeds_sql(run_id: int) -> str:
     return f"""SELECT DISTINCT dggid, 1 AS state, 0.0 AS sumr, 0 AS nburn FROM located
     WHERE dggid IS NOT NULL
-      AND acq_date BETWEEN {_scenario_value(run_id, "window_start")} AND {_scenario_value(run_id, "window_end")}"""
+      AND acq_date BETWEEN {scenario_value(run_id, "window_start")} AND {scenario_value(run_id, "window_end")}"""
 
 
-def _chain(prefix: str, seeds_sql: str, steps: int, threshold: str, edges: str,
+def chain_ctes(prefix: str, seeds_sql: str, steps: int, threshold: str, edges: str,
            first_edges: str | None = None) -> list[str]:
     ctes = [f"\n{prefix}0 AS MATERIALIZED (\n    {seeds_sql}\n)"]
     for t in range(1, steps + 1):
@@ -607,18 +607,18 @@ def _chain(prefix: str, seeds_sql: str, steps: int, threshold: str, edges: str,
 
 MAIN_STEPS = 26
 
-_DETECTION_BASE = [CLEAN_CELLS_CTE, CLEAN_EDGES_CTE, VALID_DETECTIONS_CTE, LOCATED_DETECTIONS_CTE]
+DETECTION_CTES = [CLEAN_CELLS_CTE, CLEAN_EDGES_CTE, VALID_DETECTIONS_CTE, LOCATED_DETECTIONS_CTE]
 
 OBSERVED_CELLS_CTE = f"""
 observed AS (
     SELECT DISTINCT dggid FROM located
-    WHERE dggid IS NOT NULL AND acq_date BETWEEN {_scenario_value(MAIN_RUN, "window_start")}
-          AND CAST({_scenario_value(MAIN_RUN, "window_end")} + INTERVAL 7 DAY AS DATE)
+    WHERE dggid IS NOT NULL AND acq_date BETWEEN {scenario_value(MAIN_RUN, "window_start")}
+          AND CAST({scenario_value(MAIN_RUN, "window_end")} + INTERVAL 7 DAY AS DATE)
 )"""
 
 MAIN_RUN_CTES = "WITH " + ",".join(
-    _DETECTION_BASE + [_terrain_edges_cte("main_edges", MAIN_RUN)]
-    + _chain("m", _detection_seeds_sql(MAIN_RUN), MAIN_STEPS, _scenario_value(MAIN_RUN, "threshold"), "main_edges")
+    DETECTION_CTES + [_terrain_edges_cte("main_edges", MAIN_RUN)]
+    + chain_ctes("m", detection_seeds_sql(MAIN_RUN), MAIN_STEPS, scenario_value(MAIN_RUN, "threshold"), "main_edges")
 )
 
 _FINAL = f"m{MAIN_STEPS}"
@@ -667,8 +667,8 @@ FROM {_FINAL} m LEFT JOIN clean_cells c USING (dggid) LEFT JOIN cell_vertices v
 HISTORY_STEPS, HISTORY_EVERY = 12, 4
 
 HISTORY_CTES = "WITH " + ",".join(
-    _DETECTION_BASE + [_terrain_edges_cte("history_edges", HISTORY_RUN)]
-    + _chain("h", _detection_seeds_sql(HISTORY_RUN), HISTORY_STEPS, _scenario_value(HISTORY_RUN, "threshold"),
+    DETECTION_CTES + [_terrain_edges_cte("history_edges", HISTORY_RUN)]
+    + chain_ctes("h", detection_seeds_sql(HISTORY_RUN), HISTORY_STEPS, scenario_value(HISTORY_RUN, "threshold"),
              "history_edges")
 )
 
@@ -681,9 +681,9 @@ SPREAD_CURVE_SQL = f"""WITH history AS ({HISTORY_SQL})
 SELECT step, state, count(*) AS n_cells FROM history GROUP BY step, state"""
 
 CALIBRATION_SQL = "WITH " + ",".join(
-    _DETECTION_BASE + [_terrain_edges_cte("main_edges", MAIN_RUN)]
+    DETECTION_CTES + [_terrain_edges_cte("main_edges", MAIN_RUN)]
     + [cte for k, thr in enumerate(CALIBRATION_THRESHOLDS)
-       for cte in _chain(f"c{k}_", _detection_seeds_sql(MAIN_RUN), MAIN_STEPS, str(thr), "main_edges")]
+       for cte in chain_ctes(f"c{k}_", detection_seeds_sql(MAIN_RUN), MAIN_STEPS, str(thr), "main_edges")]
     + [OBSERVED_CELLS_CTE]
 ) + """,
 scores AS (
@@ -718,7 +718,7 @@ BATCH_SCENARIOS = [
 
 def _batch_edges_cte(run_id: int, preset: str) -> list[str]:
     terrain = "exp(atan(d.dem - s.dem)) * CASE WHEN s.luse = 17 THEN 0.0 ELSE 1.0 END"
-    wind = f"exp({_scenario_value(run_id, 'wind_coef')} * e.wind)"
+    wind = f"exp({scenario_value(run_id, 'wind_coef')} * e.wind)"
     weights = {
         "terrain": [("", terrain)],
         "wind": [("", wind)],
@@ -730,7 +730,7 @@ def _batch_edges_cte(run_id: int, preset: str) -> list[str]:
 b{run_id}_edges{suffix} AS (
     SELECT e.cid, e.nb, {w} AS w
     FROM clean_edges e JOIN clean_cells s ON s.dggid = e.cid JOIN clean_cells d ON d.dggid = e.nb
-    WHERE e.hour = {_scenario_value(run_id, "hour")}
+    WHERE e.hour = {scenario_value(run_id, "hour")}
 )""" for suffix, w in weights]
 
 
@@ -743,10 +743,10 @@ def _batch_sql() -> str:
     """One self-contained query per scenario, unioned, so no single WITH list grows with the batch."""
     parts = []
     for run_id, preset, steps, source in BATCH_SCENARIOS:
-        ctes = list(_DETECTION_BASE) + _batch_edges_cte(run_id, preset)
-        seeds = _detection_seeds_sql(run_id) if source == "detections" else _listed_seeds_sql(run_id)
+        ctes = list(DETECTION_CTES) + _batch_edges_cte(run_id, preset)
+        seeds = detection_seeds_sql(run_id) if source == "detections" else _listed_seeds_sql(run_id)
         first = f"b{run_id}_edges_first" if preset == "land_cover" else None
-        ctes += _chain(f"b{run_id}_w", seeds, steps, _scenario_value(run_id, "threshold"), f"b{run_id}_edges", first)
+        ctes += chain_ctes(f"b{run_id}_w", seeds, steps, scenario_value(run_id, "threshold"), f"b{run_id}_edges", first)
         parts.append(
             "SELECT * FROM (WITH " + ",".join(ctes)
             + f"\nSELECT {run_id} AS run_id, dggid, state, sumr, nburn FROM b{run_id}_w{steps})"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hexflow.functions.weights import LAND_COVER_CODES
+from hexflow.sources.text import LoadedText, read_delimited
 
 RAW_CELL_SCHEMA = T.StructType(
     [
@@ -39,16 +40,9 @@ class CleanCells(NamedTuple):
     quarantine: DataFrame
 
 
-def read_cells_text(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
-    """Read a headerless, delimited cell lookup file with the 8-column layout."""
-    return (
-        spark.read.option("sep", sep)
-        .option("header", "false")
-        .option("nullValue", "NA")
-        .option("mode", "FAILFAST")
-        .schema(RAW_CELL_SCHEMA)
-        .csv(path)
-    )
+def read_cells_text(spark: SparkSession, path: str) -> LoadedText:
+    """Cell lookup files (``wkt|dggid|i|j|bearing|alpha|dem|luse``) and the lines that are none."""
+    return read_delimited(spark, path, RAW_CELL_SCHEMA, "|")
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ of its six neighbours for one hourly time slice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hexflow.functions.parse import parse_decimal_text
+from hexflow.sources.text import LoadedText, read_delimited
 
 # Main layout: id;cid;wind;nb;direction;hour, wind as exported text.
 MAIN_EDGE_SCHEMA = T.StructType(
@@ -38,27 +39,15 @@ COMPACT_EDGE_SCHEMA = T.StructType(
 COMMON_EDGE_COLUMNS = ["cid", "nb", "direction", "hour", "wind"]
 
 
-def _read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str) -> DataFrame:
-    # The header line is skipped; names come from the schema, by position.
-    return (
-        spark.read.option("sep", sep)
-        .option("header", "true")
-        .option("enforceSchema", "true")
-        .option("nullValue", "NA")
-        .option("mode", "FAILFAST")
-        .schema(schema)
-        .csv(path)
-    )
-
+def read_edges_text(spark: SparkSession, path: str) -> LoadedText:
+    """Main-layout edge files (``id;cid;wind;nb;direction;hour``) and the lines that are none."""
+    return read_delimited(spark, path, MAIN_EDGE_SCHEMA, ";")
 
-def read_edges_text(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read a main-layout edge file (``id;cid;wind;nb;direction;hour``)."""
-    return _read_delimited(spark, path, MAIN_EDGE_SCHEMA, sep)
 
-
-def read_edges_compact_text(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read a compact-layout edge file into the common column order."""
-    return compact_to_common(_read_delimited(spark, path, COMPACT_EDGE_SCHEMA, sep))
+def read_edges_compact_text(spark: SparkSession, path: str) -> LoadedText:
+    """Compact-layout edge files in the common column order, and the lines that are none."""
+    loaded = read_delimited(spark, path, COMPACT_EDGE_SCHEMA, ";")
+    return LoadedText(compact_to_common(loaded.table), loaded.quarantine)
 
 
 def compact_to_common(edges: DataFrame) -> DataFrame:
@@ -71,6 +60,12 @@ def coerce_wind(raw: DataFrame) -> DataFrame:
     return raw.select("id", F.col("wind").alias("wind_text"), parse_decimal_text(F.col("wind")).alias("wind_value"))
 
 
+def counted_edges(raw: DataFrame) -> DataFrame:
+    """:func:`clean_edges` with ``raw_rows`` and ``unparsed_wind``: each edge's raw rows, and those whose wind text is no number."""
+    unparsed = F.col("wind").isNotNull() & parse_decimal_text(F.col("wind")).isNull()
+    return _first_edges(raw, F.count(F.lit(1)).alias("raw_rows"), F.count(F.when(unparsed, 1)).alias("unparsed_wind"))
+
+
 def clean_edges(raw: DataFrame) -> DataFrame:
     """One edge per ``(cid, nb, hour)``: the row with the smallest ``id``.
 
@@ -78,7 +73,12 @@ def clean_edges(raw: DataFrame) -> DataFrame:
     becomes null and the edge stays.  Edges keep ends that are not cells.
     One partial aggregation, so repeated keys are combined map-side.
     """
-    first = raw.groupBy("cid", "nb", "hour").agg(F.min(F.struct("id", "direction", "wind")).alias("r"))
+    return _first_edges(raw)
+
+
+def _first_edges(raw: DataFrame, *counts: Column) -> DataFrame:
+    grouped = raw.groupBy("cid", "nb", "hour")
+    first = grouped.agg(F.min(F.struct("id", "direction", "wind")).alias("r"), *counts)
     return first.select(
         F.col("r.id").alias("id"),
         "cid",
@@ -86,16 +86,13 @@ def clean_edges(raw: DataFrame) -> DataFrame:
         F.col("r.direction").alias("direction"),
         "hour",
         parse_decimal_text(F.col("r.wind")).alias("wind"),
+        *first.columns[4:],
     )
 
 
-def wind_parse_report(raw: DataFrame) -> DataFrame:
-    """Per hour: raw rows, and wind values present but not parsable."""
-    failed = F.col("wind").isNotNull() & parse_decimal_text(F.col("wind")).isNull()
-    return raw.groupBy("hour").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count(F.when(failed, 1)).alias("unparsed_wind"),
-    )
+def wind_parse_report(counted: DataFrame) -> DataFrame:
+    """Per hour of :func:`counted_edges`: raw rows, and wind values present but not parsable."""
+    return counted.groupBy("hour").agg(F.sum("raw_rows").alias("raw_rows"), F.sum("unparsed_wind").alias("unparsed_wind"))
 
 
 def write_edges(edges: DataFrame, path: str) -> None:

@@ -1,12 +1,44 @@
-"""Text sinks for GIS tools: pipe-delimited cell tables and snapshot folders."""
+"""Delimited text: loading exports, and writing tables and snapshots for GIS tools."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+class LoadedText(NamedTuple):
+    table: DataFrame
+    quarantine: DataFrame
+
+
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str) -> LoadedText:
+    """Delimited files with columns by position: the rows, and the lines set aside as ``(line, reason)``.
+
+    ``NA`` is null and a field may be quoted.  A line with the right number of fields but
+    no whole number in any integer column is a header, wherever it stands, so an
+    export may be split into files with or without one.  Any other line that
+    doesn't fit the schema is set aside.
+    """
+    # Lines are parsed whole, so that a line is judged by all its fields, whichever columns are used later.
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    options = {"sep": sep, "nullValue": "NA", "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_line"}
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    read = lines.select(F.col("value").alias("line"), F.from_csv("value", f"{columns}, _line string", options).alias("row"))
+    integers = [F.col(f"row.{f.name}") for f in schema if isinstance(f.dataType, (T.LongType, T.IntegerType))]
+    quoted = F.regexp_replace("line", '"([^"]|"")*"', "")
+    n_fields = F.size(F.split(quoted, f"[{sep}]"))
+    fits = n_fields == len(schema)
+    header = fits & ~F.greatest(*[c.isNotNull() for c in integers])
+    reason = F.when(fits, "a value is not of its column's type").otherwise(
+        F.concat(n_fields.cast("string"), F.lit(f" fields instead of {len(schema)}")))
+    bad = F.col("row._line").isNotNull()
+    return LoadedText(read.where(~bad).select(*[F.col(f"row.{f.name}") for f in schema]),
+                      read.where(bad & ~header).select("line", reason.alias("reason")))
+
+
 def shortest_text(value: Column) -> Column:
     """Numbers as the shortest text that reads back to the same value.
 

@@ -70,6 +70,8 @@ CASES = [
     (layers.combine_layers, layers.COMBINED_CELLS_SQL),
     (layers.build_edges, layers.LATTICE_EDGES_SQL),
     (layers.wind_to_edges, layers.EDGE_WIND_SQL),
+    (layers.coarsen_grid, layers.COARSE_CELLS_SQL),
+    (products.raw_layers_run, products.RAW_LAYERS_RUN_SQL),
     (products.main_run_products, products.MAIN_RUN_PRODUCTS_SQL),
     (products.sensitivity_study, products.SENSITIVITY_STUDY_SQL),
     (detections.late_detection_report, detections.LATE_ARRIVALS_SQL),

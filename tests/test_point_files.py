@@ -1,9 +1,11 @@
 """Reading point shapefiles: exact round trip of made-up files."""
 
+import os
 import struct
 import tempfile
 
-from hexflow.sources.points import read_point_geometry, read_points
+from hexflow.plans.ingest import read_point_files
+from hexflow.sources.points import decode_shp_points, read_downloads, read_point_geometry, read_points
 
 
 def _write_shp(path, records):
@@ -52,3 +54,46 @@ def test_points_and_attributes_round_trip(spark):
     assert b2["lon"] is None and b2["lat"] is None and b2["attributes"]["FRP"] == "2"
     assert rows[("b.shp", 3)]["attributes"] is None
     assert read_point_geometry(spark, folder).count() == 5
+
+
+def _files(spark, files):
+    return spark.createDataFrame([(p, bytearray(c)) for p, c in files.items()], "path string, content binary")
+
+
+def _bytes(write, *args, **kwargs):
+    path = tempfile.mktemp(prefix="hexflow-file-")
+    write(path, *args, **kwargs)
+    with open(path, "rb") as f:
+        return f.read()
+
+
+def test_damaged_downloads_are_set_aside_whole(spark):
+    # Made-up downloads: a sound one with upper-case names, an empty one, and one for each kind of damage.
+    fields = [("ACQ_DATE", 10), ("Frp", 6), ("CONFIDENCE", 4), ("TYPE", 3)]
+    shp = _bytes(_write_shp, [(1.5, 2.5), None, (3.25, -4.0), (3.25, -4.0)])
+    dbf = _bytes(_write_dbf, fields, [["20190723", "12.5", "x", "0"], ["20190724", "1", "1", "1"], ["2019-07-25", "", "85", "2.5"], ["", "1", "1", "1"]], deleted={3})
+    none = _bytes(_write_shp, []), _bytes(_write_dbf, fields, [])
+    loaded = read_downloads(_files(spark, {
+        "d/A.x.SHP": shp, "d/A.x.DBF": dbf, "d/A.x.cpg": b"UTF-8", "d/none.shp": none[0], "d/none.dbf": none[1],
+        "d/cut.shp": shp[:-5], "d/cut.dbf": dbf, "d/short.shp": shp, "d/short.dbf": dbf[:-30], "d/alone.shp": shp, "d/table.dbf": dbf,
+        "d/fewer.shp": shp, "d/fewer.dbf": none[1], "d/other.shp": b"text" * 50, "d/other.dbf": dbf, "d/zero.shp": b"", "d/zero.dbf": b""}))
+    rows = sorted(loaded.table.collect(), key=lambda r: r.record)
+    assert [(r.path, r.record, r.longitude, r.latitude) for r in rows] == [("d/A.x.SHP", 1, 1.5, 2.5), ("d/A.x.SHP", 3, 3.25, -4.0), ("d/A.x.SHP", 4, 3.25, -4.0)]
+    assert [(str(r.acq_date), r.frp, r.confidence, r.type, r.satellite) for r in rows] == [
+        ("2019-07-23", 12.5, None, 0, None), ("2019-07-25", None, 85, None, None), ("None", None, None, None, None)]
+    reasons = {r.path: r.reason for r in loaded.quarantine.collect()}
+    assert set(reasons) == {"d/cut.shp", "d/short.shp", "d/alone.shp", "d/table.dbf", "d/fewer.shp", "d/other.shp", "d/zero.shp"}
+    assert reasons["d/cut.shp"] == "geometry file is cut short" and reasons["d/fewer.shp"] == "4 shapes but 0 attribute rows"
+
+
+def test_downloads_of_the_tables(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    rows = read_point_files(spark, data_dir).collect()
+    files = {r.path: bytes(r.content) for r in spark.read.parquet(f"{data_dir}/point_files.parquet").collect()}
+    sound = {p for p in {r.path for r in rows}}
+    assert 3 <= len(sound) < sum(p.lower().endswith(".shp") for p in files)
+    for path in sound:
+        _, xs, _ = decode_shp_points(files[path])
+        own = [r for r in rows if r.path == path]
+        assert [r.longitude for r in sorted(own, key=lambda r: r.record)] == [x for x in xs.tolist() if x == x]
+    assert all(r.acq_date is not None and r.satellite in ("Terra", "Aqua") for r in rows)
