@@ -5,7 +5,7 @@ import os
 import pytest
 from helpers import assert_same_rows
 
-from hexflow.plans import detections, graph, ingest, layers, products, runs, steps
+from hexflow.plans import detections, graph, ingest, layers, observed, products, runs, steps
 
 CASES = [
     (ingest.ingest_grid_cells, ingest.CLEAN_CELLS_SQL),
@@ -70,6 +70,7 @@ CASES = [
     (layers.combine_layers, layers.COMBINED_CELLS_SQL),
     (layers.build_edges, layers.LATTICE_EDGES_SQL),
     (layers.wind_to_edges, layers.EDGE_WIND_SQL),
+    (observed.observed_spread_weights, observed.SPREAD_SHARES_SQL),
     (layers.coarsen_grid, layers.COARSE_CELLS_SQL),
     (products.raw_layers_run, products.RAW_LAYERS_RUN_SQL),
     (products.main_run_products, products.MAIN_RUN_PRODUCTS_SQL),
