@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from hexflow.llm.common import read_table
 
 #: Elements that never hold article text, with all they contain.
-DROPPED = set("head nav footer aside form script style noscript template button select textarea iframe svg object menu dialog".split())
+DROPPED = set("head nav footer aside script style noscript template button select textarea iframe svg object menu dialog".split())
 #: Elements whose content isn't markup: it ends at their own end tag only.
 RAW = set("script style textarea title noscript iframe template svg".split())
 #: Elements within a line; all others begin and end a block.
@@ -31,34 +32,47 @@ PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre tr td th caption figcaption u
 #: An open element that ends when the same or a similar one begins.
 CLOSED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"},
              "option": {"option"}}
-#: Words in class, id or role that mark menus, adverts, notices and comments; after has-, no- or with- they tell about the rest of the page.
-UNWANTED = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!no-)(?<!with-)(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|masthead|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|search|share|sidebar|signup|social|sponsor(?:ed)?|subscribe|"
-    r"toolbar|widget)(?![a-z])", re.IGNORECASE)
-#: Those that mark what readers write, which can be longer than the article.
-DISCUSSION = re.compile(r"(?<![a-z])(?<!has-)(?<!no-)(?<!with-)(comments?|disqus|replies)(?![a-z])", re.IGNORECASE)
-#: A container with this many characters outside links can be the article in spite of its class.
-ARTICLE_CHARS = 200
+#: Words in class, id or role that mark what readers write, which can be longer than the article.
+DISCUSSION = "comments?(?:list|area|section|thread)?|disqus|replies"
+#: Those that mark menus, adverts, forms and notices, and those that page builders put on any part of a page.
+BOILERPLATE = ("ads?|adverts?|advertisement|banner|breadcrumbs?|complementary|contentinfo|cookies?|footer|form|masthead|menu|nav|navbar|navigation|"
+               "newsletter|notices?|popup|promo|related|search|share|sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar")
+LAYOUT = "modal|widget"
+#: A container with this share of the page's text outside links can be the article in spite of such a word.
+SPARED = ((DISCUSSION, None), (BOILERPLATE, 0.9), (LAYOUT, 0.5))
 #: Another article element stays if it has this share of the best one's score.
 SIBLING_SHARE = 0.2
 #: Blocks and elements with a larger share of their text in links are lists of links.
 LINKED_SHARE = 0.4
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$)|</?[A-Za-z][^>]*(?:>|$)""", re.DOTALL)
-_ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+
+
+def _words(words: str) -> re.Pattern:
+    """These words as parts of a name; after has-, no- or with- they tell about the rest of the page."""
+    return re.compile(rf"(?<![a-z])(?<!has-)(?<!no-)(?<!with-)({words})(?![a-z])", re.IGNORECASE)
+
+
+_SPARED = [(_words(words), share) for words, share in SPARED]
+#: Within text only names that are nothing but such a word count, as in "share-links" but not in "share-price".
+_WHOLE = re.compile(rf"({DISCUSSION}|{BOILERPLATE}|{LAYOUT})([-_](s|links?|buttons?|label|list|text|box|bar))?", re.IGNORECASE)
 
 
-@dataclass(slots=True, eq=False)
 class _Element:
-    tag: str
-    parent: _Element | None
-    dropped: bool
-    marks: str = ""
-    plain: int = 0
-    points: float = 0.0
-    chars: int = 0
-    linked: int = 0
+    """An element with what its ancestors tell about it, and sums over the text in it."""
+
+    __slots__ = ("tag", "parent", "depth", "dropped", "marks", "holder", "article", "link", "headed", "gone", "plain", "points", "chars", "linked")
+
+    def __init__(self, tag: str, parent: _Element | None, dropped: bool = False, marks: str = ""):
+        self.tag, self.parent, self.dropped, self.marks = tag, parent, dropped, marks
+        self.depth = parent.depth + 1 if parent else 0
+        # The container that the element's text stands in, the innermost article around it.
+        self.holder = parent.holder if parent and (tag in PARAGRAPHS or tag in INLINE) else self
+        self.article = self if tag == "article" else parent and parent.article
+        self.link = tag == "a" or bool(parent and parent.link)
+        self.headed = tag == "h1"
+        self.gone = False
 
     @property
     def score(self) -> float:
@@ -71,56 +85,50 @@ class _Block:
     text: str
     linked: int
 
-    @property
-    def plain(self) -> int:
-        return len(self.text) - self.linked
-
 
 def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
-    """A new element; containers with unwanted words are only marked, since these can stand on the article too."""
-    if parent.dropped or tag in DROPPED or tag == "header" and not _inside(parent, "article"):
+    """A new element; containers with unwanted names are only marked, since these can stand on the article too."""
+    if parent.dropped or tag in DROPPED or tag == "header" and not parent.article:
         return _Element(tag, parent, True)
-    if tag == "main" or not attributes:
-        return _Element(tag, parent, False)
-    found = _ATTRIBUTE.findall(attributes)
-    marks = " ".join(value for _, value in found if UNWANTED.search(value))
-    small = tag in PARAGRAPHS or tag in INLINE
-    return _Element(tag, parent, any(name.lower() == "hidden" for name, _ in found) or bool(marks) and small, marks)
-
-
-def _upwards(element: _Element | None):
-    while element:
-        yield element
-        element = element.parent
-
-
-def _inside(element: _Element | None, tag: str) -> _Element | None:
-    while element and element.tag != tag:
-        element = element.parent
-    return element
-
-
-def _blocks(page: str) -> list[_Block]:
-    """Text blocks outside dropped elements, in page order, each with the container that it stands in."""
-    root = here = _Element("html", None, False)
-    blocks: list[_Block] = []
+    found = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)} if attributes else {}
+    names = " ".join(found.get(name, "") for name in ("class", "id", "role"))
+    if tag in INLINE or tag in PARAGRAPHS and tag not in ("ul", "ol", "dl", "table"):
+        return _Element(tag, parent, "hidden" in found or any(map(_WHOLE.fullmatch, names.split())))
+    if tag in PARAGRAPHS:
+        return _Element(tag, parent, "hidden" in found or any(words.search(names) for words, _ in _SPARED))
+    names += " form" if tag == "form" else ""
+    unwanted = tag != "main" and any(words.search(names) for words, _ in _SPARED)
+    return _Element(tag, parent, "hidden" in found, names if unwanted else "")
+
+
+def _blocks(page: str) -> tuple[list[_Element], list[_Block]]:
+    """All elements, outer ones first, and the text blocks outside dropped ones, in page order."""
+    here = _Element("html", None)
+    elements, blocks = [here], []
     pieces: list[str] = []
+    open_ = Counter()
     linked = at = 0
 
     def end_block():
         nonlocal pieces, linked
         if pieces and (text := " ".join("".join(pieces).split())):
-            holder = here
-            while holder.parent and (holder.tag in PARAGRAPHS or holder.tag in INLINE):
-                holder = holder.parent
-            blocks.append(_Block(holder, text, min(linked, len(text))))
+            blocks.append(_Block(here.holder, text, min(linked, len(text))))
         pieces, linked = [], 0
 
     def add(text: str):
         nonlocal linked
         if text and not here.dropped:
             pieces.append(text := html.unescape(text))
-            linked += len(text.strip()) if _inside(here, "a") else 0
+            linked += len(text.strip()) if here.link else 0
+
+    def close(tags: set[str]):
+        """Close all elements up to the innermost one of these."""
+        nonlocal here
+        while here.parent:
+            tag, here = here.tag, here.parent
+            open_[tag] -= 1
+            if tag in tags:
+                break
 
     while match := _TOKEN.search(page, at):
         add(page[at:match.start()])
@@ -133,65 +141,68 @@ def _blocks(page: str) -> list[_Block]:
         elif tag == "br" and not here.dropped:
             pieces.append(" ")
         if closing:
-            found = _inside(here, tag)
-            if found and found.parent:
-                here = found.parent
+            if open_[tag]:
+                close({tag})
             continue
         if tag in VOID or tag in ("html", "body"):
             continue
-        if ends := CLOSED_BY.get(tag):
-            open_ = here
-            while open_.parent and (open_.tag in INLINE or open_.tag in ends):
-                if open_.tag in ends:
-                    here = open_.parent
-                    break
-                open_ = open_.parent
+        ends = CLOSED_BY.get(tag, ())
+        if any(open_[t] for t in ends):
+            around = here
+            while around.parent and around.tag in INLINE:
+                around = around.parent
+            if around.tag in ends:
+                close(ends)
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}(?=[\\s/>]|$)[^>]*(?:>|$)", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
             continue
         if not attributes.endswith("/") or tag not in INLINE:
             here = _opened(tag, attributes, here)
+            open_[tag] += 1
+            elements.append(here)
     add(page[at:])
     end_block()
-    return blocks
-
-
-def _wanted(blocks: list[_Block]) -> list[_Block]:
-    """The blocks outside unwanted containers.
-
-    An article element, or a container with most of the page's text outside links and
-    discussions, is not unwanted.  If next to nothing else is left, all blocks stay.
-    """
-    total = 0
-    for block in blocks:
-        around = list(_upwards(block.holder))
-        total += 0 if any(DISCUSSION.search(e.marks) for e in around) else block.plain
-        for element in around:
-            element.plain += block.plain
+    return elements, blocks
 
-    def unwanted(element: _Element) -> bool:
-        if not element.marks or DISCUSSION.search(element.marks):
-            return bool(element.marks)
-        return not (element.tag == "article" and not _inside(element.parent, "article") or element.plain >= max(ARTICLE_CHARS, total / 2))
 
-    kept = [b for b in blocks if not any(map(unwanted, _upwards(b.holder)))]
-    left, everything = (sum(b.plain for b in part) for part in (kept, blocks))
-    return blocks if everything - left >= ARTICLE_CHARS and left < everything / 10 else kept
-
-
-def _score(blocks: list[_Block]) -> list[_Element]:
-    """All elements around the blocks, with their points."""
-    found = {}
+def _score(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Give every element its sums over the blocks: points that halve with each step up, and characters."""
+    for element in elements:
+        element.plain = element.chars = element.linked = 0
+        element.points = 0.0
     for block in blocks:
-        share = 1 + block.text.count(",") + min(len(block.text) / 100, 3)
-        for element in _upwards(block.holder):
-            element.points += share
-            element.chars += len(block.text)
-            element.linked += block.linked
-            found[id(element)] = element
-            share /= 2
-    return list(found.values())
+        holder, n = block.holder, len(block.text)
+        holder.points += 1 + block.text.count(",") + min(n / 100, 3)
+        holder.chars += n
+        holder.linked += block.linked
+        holder.plain += n - block.linked
+    for element in reversed(elements[1:]):
+        parent = element.parent
+        parent.points += element.points / 2
+        parent.chars += element.chars
+        parent.linked += element.linked
+        parent.plain += element.plain
+        parent.headed |= element.headed
+
+
+def _wanted(elements: list[_Element], blocks: list[_Block]) -> list[_Block]:
+    """The blocks outside containers with unwanted names, which go kind by kind.
+
+    An outermost article element stays, and so does a container with enough of the
+    text that is left, or for discussions one with the page's main heading.  A kind that
+    all text outside links belongs to tells nothing, and stays.
+    """
+    for words, share in _SPARED:
+        _score(elements, blocks)
+        total = elements[0].plain
+        for element in elements:
+            spared = element.tag == "article" and not element.parent.article or (element.headed if share is None else element.plain >= share * total)
+            element.gone = bool(element.parent and element.parent.gone) or bool(element.marks) and not spared and bool(words.search(element.marks))
+        left = [b for b in blocks if not b.holder.gone]
+        if any(b.linked < len(b.text) for b in left):
+            blocks = left
+    return blocks
 
 
 def main_text(page: str) -> str:
@@ -200,28 +211,28 @@ def main_text(page: str) -> str:
     Character references are decoded, white space inside a block becomes one space,
     and unclosed or cut off tags end where a browser ends them.
     """
-    blocks = _wanted(_blocks(page))
+    elements, blocks = _blocks(page)
+    blocks = _wanted(elements, blocks)
     if not blocks:
         return ""
-    best = max(_score(blocks), key=lambda e: e.score)
-    article = _inside(best, "article")
+    _score(elements, blocks)
+    best = max((e for e in elements if e.chars), key=lambda e: (e.score, e.depth))
+    article, whole = best.article, best
     if article:
         least = SIBLING_SHARE * article.score
-
-        def belongs(block: _Block) -> bool:
-            return any(e is article or e.parent is article.parent and e.tag == "article" and not e.marks and e.score >= least
-                       for e in _upwards(block.holder))
+        chosen = {e for e in elements if e is article or e.parent is article.parent and e.tag == "article" and not e.marks and e.score >= least}
     else:
+        chosen = {best}
         # Up to the largest element around the best one that isn't mostly links.
-        whole = best
         while whole.tag != "main" and whole.parent and whole.parent.linked <= LINKED_SHARE * whole.parent.chars:
             whole = whole.parent
-
-        def belongs(block: _Block) -> bool:
-            around = list(_upwards(block.holder))
-            return best in around or whole in around and block.linked <= LINKED_SHARE * len(block.text)
-
-    return "\n".join(block.text for block in blocks if belongs(block))
+    inside, around = set(), set()
+    for element in elements:
+        if element in chosen or element.parent in inside:
+            inside.add(element)
+        if not article and (element is whole or element.parent in around):
+            around.add(element)
+    return "\n".join(b.text for b in blocks if b.holder in inside or b.holder in around and b.linked <= LINKED_SHARE * len(b.text))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

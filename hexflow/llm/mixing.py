@@ -30,10 +30,10 @@ class Node:
 
 
 def leaf_budgets(node: Node, budget: float, capacity: Mapping[tuple[str, ...], int], path: tuple[str, ...] = ()) -> dict[tuple[str, ...], float]:
-    """Tokens for each leaf, never more than its capacity."""
+    """Tokens for each leaf, never more than its capacity; none for a weight of 0 or anything below it."""
     if not node.children:
         return {path: min(budget, capacity.get(path, 0))}
-    held = {name: sum(c for leaf, c in capacity.items() if leaf[: len(path) + 1] == (*path, name)) for name in node.children}
+    held = {name: _spendable(child, capacity, (*path, name)) for name, child in node.children.items()}
     given = dict.fromkeys(node.children, 0.0)
     open_ = {name for name in node.children if held[name] and node.children[name].weight > 0}
     left = min(budget, sum(held[name] for name in open_))
@@ -49,6 +49,13 @@ def leaf_budgets(node: Node, budget: float, capacity: Mapping[tuple[str, ...], i
     return {leaf: tokens for name, child in node.children.items() for leaf, tokens in leaf_budgets(child, given[name], capacity, (*path, name)).items()}
 
 
+def _spendable(node: Node, capacity: Mapping[tuple[str, ...], int], path: tuple[str, ...]) -> int:
+    """Tokens that the leaves below a node can take, without those of weight 0."""
+    if node.weight <= 0:
+        return 0
+    return sum(_spendable(child, capacity, (*path, name)) for name, child in node.children.items()) if node.children else capacity.get(path, 0)
+
+
 def _leaves(node: Node, path: tuple[str, ...] = ()) -> list[tuple[str, ...]]:
     return [leaf for name, child in node.children.items() for leaf in _leaves(child, (*path, name))] if node.children else [path]
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexflow.llm.common import read_table, stored
+from hexflow.llm.common import numbered, read_table, stored
 
 #: A line on at least this many sites is boilerplate.
 SITES = 5
@@ -78,22 +78,27 @@ def remove_widespread_lines(docs: DataFrame, sites: int = SITES, sent_lines: int
 
     ``docs`` has doc_id, text and source, the site.  Lines are compared without ASCII white
     space around them, by a hash of 128 bits; blank lines always stay.  A null text has no lines and
-    stays null.  Rows without a source share one site.  Rows are numbered in scan order, so
-    ``docs`` must be a stored table.  With more than ``sent_lines`` widespread lines the texts
-    are shuffled to meet them, with the same result.
+    stays null.  Rows without a source share one site.  With more than ``sent_lines`` widespread
+    lines the texts are shuffled to meet them, with the same result.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.split("text", "\n").alias("lines"),
-                        F.xxhash64(F.coalesce("source", F.lit(""))).alias("site"))
     content = _content(F.col("line"))
     h1, h2 = _hashes(content)
-    placed = (texts.select("row", "site", F.posexplode("lines").alias("place", "line")).where(content != "")
-              .select("row", "site", "place", h1.alias("h1"), h2.alias("h2")))
-    gone = stored(widespread_lines(placed.select("h1", "h2", "site"), sites), "widespread-lines")
+
+    def placed(texts: DataFrame, *columns: str) -> DataFrame:
+        lines = texts.select(*columns, F.posexplode(F.split("text", "\n")).alias("place", "line")).where(content != "")
+        return lines.select(*columns, "place", h1.alias("h1"), h2.alias("h2"))
+
+    site = F.xxhash64(F.coalesce("source", F.lit(""))).alias("site")
+    gone = stored(widespread_lines(placed(docs.select("text", site), "site").select("h1", "h2", "site"), sites), "widespread-lines")
+    texts = docs.select("doc_id", F.split("text", "\n").alias("lines"))
     n = gone.count()
     if not n:
         marked = texts.withColumn("cut", F.transform("lines", lambda _: F.lit(False)))
+    elif n <= sent_lines:
+        marked = _marked_by_lookup(texts, gone)
     else:
-        marked = _marked_by_lookup(texts, gone) if n <= sent_lines else _marked_by_join(texts, placed, gone)
+        rows = numbered(docs.select("doc_id", "text")).select("row", "doc.*")
+        marked = _marked_by_join(rows.withColumn("lines", F.split("text", "\n")), placed(rows, "row"), gone)
     kept = F.filter("lines", lambda _, i: ~F.col("cut")[i])
     return marked.select(
         "doc_id", F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),

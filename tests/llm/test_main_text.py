@@ -1,6 +1,7 @@
 import html
 import os
 import re
+import time
 
 from hexflow.llm.common import read_table
 from hexflow.llm.main_text import corpus_main_texts, extract_main_text, main_text
@@ -65,6 +66,28 @@ def test_unwanted_words_on_the_article():
     assert main_text(f"<body><article>{LONG}</article><article class='related'>{LONG}</article>").split("\n") == LINES
 
 
+def test_names_that_say_little():
+    # Made-up pages whose markup looks unwanted but holds the article.
+    assert main_text(f"<body><form action='/'>{LONG}<input><button>Go</button></form>").split("\n") == LINES
+    assert main_text(f"<body><div data-title='The hidden valley' title='x class=ad'>{LONG}</div>").split("\n") == LINES
+    assert main_text("<article><p>One.</p><p class='share-price'>Two, 3 %.</p><p class='share'>Tell</p></article>") == "One.\nTwo, 3 %."
+    for n in (1, 3, 4, 10):
+        assert main_text("<div class='widget'>" + "".join(f"<p>{x}</p>" for x in LINES[:n]) + "</div>").split("\n") == LINES[:n]
+    assert main_text("<div class='widget'><p>Short.</p></div><div class='cookie-notice'><p>We use many cookies here.</p></div>") == "Short."
+
+
+def test_discussions_of_blogs():
+    comments = "".join(f"<li class='comment'><div>{LONG}</div>" for _ in range(9))
+    assert main_text(f"<body><div>{LONG}</div><ol class='commentlist'>{comments}</ol>").split("\n") == LINES
+    assert main_text(f"<body><p>Top</p><div class='comments-enabled'><h1>Title</h1>{LONG}</div>").split("\n")[-10:] == LINES
+
+
+def test_deep_pages_take_time_in_proportion():
+    start = time.process_time()
+    assert main_text("<div><b>x" * 20_000 + "</i>" * 20_000).count("x") == 20_000
+    assert time.process_time() - start < 10
+
+
 def test_odd_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (None, None, "<p>a</p>", "y"), (1, "u", "<p>a</p>" * 2, None)],
                                   "page_id long, url string, html string, text string")

@@ -14,6 +14,9 @@ def test_shortages_go_to_siblings_before_ancestors():
     assert leaf_budgets(tree, 100, full | {("a", "x"): 10}) == {("a", "x"): 10, ("a", "y"): 40, ("b", "x"): 50}
     assert leaf_budgets(tree, 100, full | {("a", "x"): 10, ("a", "y"): 20}) == {("a", "x"): 10, ("a", "y"): 20, ("b", "x"): 70}
     assert sum(leaf_budgets(tree, 1000, full).values()) == 300
+    # What lies in leaves without weight can't be spent, so the sibling gets it.
+    idle = Node(1, {"a": Node(1, {"x": Node(1), "y": Node(0)}), "b": Node(1, {"x": Node(1)})})
+    assert leaf_budgets(idle, 100, full | {("a", "x"): 10}) == {("a", "x"): 10, ("a", "y"): 0, ("b", "x"): 90}
 
 
 def test_corpus_reaches_weights(spark, data_root):

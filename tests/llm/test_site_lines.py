@@ -33,3 +33,16 @@ def test_white_space_around_lines(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/d")
     got = sl.remove_widespread_lines(spark.read.parquet(f"{tmp_path}/d")).collect()
     assert sorted(tuple(r) for r in got) == [(i, 3, 1, f"own {i}\n\t") for i in range(5)]
+
+
+def test_many_lines_with_scans_that_pack_files_differently(spark, tmp_path):
+    rows = [(i, f"own {i}\nshared {i % 3}\nend {i}", f"s{i}") for i in range(60)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(12).write.parquet(f"{tmp_path}/d")
+    key = "spark.sql.files.minPartitionNum"
+    try:
+        spark.conf.set(key, "1")
+        result = sl.remove_widespread_lines(spark.read.parquet(f"{tmp_path}/d"), sent_lines=0)
+        spark.conf.set(key, "7")  # between building the result and reading it
+        assert sorted(tuple(r) for r in result.collect()) == [(i, 3, 1, f"own {i}\nend {i}") for i in range(60)]
+    finally:
+        spark.conf.unset(key)
