@@ -46,7 +46,8 @@ def front_totals(front: DataFrame, edges: DataFrame, kernel: Column, run_columns
     news = news.select("*", *[expr.alias(name) for name, expr in run_columns.items()])
     sends = (F.col("src_state") > 0) if resend else (F.col("src_state") == 1)
     weight = F.when(sends, F.coalesce(kernel, F.lit(0.0)))
-    sent = news.join(edges, ["hour", "cid"]).select(
+    # The hour is a range and no key of the join, which then needs edges in buckets by cid only.
+    sent = news.join(edges.withColumnRenamed("hour", "edge_hour"), "cid").where(F.col("edge_hour").between(F.col("hour"), F.col("hour"))).select(
         "run_id", F.col("nb").alias("dggid"), F.lit(None).cast("int").alias("state"), F.lit(None).cast("double").alias("sumr"),
         (F.col("src_state") > 0).cast("long").alias("nburn"), weight.alias("received"), "n_in", weight.alias("weight"),
     )

@@ -17,7 +17,7 @@ every transition), gives the planner true sizes, survives executor loss, and
 makes the run resumable: on start the engine finds the last completed
 transition and continues from it, redoing only a transition that was under way.
 
-Edges are stored in buckets by ``(hour, cid)``, so a transition whose fresh cells
+Edges are stored in buckets by ``cid``, so a transition whose fresh cells
 are too many to broadcast moves those cells to the edges, never the edges.
 """
 
@@ -130,7 +130,7 @@ class SpreadResult:
 
 
 def stored_edges(spark: SparkSession, edges: DataFrame, path: str) -> str:
-    """Write ``edges`` to ``path`` in buckets by ``(hour, cid)``, unless they are there; the name of a table over them.
+    """Write ``edges`` to ``path`` in buckets by ``cid``, unless they are there; the name of a table over them.
 
     The number of buckets stands in the path, so that a resumed run finds it.
     """
@@ -141,9 +141,9 @@ def stored_edges(spark: SparkSession, edges: DataFrame, path: str) -> str:
     table = f"hexflow_edges_{hashlib.sha256(location.encode()).hexdigest()[:20]}"
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in edges.schema)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
-              f"CLUSTERED BY (hour, cid) SORTED BY (hour, cid) INTO {buckets} BUCKETS LOCATION '{location}'")
+              f"CLUSTERED BY (cid) SORTED BY (cid) INTO {buckets} BUCKETS LOCATION '{location}'")
     if not done:
-        edges.repartition(buckets, "hour", "cid").write.insertInto(table, overwrite=True)
+        edges.repartition(buckets, "cid").write.insertInto(table, overwrite=True)
     return table
 
 

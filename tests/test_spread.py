@@ -115,3 +115,25 @@ def test_small_operators_on_made_up_rows(spark):
     assert sorted(r["step"] for r in history.collect()) == [0, 0, 10, 10]
     assert sorted(r["ordinal"] for r in rescale_step(history).collect()) == [0, 0, 1, 1]
     assert project_cells(cells, {"nb": "dggid", "row": "j"}).columns == ["nb", "row"]
+
+
+def test_edges_stay_in_their_buckets(spark, inputs):
+    from hexflow.operators.front import front_totals, starting_front
+    from hexflow.plans.spread import stored_edges
+
+    edges = edge_attributes(inputs.cells, inputs.edges, ("cid", "nb", "hour", "wind")).withColumn("n_in", F.lit(6).cast("long"))
+    table = stored_edges(spark, edges, tempfile.mkdtemp(prefix="hexflow-buckets-") + "/edges")
+    front = starting_front(inputs.ignitions().select("run_id", "dggid"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the fresh cells were too many to broadcast
+    try:
+        for hour in (F.lit(1), F.when(F.col("run_id") == 7, 1).otherwise(2)):
+            totals = front_totals(front, spark.table(table), terrain_kernel(), {"hour": hour})
+            plan = totals._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" in plan
+            edge_side = plan[plan.index("SortMergeJoin"):].rsplit("Sort [", 1)[1]
+            assert "FileScan" in edge_side and "Exchange" not in edge_side
+            assert totals.count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.sql(f"DROP TABLE {table}")
