@@ -12,6 +12,7 @@ suffix, text in lower case and white space dropped.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import tempfile
@@ -393,15 +394,49 @@ class Subwords:
 
         def run(lists: pa.Array) -> pa.Array:
             tokens = shared.value[0].tokens
-            texts = []
-            for own in lists:
-                i = own.values.to_numpy(zero_copy_only=False) if own.is_valid else np.empty(0, np.int32)
-                found = tokens[i[(i >= 0) & (i < len(tokens))]].tolist()
-                texts.append(" ".join([t for t in found if t is not None]))
-            return pa.array(texts, pa.string())
+            return pa.array([decoded(own, tokens) for own in lists], pa.string())
 
         return F.arrow_udf(run, "string").asNondeterministic()(ids)
 
+    def round_trip(self, text: str | Column) -> Column:
+        """A struct to compare encodings by: ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
+
+        The digests are of the ids as unsigned 32-bit integers, least byte first, and of the
+        text that they decode to.  Neither leaves the task, which holds a few texts' at a time.
+        """
+        shared, made = self._shared, []
+
+        def run(texts: pa.Array) -> pa.Array:
+            if not made:
+                made.append(Encoder(*shared.value))
+            tokens, rows = shared.value[0].tokens, []
+            for some in _slices(texts):
+                for own in made[0](some):
+                    ids = own.values.to_numpy(zero_copy_only=False).astype("<u4")
+                    rows.append({"n_tokens": len(ids), "ids_sha256": hashlib.sha256(ids.tobytes()).hexdigest(),
+                                 "decoded_sha256": hashlib.sha256(decoded(own, tokens).encode()).hexdigest()})
+            return pa.array(rows, pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]))
+
+        return F.arrow_udf(run, "n_tokens long, ids_sha256 string, decoded_sha256 string").asNondeterministic()(text)
+
+
+def decoded(ids: pa.ListScalar, tokens: np.ndarray) -> str:
+    i = ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else np.empty(0, np.int32)
+    return " ".join([t for t in tokens[i[(i >= 0) & (i < len(tokens))]].tolist() if t is not None])
+
+
+def _slices(texts: pa.Array) -> Iterable[list[str | None]]:
+    """The texts in lists of about :data:`PIECE` characters."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_py())
+        size += len(held[-1] or "")
+        if size >= PIECE:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
 
 def frequent_words(docs: DataFrame, n: int) -> list[str]:
     """The most frequent words of all texts, as far as they are short: ``n`` at most, and all or none of those about as frequent."""
@@ -418,19 +453,8 @@ def frequent_words(docs: DataFrame, n: int) -> list[str]:
     return [] if least is None else [r.word for r in steps.where(F.col("step") >= least).select("word").collect()]
 
 
-def little_endian(ids: str | Column) -> Column:
-    """An array of ids as unsigned 32-bit integers, least byte first."""
-
-    def run(lists: pa.Array) -> pa.Array:
-        return pa.array([own.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes() for own in lists], pa.binary())
-
-    return F.arrow_udf(run, "binary")(ids)
-
-
 def corpus_subwords(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of the text that they decode to."""
     docs = read_table(spark, data_dir, "documents")
     subwords = Subwords(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), docs)
-    encoded = docs.select("doc_id", subwords.encode("text").alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(little_endian("ids"), 256).alias("ids_sha256"),
-                          F.sha2(subwords.decode("ids"), 256).alias("decoded_sha256"))
+    return docs.select("doc_id", subwords.round_trip("text").alias("found")).select("doc_id", "found.*")

@@ -47,6 +47,7 @@ def test_odd_texts_equal_library(spark, library, monkeypatch):
     known = sw.Encoder(merges, sw.Lexicon(spark, frequent, merges, plain.pattern))
     assert known(texts).to_pylist() == want
     monkeypatch.setattr(sw, "PIECE", 40)
+    assert [len(t or "") for part in sw._slices(sw.pa.array(["a" * 30, None, "b" * 30, "c"])) for t in part] == [30, 0, 30, 1]
     assert known(texts).to_pylist() == want and known([]).to_pylist() == []
 
 
