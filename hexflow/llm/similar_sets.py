@@ -7,10 +7,10 @@ those it may be similar to; all other blocks and lists are skipped.  Small sets,
 whose blocks would hold next to nothing, are listed by their first n-grams instead,
 rare ones before widespread ones.
 
-Long lists are not compared pair by pair.  The sets of a list are compared with
-its first one, and a set that is similar to it takes over its group: it need not
-be compared with the others of that group any more.  What is still open then goes
-to the next set, and the little that remains after a few rounds is compared in full.
+Lists of the same sets count as one.  Long lists are not compared pair by pair: their
+sets are compared with the first one, and those similar to it form one group, which
+need not be compared within itself any more.  What is still apart is compared with
+several sets more, and the little that then remains in full.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ from hexflow.operators.graph import connected_components
 CLASS_GROWTH = 1.25
 #: Texts in which widespread n-grams are looked for, and in how many of them these stand at least.
 SAMPLE, WIDESPREAD = 20_000, 5
-#: Rounds in which each list is compared with one of its sets.
-ROUNDS = 4
+#: With how many of its sets each list is compared, round by round.
+PIVOTS = (1, 8)
 #: Sets in size classes up to this many n-grams are listed by n-grams rather than by blocks.
 SMALL = 300
 #: Length in 64-bit words of the parity marks of a set.
@@ -213,11 +213,19 @@ def _widespread_ngrams(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar, by their exact intersection."""
-    both = F.size(F.array_intersect("sa", "sb"))
-    joined = (stored(pairs, "set-pairs").join(sets.select(F.col("row").alias("a"), F.col("grams").alias("sa")), "a")
-              .join(sets.select(F.col("row").alias("b"), F.col("grams").alias("sb")), "b"))
-    return joined.where(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b")
+    """The pairs (a, b) whose sets are similar, by their exact intersection.
+
+    Parity marks rule out most others first, so that few n-grams are shuffled.
+    """
+    def with_sets(pairs: DataFrame, *columns: str) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("row").alias(side), F.struct(*columns).alias(f"set_{side}")), side)
+        return pairs
+
+    likely = with_sets(stored(pairs, "set-pairs"), "n", "marks").where(_marks_allow("set_a", "set_b", percent)).select("a", "b")
+    both = F.size(F.array_intersect("set_a.grams", "set_b.grams"))
+    return (with_sets(stored(likely, "likely-pairs"), "n", "grams")
+            .where(100 * both >= percent * (F.col("set_a.n") + F.col("set_b.n") - both)).select("a", "b"))
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -226,18 +234,6 @@ def _groups(links: DataFrame) -> DataFrame:
     return connected_components(nodes, links.toDF("cid", "nb")).toDF("row", "label")
 
 
-def _near_labels(links: DataFrame) -> DataFrame:
-    """(row, label) for rows that links (a, b) lead to from smaller ones: a row up to four links away.
-
-    Rows with equal labels are connected, but connected rows can have different labels, which
-    only costs comparisons.  That saves a search for whole components in every round.
-    """
-    up = stored(links.groupBy(F.col("b").alias("row")).agg(F.min("a").alias("label")), "near-labels")
-    for _ in range(2):
-        up = up.join(up.toDF("label", "above"), "label", "left").select("row", F.coalesce("above", "label").alias("label"))
-    return up
-
-
 def _may_be_similar(x: str, y: str, percent: int) -> Column:
     """Whether two members of a list can be similar, if they have no n-gram in common before their places in it."""
     nx, ny = F.col(f"{x}.n"), F.col(f"{y}.n")
@@ -252,24 +248,44 @@ def _marks_allow(x: str, y: str, percent: int) -> Column:
     return apart <= n - 2 * F.ceil(percent * n / (100 + percent) - 1e-9)
 
 
+def _distinct_lists(members: DataFrame) -> DataFrame:
+    """Lists of the same rows as one list, where each row has the first of its places in them.
+
+    Near copies share most of their lists, so each pair would otherwise be met once for every one.
+    """
+    content = F.xxhash64(F.count(F.lit(1)), F.min("row"), F.max("row"), F.bit_xor(F.xxhash64("row"))).alias("content")
+    contents = members.groupBy("key").agg(content)
+    return (members.join(contents, "key").groupBy("content", "row").agg(F.min("n").alias("n"), F.min("place").alias("place"), F.min("label").alias("label"))
+            .withColumnRenamed("content", "key"))
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Enough links (a, b) to connect all similar sets that share a list, from (key, row, n, place)."""
+    """Enough links (a, b) to connect all similar sets that share a list, from (key, row, n, place).
+
+    After each round all rows that links connect have one label, so that later rounds compare
+    only what is still apart.
+    """
     links = None
-    labelled = members.withColumn("label", F.col("row"))
-    for _ in range(ROUNDS):
-        first = F.min(F.struct("row", "label", "n", "place")).alias("first")
-        lists = stored(labelled.groupBy("key").agg(first, F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-                       .select("key", "first"), "open-lists")
+    labelled = stored(_distinct_lists(members.withColumn("label", F.col("row"))), "distinct-lists")
+    for number, pivots in enumerate(PIVOTS):
+        # The smallest row of each of so many random parts of a list.
+        part = F.pmod(F.xxhash64(F.lit(number), "row"), F.lit(pivots))
+        firsts = F.array_compact(F.array(*[F.min(F.when(part == i, F.struct("row", "label", "n", "place"))) for i in range(pivots)]))
+        lists = stored(labelled.groupBy("key").agg(firsts.alias("firsts"), F.min("label").alias("low"), F.max("label").alias("high"))
+                       .where("low < high").select("key", "firsts"), "open-lists")
         if lists.isEmpty():
             break
         labelled = stored(labelled.join(lists, "key"), "list-members")
-        pairs = labelled.alias("x").where("label <> first.label").where(_may_be_similar("x", "first", percent)).select(F.col("first.row").alias("a"), F.col("row").alias("b")).distinct()
+        compared = (labelled.select("row", "label", "n", "place", F.explode("firsts").alias("first")).alias("x")
+                    .where("label <> first.label").where(_may_be_similar("x", "first", percent)))
+        pairs = compared.select(F.least("row", "first.row").alias("a"), F.greatest("row", "first.row").alias("b")).distinct()
         found = _similar(pairs, sets, percent)
         links = stored(found if links is None else links.unionByName(found), "set-links")
-        labelled = stored(labelled.where("row <> first.row").drop("label", "first").join(_near_labels(links), "row", "left")
-                          .select("key", "row", "n", "place", F.coalesce("label", "row").alias("label")), "list-members")
+        groups = _groups(links).toDF("row", "root")
+        labelled = stored(labelled.where("NOT exists(firsts, f -> f.row = row)").drop("label", "firsts").join(groups, "row", "left")
+                          .select("key", "row", "n", "place", F.coalesce("root", "row").alias("label")), "list-members")
     # Near copies that are just too different stay in lists together; their marks tell most of them apart.
-    marked = stored(labelled.join(sets.select("row", "marks"), "row"), "marked-members")
+    marked = stored(_distinct_lists(labelled).join(sets.select("row", "marks"), "row"), "marked-members")
     rest = (marked.alias("x").join(marked.alias("y"), "key").where("x.row < y.row AND x.label <> y.label")
             .where(_may_be_similar("x", "y", percent)).where(_marks_allow("x", "y", percent)))
     found = _similar(rest.select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).distinct(), sets, percent)
@@ -316,8 +332,9 @@ def similar_among(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
             yield pa.RecordBatch.from_arrays([batch.column("row"), *[pa.array(c, pa.list_(pa.int64())) for c in columns]], ["row", "grams", "marks", "keys", "places"])
 
     involved = stored(members.select("row").distinct(), "indexed-rows")
-    sets = stored(texts.join(involved, "row", "left_semi").mapInArrow(sets_of, "row long, grams array<long>, marks array<long>, keys array<long>, places array<long>"), "ngram-sets")
-    members = stored(sets.select("row", F.size("grams").alias("n"), F.inline(F.arrays_zip("keys", "places"))).toDF("row", "n", "key", "place")
+    sets = stored(texts.join(involved, "row", "left_semi").mapInArrow(sets_of, "row long, grams array<long>, marks array<long>, keys array<long>, places array<long>")
+                  .withColumn("n", F.size("grams")), "ngram-sets")
+    members = stored(sets.select("row", "n", F.inline(F.arrays_zip("keys", "places"))).toDF("row", "n", "key", "place")
                      .join(lists, "key", "left_semi"), "list-members")
     same = index.where(F.col("kind") == SAME).toDF("kind", "a", "b").drop("kind").unionByName(equal.toDF("a", "b"))
     groups = _groups(stored(_links(members, sets, percent).unionByName(same), "text-links")).toDF("row", "component")
