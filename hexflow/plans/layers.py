@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexflow.operators import layers as ops
+from hexflow.operators.gaps import fill_from_nearest, lost_cells
 from hexflow.plans.inputs import CLEAN_CELLS_CTE, CLEAN_EDGES_CTE, CLEAN_WIND_CTE, Inputs
 from hexflow.session import new_work_dir
 
@@ -54,6 +55,34 @@ def coarsen_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return coarse
 
 
+def gap_free_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cell table without gaps, where a fire would otherwise stop: lost cells and unknown values are restored.
+
+    Values of the table stay.  Unknown ones come from the cell's raster samples, else from
+    the nearest cells.  Lost cells without a certain position are stored beside the table.
+    """
+    inputs = Inputs(spark, data_dir)
+    out = new_work_dir(spark, "gap-free")
+    ops.samples_to_cells(inputs.raw("layer_samples")).write.parquet(f"{out}/sampled")
+    sampled = spark.read.parquet(f"{out}/sampled")
+    lost_cells(inputs.cells, inputs.edges, sampled).write.parquet(f"{out}/lost")
+    lost = spark.read.parquet(f"{out}/lost")
+    lost.where("reason IS NOT NULL").select("dggid", "reason").write.parquet(f"{out}/quarantine")
+
+    known = inputs.cells.select("dggid", "i", "j", "dem", "luse", F.lit(False).alias("restored"))
+    restored = lost.where("reason IS NULL").selectExpr("dggid", "i", "j", "CAST(NULL AS DOUBLE) AS dem", "CAST(NULL AS INT) AS luse", "true AS restored")
+    known.unionByName(restored).join(sampled, "dggid", "left").select(
+        "dggid", "i", "j", F.coalesce("dem", "dem_mean").alias("dem"), F.coalesce("luse", "luse_mode").alias("luse"), "restored",
+    ).write.parquet(f"{out}/sampled-cells")
+    cells = spark.read.parquet(f"{out}/sampled-cells")
+    dem = fill_from_nearest(cells, "dem", F.avg("dem")).withColumnRenamed("dem", "near_dem")
+    luse = fill_from_nearest(cells, "luse", F.mode("luse", deterministic=True)).withColumnRenamed("luse", "near_luse")
+    cells.join(dem, "dggid", "left").join(luse, "dggid", "left").select(
+        "dggid", "i", "j", F.coalesce("dem", "near_dem").alias("dem"), F.coalesce("luse", "near_luse").alias("luse"), "restored",
+    ).write.parquet(f"{out}/cells")
+    return spark.read.parquet(f"{out}/cells")
+
+
 # Reference SQL (DuckDB over the raw tables) of the preparation jobs.
 
 SAMPLED_LAYERS_CTE = """
@@ -112,3 +141,33 @@ cover AS (SELECT i, j, luse, row_number() OVER (PARTITION BY i, j ORDER BY count
           FROM members WHERE luse IS NOT NULL GROUP BY i, j, luse)
 SELECT m.i, m.j, count(*) AS n_cells, avg(m.dem) AS dem, any_value(c.luse) AS luse
 FROM members m LEFT JOIN (SELECT * FROM cover WHERE place = 1) c ON c.i = m.i AND c.j = m.j GROUP BY m.i, m.j"""
+
+# Every cell without a value meets every cell with one.
+GAP_FREE_CELLS_SQL = f"""WITH {CLEAN_CELLS_CTE}, {CLEAN_EDGES_CTE}, {SAMPLED_LAYERS_CTE},
+offsets(direction, di, dj) AS (VALUES (1, 1, 0), (2, 1, -1), (3, 0, -1), (4, -1, 0), (5, -1, 1), (6, 0, 1)),
+claims AS (
+    SELECT DISTINCT e.nb AS dggid, c.i + o.di AS i, c.j + o.dj AS j
+    FROM clean_edges e JOIN clean_cells c ON c.dggid = e.cid JOIN offsets o ON o.direction = e.direction
+    WHERE e.nb IN (SELECT dggid FROM sampled) AND e.nb NOT IN (SELECT dggid FROM clean_cells)
+),
+holders AS (SELECT * FROM claims UNION ALL SELECT dggid, i, j FROM clean_cells),
+lost AS (
+    SELECT * FROM claims WHERE dggid IN (SELECT dggid FROM claims GROUP BY dggid HAVING count(*) = 1)
+      AND (i, j) IN (SELECT (i, j) FROM holders GROUP BY i, j HAVING count(*) = 1)
+),
+own AS (
+    SELECT c.dggid, i, j, coalesce(dem, dem_mean) AS dem, coalesce(luse, luse_mode) AS luse, false AS restored
+    FROM clean_cells c LEFT JOIN sampled s USING (dggid)
+    UNION ALL SELECT l.dggid, i, j, dem_mean, luse_mode, true FROM lost l JOIN sampled s USING (dggid)
+),
+dems AS (
+    SELECT o.dggid, greatest(abs(o.i - s.i), abs(o.j - s.j), abs(o.i - s.i + o.j - s.j)) AS steps, avg(s.dem) AS dem
+    FROM own o, own s WHERE o.dem IS NULL AND s.dem IS NOT NULL GROUP BY 1, 2
+),
+covers AS (
+    SELECT o.dggid, greatest(abs(o.i - s.i), abs(o.j - s.j), abs(o.i - s.i + o.j - s.j)) AS steps, s.luse, count(*) AS n
+    FROM own o, own s WHERE o.luse IS NULL AND s.luse IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT o.dggid, o.i, o.j, coalesce(o.dem, d.dem) AS dem, coalesce(o.luse, l.luse) AS luse, o.restored
+FROM own o LEFT JOIN (SELECT dggid, arg_min(dem, steps) AS dem FROM dems GROUP BY dggid) d USING (dggid)
+LEFT JOIN (SELECT dggid, first(luse ORDER BY steps, n DESC, luse) AS luse FROM covers GROUP BY dggid) l USING (dggid)"""

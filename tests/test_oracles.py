@@ -72,6 +72,7 @@ CASES = [
     (layers.wind_to_edges, layers.EDGE_WIND_SQL),
     (observed.observed_spread_weights, observed.SPREAD_SHARES_SQL),
     (layers.coarsen_grid, layers.COARSE_CELLS_SQL),
+    (layers.gap_free_cells, layers.GAP_FREE_CELLS_SQL),
     (products.raw_layers_run, products.RAW_LAYERS_RUN_SQL),
     (products.main_run_products, products.MAIN_RUN_PRODUCTS_SQL),
     (products.sensitivity_study, products.SENSITIVITY_STUDY_SQL),
