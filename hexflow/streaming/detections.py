@@ -6,10 +6,11 @@ each micro-batch to :class:`DetectionSink`, which
 1. validates the batch, quarantines bad rows and upserts the batch's
    per-detection summaries into a :class:`~hexflow.sources.detections.DetectionStore`
    (one folder per batch id, so a replayed batch overwrites itself);
-2. recomputes the daily per-cell counts only for the acquisition months the
-   batch touched, replacing those month partitions;
-3. recomputes the first detection per cell only for the cell blocks the
-   batch touched, replacing those block partitions.
+2. recomputes the daily per-cell reports only for the acquisition months the
+   batch touched, replacing those month partitions.
+
+The first detection per cell is read off the daily reports: all rows of a
+detection lie in one month, so a cell's days need no other look at the store.
 
 Every step is idempotent and derived from the store, so a restart from the
 streaming checkpoint -- which may replay the last batch -- neither loses nor
@@ -28,9 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 from hexflow.session import path_exists
 from hexflow.sources.detections import DetectionStore, summarize_detections
 
-# Cells are grouped into blocks of consecutive ids for the per-cell table,
-# so a batch rewrites only the blocks it touched.
-CELL_BLOCK = 4096
+# Per cell and day: all detections, and apart from them the vegetation fires (type 0).
+CELL_DAYS_SCHEMA = (
+    "dggid BIGINT, acq_date DATE, n_detections BIGINT, max_frp DOUBLE, first_acq_ts TIMESTAMP, first_seen_at TIMESTAMP, "
+    "n_fires BIGINT, acq_month DATE"
+)
 
 
 def read_detection_stream(spark: SparkSession, downloads_dir: str, schema: T.StructType,
@@ -51,78 +54,54 @@ class DetectionSink:
         self.store = DetectionStore(spark, f"{self.out_dir}/detections", cells=cells)
 
     @property
-    def daily_path(self) -> str:
-        return f"{self.out_dir}/daily_per_cell"
-
-    @property
-    def first_path(self) -> str:
-        return f"{self.out_dir}/first_per_cell"
+    def cell_days_path(self) -> str:
+        return f"{self.out_dir}/cell_days"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.store.upsert(batch, batch_id)
-        written = self.store.logged().where(F.col("batch_id") == batch_id)
-        # The months and cell blocks the batch touched stay distributed: they
-        # select what to recompute through semi joins, never via the driver.
-        months = written.select("acq_month").distinct()
-        blocks = written.where(F.col("dggid").isNotNull()).select(
-            F.floor(F.col("dggid") / CELL_BLOCK).alias("block")
-        ).distinct()
-        if not months.isEmpty():
-            self._refresh_daily(months)
-        if not blocks.isEmpty():
-            self._refresh_first(blocks)
-
-    def _refresh_daily(self, months: DataFrame) -> None:
-        logged = self.store.logged().join(months, "acq_month", "left_semi")
-        placed = summarize_detections(logged.drop("batch_id", "acq_month")).where(F.col("dggid").isNotNull())
-        daily = placed.groupBy("dggid", "acq_date").agg(
-            F.count(F.lit(1)).alias("n_detections"), F.max("frp").alias("max_frp")
-        )
-        (
-            daily.withColumn("acq_month", F.trunc("acq_date", "month"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("acq_month")
-            .parquet(self.daily_path)
-        )
-
-    def _refresh_first(self, blocks: DataFrame) -> None:
-        block = F.floor(F.col("dggid") / CELL_BLOCK)
-        logged = (
-            self.store.logged().withColumn("block", block).join(blocks, "block", "left_semi")
-            .drop("batch_id", "acq_month", "block")
-        )
-        # Cells whose fires were all reclassified are stored with a count of 0:
-        # a block without any row would keep what it held before.
+        changed = self.store.logged()
+        if path_exists(self.spark, self.cell_days_path):  # otherwise every stored month is new
+            changed = changed.where(F.col("batch_id") == batch_id)
+        # The months the batch touched stay distributed: they select what to
+        # recompute through a semi join, never via the driver.
+        month = F.coalesce("acq_month", F.lit("0001-01-01").cast("date")).alias("month")
+        logged = self.store.logged().select("*", month).join(changed.select(month).distinct(), "month", "left_semi")
+        placed = summarize_detections(logged.drop("batch_id", "acq_month", "month")).where(F.col("dggid").isNotNull())
         fire = F.col("type") == 0
-        first = summarize_detections(logged).groupBy("dggid").agg(
+        days = placed.groupBy("dggid", "acq_date").agg(
+            F.count(F.lit(1)).alias("n_detections"),
+            F.max("frp").alias("max_frp"),
             F.min(F.when(fire, F.col("acq_ts"))).alias("first_acq_ts"),
             F.min(F.when(fire, F.col("first_ingested_at"))).alias("first_seen_at"),
-            F.count_if(fire).alias("n_detections"),
+            F.count_if(fire).alias("n_fires"),
         )
         (
-            first.withColumn("block", block)
+            days.withColumn("acq_month", F.trunc("acq_date", "month"))
+            .hint("rebalance", "acq_month")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("block")
-            .parquet(self.first_path)
+            .partitionBy("acq_month")
+            .parquet(self.cell_days_path)
         )
 
     def detections(self) -> DataFrame:
         return self.store.table()
 
+    def _cell_days(self) -> DataFrame:
+        if not path_exists(self.spark, self.cell_days_path):
+            return self.spark.createDataFrame([], CELL_DAYS_SCHEMA)
+        return self.spark.read.schema(CELL_DAYS_SCHEMA).parquet(self.cell_days_path)
+
     def daily_per_cell(self) -> DataFrame:
-        if not path_exists(self.spark, self.daily_path):
-            return self.spark.createDataFrame([], "dggid BIGINT, acq_date DATE, n_detections BIGINT, max_frp DOUBLE")
-        return self.spark.read.parquet(self.daily_path).select("dggid", "acq_date", "n_detections", "max_frp")
+        dated = self._cell_days().where(F.col("acq_date").isNotNull())
+        return dated.select("dggid", "acq_date", "n_detections", "max_frp")
 
     def first_per_cell(self) -> DataFrame:
-        if not path_exists(self.spark, self.first_path):
-            return self.spark.createDataFrame(
-                [], "dggid BIGINT, first_acq_ts TIMESTAMP, first_seen_at TIMESTAMP, n_detections BIGINT"
-            )
-        stored = self.spark.read.parquet(self.first_path).where(F.col("n_detections") > 0)
-        return stored.select("dggid", "first_acq_ts", "first_seen_at", "n_detections")
+        return self._cell_days().where(F.col("n_fires") > 0).groupBy("dggid").agg(
+            F.min("first_acq_ts").alias("first_acq_ts"),
+            F.min("first_seen_at").alias("first_seen_at"),
+            F.sum("n_fires").alias("n_detections"),
+        )
 
 
 def start_detection_stream(stream: DataFrame, sink: DetectionSink, checkpoint_dir: str,
