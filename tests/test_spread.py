@@ -137,3 +137,23 @@ def test_edges_stay_in_their_buckets(spark, inputs):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
         spark.sql(f"DROP TABLE {table}")
+
+
+def test_buckets_grow_with_runs_and_many_fresh_cells_are_not_broadcast(spark, inputs, monkeypatch):
+    from hexflow.operators.front import front_totals, starting_front
+    from hexflow.plans import spread
+    from hexflow.session import list_dir
+
+    edges = edge_attributes(inputs.cells, inputs.edges_at(1), ("cid", "nb", "hour", "wind")).withColumn("n_in", F.lit(6).cast("long"))
+    monkeypatch.setattr(spread, "EDGES_PER_BUCKET", edges.count())
+    root = tempfile.mkdtemp(prefix="hexflow-buckets-")
+    table = spread.stored_edges(spark, edges, f"{root}/edges", n_runs=5)
+    try:
+        assert list_dir(spark, root) == ["edges-5"]
+        front = starting_front(inputs.ignitions().select("run_id", "dggid"))
+        few, many = (front_totals(front, spark.table(table), terrain_kernel(), {"hour": F.lit(1)}, many_fresh=m) for m in (False, True))
+        plan = many._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+        assert sorted(map(str, few.collect())) == sorted(map(str, many.collect()))
+    finally:
+        spark.sql(f"DROP TABLE {table}")
