@@ -47,70 +47,50 @@ def hop_distances(sources: DataFrame, edges: DataFrame, max_hops: int | None = N
     return spark.read.parquet(work).select("dggid", F.col("hops").cast("int"))
 
 
-def undirected_links(edges: DataFrame) -> DataFrame:
-    """``(u, v)`` in both directions for every edge, without self-loops or repeats."""
-    e = edges.select(F.col("cid").alias("u"), F.col("nb").alias("v"))
-    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    return both.where(F.col("u") != F.col("v")).distinct()
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Link every larger neighbour of ``u`` to the smallest node of ``u``'s neighbourhood."""
-    low = links.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    moved = links.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link ``u`` and its smaller neighbours to the smallest of them."""
-    smaller = links.where(F.col("v") < F.col("u"))
-    low = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    moved = smaller.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    to_root = low.select("u", F.col("m").alias("v"))
-    return moved.unionByName(to_root)
-
-
-def _symmetric(pairs: DataFrame) -> DataFrame:
-    both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    return both.where(F.col("u") != F.col("v")).distinct()
-
-
-def _fingerprint(links: DataFrame) -> tuple:
-    """Number of links and sums of their hashes, whatever their order."""
-    parts = [F.sum(F.xxhash64(F.lit(seed), "u", "v").cast("decimal(38,0)")) for seed in (1, 2)]
-    return tuple(links.agg(F.count(F.lit(1)), *parts).first())
+def _undirected(pairs: DataFrame) -> DataFrame:
+    """``(u, v)`` with ``u < v``, once for every two linked nodes."""
+    return pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(F.col("u") < F.col("v")).distinct()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str | None = None) -> DataFrame:
     """``(dggid, component)``: each node labelled by the smallest id of its component.
 
     Edges are taken as undirected and only those between listed nodes
-    count.  Alternating large-star and small-star rounds (Kiveris et al.,
-    "Connected components in MapReduce and beyond", 2014) contract every
-    component to a star around its smallest node in a logarithmic number of
-    rounds; each round is a partial min-aggregation and a join, so a node of
-    very high degree is combined map-side.  Isolated nodes are their own
-    component.
+    count.  In each round every node merges into the one of its neighbours and
+    itself that comes first in a random order, and links within a merged node go
+    (local contractions, Lacki et al., "Connected components at scale via local
+    contractions", 2018).  The links left shrink by a factor each round, so
+    all rounds together move little more than the first.  Isolated nodes are
+    their own component.
     """
     spark: SparkSession = nodes.sparkSession
     work = work_dir or new_work_dir(spark, "components")
-    ids = nodes.select("dggid").distinct()
+    nodes.select("dggid").distinct().write.mode("overwrite").parquet(f"{work}/nodes")
+    ids = spark.read.parquet(f"{work}/nodes")
     e = edges.select("cid", "nb")
     inside = e.join(ids.withColumnRenamed("dggid", "cid"), "cid", "left_semi").join(
         ids.withColumnRenamed("dggid", "nb"), "nb", "left_semi"
     )
-    undirected_links(inside).write.mode("overwrite").parquet(f"{work}/round=0")
+    _undirected(inside.select(F.col("cid").alias("u"), F.col("nb").alias("v"))).write.mode("overwrite").parquet(f"{work}/links-0")
     r = 0
-    while True:
-        links = spark.read.parquet(f"{work}/round={r}")
-        nxt = _symmetric(_small_star(_symmetric(_large_star(links))))
-        nxt.write.mode("overwrite").parquet(f"{work}/round={r + 1}")
+    while not (links := spark.read.parquet(f"{work}/links-{r}")).isEmpty():
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        order_u, order_v = F.xxhash64(F.lit(r), "u"), F.xxhash64(F.lit(r), "v")
+        nearest = both.groupBy("u").agg(F.min_by("v", order_v).alias("v"))
+        nearest.select("u", F.when(order_v < order_u, F.col("v")).otherwise(F.col("u")).alias("label")).write.mode("overwrite").parquet(
+            f"{work}/labels-{r}")
+        labels = spark.read.parquet(f"{work}/labels-{r}")
+        merged = links.join(labels.withColumnRenamed("label", "new_u"), "u").join(labels.toDF("v", "new_v"), "v")
+        _undirected(merged.select(F.col("new_u").alias("u"), F.col("new_v").alias("v"))).write.mode("overwrite").parquet(
+            f"{work}/links-{r + 1}")
         r += 1
-        after = spark.read.parquet(f"{work}/round={r}")
-        if _fingerprint(after) == _fingerprint(links):
-            break
-    links = spark.read.parquet(f"{work}/round={r}")
-    roots = links.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
-    return ids.join(roots.withColumnRenamed("u", "dggid"), "dggid", "left").select(
-        "dggid", F.coalesce(F.col("component"), F.col("dggid")).alias("component")
-    )
+    # From the last round back: what a node merged into may have merged further.
+    roots = spark.createDataFrame([], "u BIGINT, root BIGINT")
+    for k in reversed(range(r)):
+        labels = spark.read.parquet(f"{work}/labels-{k}")
+        roots = labels.join(roots.withColumnRenamed("u", "label"), "label", "left").select("u", F.coalesce("root", "label").alias("root"))
+    roots.write.mode("overwrite").parquet(f"{work}/roots")
+    roots = spark.read.parquet(f"{work}/roots")
+    smallest = roots.groupBy("root").agg(F.min("u").alias("component"))
+    found = roots.join(smallest, "root").select(F.col("u").alias("dggid"), "component")
+    return ids.join(found, "dggid", "left").select("dggid", F.coalesce(F.col("component"), F.col("dggid")).alias("component"))

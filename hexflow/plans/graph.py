@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +37,7 @@ def hop_distance_from_detections(spark: SparkSession, data_dir: str) -> DataFram
 def fire_event_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacent cells with vegetation-fire detections grouped into events."""
     inputs = Inputs(spark, data_dir)
-    year = F.year(F.col("acq_date")) == EVENT_YEAR
-    fire_cells = inputs.located.where(year & (F.col("type") == 0) & F.col("dggid").isNotNull()).select("dggid").distinct()
+    fire_cells = inputs.detection_cells(dt.date(EVENT_YEAR, 1, 1), dt.date(EVENT_YEAR, 12, 31), types=[0])
     labels = connected_components(fire_cells, inputs.cell_edges_at(1))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("event_cells"))
     return labels.join(sizes, "component").select(

@@ -92,3 +92,19 @@ def test_risk_model_beats_the_base_rate_on_held_out_cells(spark, data_root):
                     for r, p in zip(test, probs)) / len(test)
 
     assert log_loss([r["probability"] for r in test]) <= log_loss([base] * len(test)) + 0.02
+
+
+def test_links_left_shrink_from_round_to_round(spark):
+    """A 30 x 30 lattice and a chain: later rounds together move less than twice the first one's links."""
+    from hexflow.session import list_dir, new_work_dir
+
+    lattice = [(30 * i + j, 30 * k + m) for i in range(30) for j in range(30) for k, m in ((i + 1, j), (i, j + 1), (i + 1, j - 1))
+               if k < 30 and 0 <= m < 30]
+    chain = [(k + 1, k) for k in range(2000, 2020)]
+    edges = spark.createDataFrame(lattice + chain, "cid BIGINT, nb BIGINT")
+    nodes = spark.createDataFrame([(k,) for k in [*range(900), *range(2000, 2021), 5000]], "dggid BIGINT")
+    work = new_work_dir(spark, "components")
+    got = {r["dggid"]: r["component"] for r in connected_components(nodes, edges, work).collect()}
+    assert got == {k: 0 for k in range(900)} | {k: 2000 for k in range(2000, 2021)} | {5000: 5000}
+    counts = [spark.read.parquet(f"{work}/{n}").count() for n in list_dir(spark, work) if n.startswith("links-")]
+    assert max(counts) == len(lattice) + len(chain) and sum(counts) < 3 * max(counts)
