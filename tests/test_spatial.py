@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hexflow.operators.spatial import cell_vertices, locate_points, place_points
+from hexflow.functions.parse import wkt_vertices
+from hexflow.operators.spatial import cell_buckets, cell_vertices, locate_points, place_points
 from hexflow.plans.inputs import Inputs
 from hexflow.sources.detections import DETECTION_KEY
 
@@ -69,3 +70,12 @@ def test_place_points_keeps_every_column_and_row(spark):
     assert got[13][1] in (1, 2)
     assert got[14] == ("e", None)
     assert place_points(points, cells, ["pid"]).columns == points.columns + ["dggid"]
+
+
+def test_polygon_text_is_parsed_once(spark):
+    wkt = "POLYGON ((0 0, 1 0, 1 1, 0 0))"
+    cells = spark.createDataFrame([(1, wkt), (2, "POLYGON ((0 0, x 0, 0 0))"), (3, "POLYGON (())"), (4, None)], "dggid BIGINT, wkt STRING")
+    parsed = cells.select("dggid", wkt_vertices(F.col("wkt")).alias("v"))
+    assert [r["v"] and [tuple(p) for p in r["v"]] for r in parsed.orderBy("dggid").collect()] == [[(0, 0), (1, 0), (1, 1), (0, 0)], None, None, None]
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract") == 1
+    assert "regexp_extract" not in cell_buckets(cells).rows._jdf.queryExecution().optimizedPlan().toString()
