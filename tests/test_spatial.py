@@ -79,3 +79,10 @@ def test_polygon_text_is_parsed_once(spark):
     assert [r["v"] and [tuple(p) for p in r["v"]] for r in parsed.orderBy("dggid").collect()] == [[(0, 0), (1, 0), (1, 1), (0, 0)], None, None, None]
     assert parsed._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract") == 1
     assert "regexp_extract" not in cell_buckets(cells).rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_summarised_detections_are_placed_without_another_shuffle(spark, data_root):
+    inputs = Inputs(spark, os.path.join(data_root, "sf0.01"))
+    buckets = cell_buckets(inputs.cells)
+    placed = place_points(inputs.detection_summaries, buckets, DETECTION_KEY)
+    assert placed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
