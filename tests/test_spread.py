@@ -157,3 +157,11 @@ def test_buckets_grow_with_runs_and_many_fresh_cells_are_not_broadcast(spark, in
         assert sorted(map(str, few.collect())) == sorted(map(str, many.collect()))
     finally:
         spark.sql(f"DROP TABLE {table}")
+
+
+def test_a_small_front_is_written_by_one_task(spark, inputs):
+    runs = make_runs(spark, [{"run_id": 1, "steps": 3}])
+    seeds = inputs.ignitions(7).select(F.lit(1).cast("long").alias("run_id"), "dggid")
+    result = run_spread(spark, inputs.cells, inputs.edges_at(1), seeds, runs)
+    written = result.states().where(F.col("t") > 0).select("t", F.input_file_name().alias("file")).distinct()
+    assert [r["count"] for r in written.groupBy("t").count().orderBy("t").collect()] == [1, 1, 1]
