@@ -165,3 +165,21 @@ def test_a_small_front_is_written_by_one_task(spark, inputs):
     result = run_spread(spark, inputs.cells, inputs.edges_at(1), seeds, runs)
     written = result.states().where(F.col("t") > 0).select("t", F.input_file_name().alias("file")).distinct()
     assert [r["count"] for r in written.groupBy("t").count().orderBy("t").collect()] == [1, 1, 1]
+
+
+def test_edges_are_read_around_each_fire_and_ranges_rarely_change(spark):
+    from hexflow.plans.spread import widened_spans, within
+
+    # Two made-up fires far apart; the first grows by 100 ids at either end with each transition.
+    ranges, seen = {}, []
+    for t in range(1, 60):
+        spans = {1: (50_000 - 100 * t, 50_000 + 100 * t), 2: (900_000, 900_010)}
+        ranges = widened_spans(spans, ranges)
+        assert all(ranges[r][0] <= lo and hi <= ranges[r][1] for r, (lo, hi) in spans.items())
+        seen.append(dict(ranges))
+    assert sum(a != b for a, b in zip(seen, seen[1:])) <= 5
+    assert list(widened_spans({2: (900_000, 900_010)}, ranges)) == [2]
+    ids = spark.range(0, 1_000_000, 1000).toDF("cid")
+    assert ids.where(within(F.col("cid"), list(ranges.values())) & F.col("cid").between(100_000, 890_000)).count() == 0
+    assert ids.where(within(F.col("cid"), [(5000, 7000), (0, 2000), (6000, 9000)])).count() == 8
+    assert ids.where(within(F.col("cid"), [])).count() == 0
