@@ -47,6 +47,7 @@ def main_run_products(spark: SparkSession, data_dir: str, store: str | None = No
     runs and is computed only if it isn't there.  Written as a table and as text for GIS tools.
     """
     inputs = Inputs(spark, data_dir)
+    inputs.keep_cells()
     result = saved_main_run(spark, inputs, store)
     final = result.final().select("dggid", "state", "sumr")
 
@@ -55,7 +56,7 @@ def main_run_products(spark: SparkSession, data_dir: str, store: str | None = No
 
     products = (
         final.join(arrivals(result), "dggid", "left")
-        .join(marked(front_cells(inputs, final), "on_front"), "dggid", "left")
+        .join(marked(front_cells(inputs, result, final), "on_front"), "dggid", "left")
         .join(marked(observed_cells(inputs), "observed"), "dggid", "left")
         .join(inputs.cells.select("dggid", "luse", "i", "j", "wkt"), "dggid", "left")
         .select("dggid", "state", "sumr", "arrival", F.coalesce("on_front", F.lit(False)).alias("on_front"),

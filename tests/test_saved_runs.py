@@ -55,3 +55,24 @@ def test_ensemble_covers_every_cell(spark, data_root, monkeypatch):
     rows = runs.reach_probability_ensemble(spark, data_dir).collect()
     assert {r.dggid for r in rows} == {r.dggid for r in Inputs(spark, data_dir).cells.select("dggid").collect()}
     assert all(r.reach_probability == r.n_reached / 3 for r in rows) and any(r.n_reached for r in rows)
+
+
+def test_products_take_the_edges_and_cells_of_their_run(spark, data_root, monkeypatch):
+    inputs = Inputs(spark, os.path.join(data_root, "sf0.001"))
+    result = runs.main_run(spark, inputs)
+    final = result.final().select("dggid", "state")
+    edges = result.edges(1)
+    assert sorted(map(tuple, edges.collect())) == sorted(map(tuple, inputs.cell_edges_at(1).select("cid", "nb").collect()))
+    assert result.edges(2) is None
+    monkeypatch.setattr(Inputs, "cell_edges_at", lambda *args: pytest.fail("edges derived again"))
+    assert runs.front_cells(inputs, result, final).count() > 0
+    assert "grid_cells" not in inputs.cells.inputFiles()[0]
+
+
+def test_days_with_detections_need_no_chosen_rows(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        inputs = Inputs(spark, os.path.join(data_root, folder))
+        window = inputs.scenario(runs.MAIN_RUN)
+        days = window["window_start"], window["window_end"]
+        placed = inputs.located_between(*days).where("dggid IS NOT NULL").select("dggid", "acq_date").distinct()
+        assert {tuple(r) for r in inputs.detection_days(*days).collect()} == {tuple(r) for r in placed.collect()}
