@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hexflow.functions.parse import wkt_vertices
 from hexflow.operators.graph import connected_components
 from hexflow.operators.layers import DIRECTION_OFFSETS
+from hexflow.operators.spatial import cell_vertices, polygon_boxes
 from hexflow.session import new_work_dir
 
 # Directions 1 to 6 go clockwise from east, so side d runs from corner d to corner d + 1:
@@ -76,11 +76,10 @@ def rings(sides: DataFrame, work: str) -> DataFrame:
             return known.drop("next")
 
 
-def corner(vertices: Column, direction: Column) -> Column:
-    """The corner of a pointy-top cell where the side facing ``direction`` begins, from its ring of vertices."""
-    xs, ys = F.transform(vertices, lambda v: v["x"]), F.transform(vertices, lambda v: v["y"])
-    x, y = (F.array_min(xs) + F.array_max(xs)) / 2, (F.array_min(ys) + F.array_max(ys)) / 2
-    quarter = (F.array_max(xs) - F.array_min(xs)) / 4
+def corner(direction: Column) -> Column:
+    """The corner of a pointy-top cell where the side facing ``direction`` begins, from its ``vertices`` and their box."""
+    x, y = (F.col("minx") + F.col("maxx")) / 2, (F.col("miny") + F.col("maxy")) / 2
+    quarter = (F.col("maxx") - F.col("minx")) / 4
 
     def number(v: Column) -> Column:
         north = v["y"] > y
@@ -88,7 +87,7 @@ def corner(vertices: Column, direction: Column) -> Column:
                 .when(v["x"] < x - quarter, F.when(north, 5).otherwise(4))
                 .otherwise(F.when(north, 6).otherwise(3)))
 
-    return F.get(F.filter(vertices, lambda v: number(v) == direction), F.lit(0))
+    return F.get(F.filter("vertices", lambda v: number(v) == direction), F.lit(0))
 
 
 def dissolve_cells(cells: DataFrame) -> DataFrame:
@@ -105,8 +104,8 @@ def dissolve_cells(cells: DataFrame) -> DataFrame:
     patches = _stored(connected_components(neighbours, links).withColumnRenamed("component", "patch_id"), f"{work}/patches")
 
     sides = _stored(outline_sides(neighbours), f"{work}/sides")
-    shapes = cells.select("dggid", wkt_vertices(F.col("wkt")).alias("vertices"))
-    corners = sides.join(shapes, "dggid").select("side", "turn", "dggid", corner(F.col("vertices"), F.col("direction")).alias("at"))
+    shapes = _stored(polygon_boxes(cell_vertices(cells.join(sides.select("dggid"), "dggid", "left_semi"))), f"{work}/shapes")
+    corners = sides.join(shapes, "dggid").select("side", "turn", "dggid", corner(F.col("direction")).alias("at"))
     text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "at"))),
                                     lambda c: F.concat_ws(" ", c["at"]["x"].cast("string"), c["at"]["y"].cast("string"))), ", ")
     # A right turn more than left ones for each of a full circle's six: an outer ring; the opposite: a hole.

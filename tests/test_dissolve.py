@@ -84,3 +84,14 @@ def test_random_cells_and_none(spark):
 def test_perimeters_of_the_main_run(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     check(products.fire_perimeters(spark, data_dir).collect(), duckdb_rows(data_dir, products.BURNT_CELLS_SQL)[1])
+
+
+def test_corners_come_from_a_box_found_once_for_each_cell(spark):
+    from hexflow.operators.dissolve import corner
+
+    # A made-up pointy-top cell around (0, 0); side 1 begins at its north-eastern corner, side 4 at the south-western one.
+    ring = [(2.0, 1.0), (0.0, 2.0), (-2.0, 1.0), (-2.0, -1.0), (0.0, -2.0), (2.0, -1.0), (2.0, 1.0)]
+    rows = spark.createDataFrame([(d, ring, -2.0, 2.0, -2.0, 2.0) for d in range(1, 7)],
+                                 "direction INT, vertices ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>, minx DOUBLE, maxx DOUBLE, miny DOUBLE, maxy DOUBLE")
+    found = {r.direction: tuple(r["at"]) for r in rows.select("direction", corner(rows.direction).alias("at")).collect()}
+    assert found == {1: (2.0, 1.0), 2: (2.0, -1.0), 3: (0.0, -2.0), 4: (-2.0, -1.0), 5: (-2.0, 1.0), 6: (0.0, 2.0)}
