@@ -183,3 +183,13 @@ def test_edges_are_read_around_each_fire_and_ranges_rarely_change(spark):
     assert ids.where(within(F.col("cid"), list(ranges.values())) & F.col("cid").between(100_000, 890_000)).count() == 0
     assert ids.where(within(F.col("cid"), [(5000, 7000), (0, 2000), (6000, 9000)])).count() == 8
     assert ids.where(within(F.col("cid"), [])).count() == 0
+
+
+def test_edges_of_one_hour_lie_together(spark, inputs):
+    from hexflow.plans.spread import stored_edges
+
+    root = tempfile.mkdtemp(prefix="hexflow-hours-")
+    table = stored_edges(spark, inputs.edges.select("cid", "nb", "hour"), f"{root}/edges")
+    stored = [(r.hour, r.cid) for r in spark.table(table).coalesce(1).collect()]
+    spark.sql(f"DROP TABLE {table}")
+    assert len({hour for hour, _ in stored}) > 1 and stored == sorted(stored)
