@@ -13,6 +13,7 @@ are left out of the index.  The benchmark is searched in blocks of bounded size.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -176,32 +177,28 @@ def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 
 def _scan(block, cut: bool):
-    """Task code: adds what one block of the benchmark finds to each row."""
-    def shard(batches: list[pa.RecordBatch]):
-        texts = [t or b"" for b in batches for t in b.column("text").to_pylist()]
-        found = iter(_search_shard(texts, block))
-        texts = iter(texts)
-        for batch in batches:
+    """Task code: adds what one block of the benchmark finds to the spans and items of each text."""
+    def shard(batches: list[tuple[pa.Array, ...]]):
+        found = iter(_search_shard([t or b"" for texts, _, _ in batches for t in texts.to_pylist()], block))
+        for columns in batches:
             counts, spans, items, kept = [], [], [], []
-            for old_spans, old_items, old_text in zip(
-                    batch.column("spans").to_pylist(), batch.column("items").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            for text, old_spans, old_items in zip(*columns, strict=True):
                 n, new, names = next(found)
-                merged = _merged([(s["start"], s["stop"]) for s in old_spans] + new)
+                merged = _merged([(s["start"], s["stop"]) for s in old_spans.as_py()] + new)
                 counts.append(n)
                 spans.append([{"start": a, "stop": b} for a, b in merged])
-                items.append(sorted({*old_items, *names}))
-                text = next(texts)
-                kept.append(_without(text, merged) if cut and merged else old_text)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array(kept, pa.binary()), pa.array(counts, pa.int64()), pa.array(spans, _SPANS),
-                 pa.array(items, pa.list_(pa.string()))], ["doc", "text", "n_words", "spans", "items"])
-
-    def run(batches):
+                items.append(sorted({*old_items.as_py(), *names}))
+                kept.append(_without(text.as_py(), merged) if cut and merged else None)
+            yield pa.StructArray.from_arrays(
+                [pa.array(kept, pa.binary()), pa.array(counts, pa.int64()), pa.array(spans, _SPANS), pa.array(items, pa.list_(pa.string()))],
+                ["text", "n_words", "spans", "items"])
+
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         held, size = [], 0
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                held.append(part := batch.slice(at, 500))
-                size += part.column("text").nbytes // 6
+        for columns in batches:
+            for at in range(0, len(columns[0]), 500):
+                held.append(part := tuple(c.slice(at, 500) for c in columns))
+                size += part[0].nbytes // 6
                 if size >= SHARD_WORDS:
                     yield from shard(held)
                     held, size = [], 0
@@ -225,16 +222,16 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW,
     """
     blocks = max(1, -(-text_bytes(benchmark) // BLOCK_BYTES))
     items = benchmark.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    kind = "doc {}, text binary, n_words long, spans array<struct<start:long,stop:long>>, items array<string>"
-    out = docs.select(F.struct("*").alias("doc"), F.col("text").cast("binary").alias("text"), F.lit(0).cast("long").alias("n_words"),
-                      F.expr("cast(array() as array<struct<start:long,stop:long>>)").alias("spans"),
-                      F.expr("cast(array() as array<string>)").alias("items"))
-    schema = kind.format(out.schema["doc"].dataType.simpleString())
+    spans, names = "array<struct<start:long,stop:long>>", "array<string>"
+    out = docs.select(F.struct("*").alias("doc"), F.expr(f"struct(cast(array() as {spans}) AS spans, cast(array() as {names}) AS items)").alias("found"))
     for number in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).collect()
         block = _benchmark_block([(r.item_id, bytes(r.text)) for r in rows], size)
-        out = out.mapInArrow(_scan(block, cut and number == blocks - 1), schema)
-    return out.withColumn("text", F.col("text").cast("string"))
+        # Only texts go to Python, and only changed ones come back. Called non-deterministic so that a filter on the result doesn't search again.
+        scan = F.arrow_udf(_scan(block, cut and number == blocks - 1), f"text binary, n_words long, spans {spans}, items {names}").asNondeterministic()
+        out = out.select("doc", scan(F.col("doc.text").cast("binary"), "found.spans", "found.items").alias("found"))
+    text = F.coalesce(F.col("found.text").cast("string"), F.col("doc.text").cast("string")).alias("text")
+    return out.select("doc", text, "found.n_words", "found.spans", "found.items")
 
 
 def corpus_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,18 +97,18 @@ def log_weights(docs: DataFrame, log_ratio: np.ndarray, toxic_ratio: np.ndarray,
     """
     shared = docs.sparkSession.sparkContext.broadcast((log_ratio, toxic_ratio))
 
-    def run(batches):
-        for batch in batches:
-            weights, toxicity = [], []
-            for text in batch.column("text"):
-                slots = _slots(text.as_py() or b"")
-                weights.append(2 * float(shared.value[0][slots].mean()) if len(slots) else 0.0)
-                toxicity.append(_evidence(slots, shared.value[1]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array(weights, pa.float64()), pa.array(toxicity, pa.float64())], ["doc", "log_weight", "toxicity"])
-
-    rows = docs.select(F.struct(*(columns or ["*"])).alias("doc"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, log_weight double, toxicity double")
+    def run(texts: pa.Array) -> pa.Array:
+        weights, toxicity = [], []
+        for text in texts:
+            slots = _slots(text.as_py() or b"")
+            weights.append(2 * float(shared.value[0][slots].mean()) if len(slots) else 0.0)
+            toxicity.append(_evidence(slots, shared.value[1]))
+        return pa.StructArray.from_arrays([pa.array(weights, pa.float64()), pa.array(toxicity, pa.float64())], ["log_weight", "toxicity"])
+
+    # Only texts go to Python. Called non-deterministic so that a filter on the result doesn't score them again.
+    score = F.arrow_udf(run, "log_weight double, toxicity double").asNondeterministic()
+    rows = docs.select(F.struct(*(columns or ["*"])).alias("doc"), score(F.col("text").cast("binary")).alias("score"))
+    return rows.select("doc", "score.log_weight", "score.toxicity")
 
 
 def _best_split(scores: list[tuple[float, bool]], cost: int = 1) -> float:

@@ -48,7 +48,8 @@ PIVOTS = (1, 8)
 SMALL = 300
 #: Length in 64-bit words of the parity marks of a set.
 MARK_WORDS = 8
-FLUSH = 3_000_000
+#: Index keys that a task holds before it sends them on; sorting them takes several times their size.
+FLUSH = 1_000_000
 RANGE_BYTES = 60_000_000
 
 _MIX = np.uint64(0xC2B2AE3D27D4EB4F)

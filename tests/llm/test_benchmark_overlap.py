@@ -59,3 +59,11 @@ def test_odd_rows_and_cut(spark):
         (5, 2, "aa ", 8, [(1, 8)], ["9"])], key=str)
     assert bo.benchmark_overlap(docs, items.limit(0)).where("size(spans) > 0").count() == 0
     assert bo.benchmark_overlap(docs.limit(0), items).count() == 0
+
+
+def test_only_texts_go_to_python(spark):
+    # Intervals can't be passed to Python, so this fails when whole rows are.
+    docs = spark.createDataFrame([(1, "one two three four"), (2, "five")], "doc_id long, text string").selectExpr("*", "make_interval(1, 2) AS age")
+    items = spark.createDataFrame([(9, "two three")], "item_id long, text string")
+    found = bo.benchmark_overlap(docs, items, size=2, cut=True).selectExpr("doc.doc_id", "text", "string(doc.age) AS age")
+    assert sorted(map(tuple, found.collect())) == [(1, "one  four", "1 years 2 months"), (2, "five", "1 years 2 months")]

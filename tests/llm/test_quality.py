@@ -53,3 +53,10 @@ def test_prefix_cutoffs(spark):
             taken = sum(w for k, w in own if k < got[group])
             left = [k for k, w in own if k >= got[group]]
             assert taken <= amount and (not left or taken + sum(w for k, w in own if k == left[0]) > amount)
+
+
+def test_only_texts_go_to_python(spark):
+    # Intervals can't be passed to Python, so this fails when whole rows are. Made-up texts.
+    docs = spark.createDataFrame([(i, f"a text about things {i}") for i in range(9)], "doc_id long, text string").selectExpr("*", "make_interval(1, 2) AS age")
+    kept = select_quality(docs, spark.createDataFrame([(1, 1)], "doc_id long, quality int"))[0]
+    assert {(r.doc_id, r.age) for r in kept.selectExpr("doc_id", "string(age) AS age").collect()} == {(i, "1 years 2 months") for i in range(9)}
