stream_detection_upserts: a batch no longer shuffles the whole detection store

Symptom: Each micro-batch shuffled every detection stored so far, only to find those of the months it had touched; the cost of a batch grew with the store.
Evidence: With 2 million detections in six batches the query wrote and read 1,528 MB of shuffle data for 0.05 GB of input; 426 MB of it were stored rows on their way to the join with the touched months.
Fix: The touched months, which are few however many detections arrive, are broadcast. They select the stored rows where these are read, and the files of other months are skipped.
Effect: at 1 GB of input CPU 1725 -> 1453 s, shuffle 15.83 -> 11.74 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 3.47 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7699 -> 6027 s, shuffle 96.79 -> 70.79 GB, spill 10.06 -> 7.11 GB, read 32.32 -> 22.93 GB, longest task 53 -> 24 s, peak JVM execution memory of a task 1309 -> 805 MB; with hot keys, at 1 GB of input CPU 1599 -> 1492 s, shuffle 15.88 -> 11.77 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 3.47 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -59,13 +59,7 @@ class DetectionSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.store.upsert(batch, batch_id)
-        changed = self.store.logged()
-        if path_exists(self.spark, self.cell_days_path):  # otherwise every stored month is new
-            changed = changed.where(F.col("batch_id") == batch_id)
-        # The months the batch touched stay distributed: they select what to
-        # recompute through a semi join, never via the driver.
-        month = F.coalesce("acq_month", F.lit("0001-01-01").cast("date")).alias("month")
-        logged = self.store.logged().select("*", month).join(changed.select(month).distinct(), "month", "left_semi")
+        logged = self._stored_in_months_of(batch_id)
         placed = summarize_detections(logged.drop("batch_id", "acq_month", "month")).where(F.col("dggid").isNotNull())
         fire = F.col("type") == 0
         days = placed.groupBy("dggid", "acq_date").agg(
@@ -84,6 +78,17 @@ class DetectionSink:
             .parquet(self.cell_days_path)
         )
 
+    def _stored_in_months_of(self, batch_id: int) -> DataFrame:
+        """Every batch's stored rows of the months the batch touched; of all months before the first report."""
+        changed = self.store.logged()
+        if path_exists(self.spark, self.cell_days_path):  # otherwise every stored month is new
+            changed = changed.where(F.col("batch_id") == batch_id)
+        # However many detections a batch has, its months are few: broadcast, they
+        # pick the rows where the store is read, which is neither shuffled nor read in full.
+        month = F.coalesce("acq_month", F.lit("0001-01-01").cast("date")).alias("month")
+        months = F.broadcast(changed.select(month).distinct())
+        return self.store.logged().select("*", month).join(months, "month", "left_semi")
+
     def detections(self) -> DataFrame:
         return self.store.table()
 
